@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campuslens.functions.time import (
@@ -21,12 +21,16 @@ from campuslens.functions.time import (
 from campuslens.schema import CRITICAL_URGENCY, FINISHED
 from campuslens.sources.tables import Tables
 
-_finished = F.col("status_id").isin(*FINISHED)
+
+
+def _finished() -> Column:
+    """Status 5 or 6; rejected incidents count as open."""
+    return F.col("status_id").isin(*FINISHED)
 
 
 def first_resolution(t: Tables) -> DataFrame:
     """Earliest time each incident reached a finished status: ``incident_id, resolved_at``."""
-    return (t.status_history.where(_finished)
+    return (t.status_history.where(_finished())
             .groupBy("incident_id")
             .agg(F.min("changed_at").alias("resolved_at")))
 
@@ -165,11 +169,11 @@ def summary(t: Tables) -> DataFrame:
 
 
 def _headline_counts(incidents: DataFrame) -> DataFrame:
-    critical = ~_finished & ((F.col("urgency_id") == CRITICAL_URGENCY) | (F.col("is_panic") == 1))
+    critical = ~_finished() & ((F.col("urgency_id") == CRITICAL_URGENCY) | (F.col("is_panic") == 1))
     return incidents.agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.coalesce(critical, F.lit(False))).alias("critical"),
-        F.count_if(_finished).alias("closed"))
+        F.count_if(_finished()).alias("closed"))
 
 
 def _summary_from(counts: DataFrame) -> DataFrame:
@@ -203,9 +207,9 @@ def dashboard(t: Tables) -> DataFrame:
     """
     inc = t.incidents.select(
         "category_id", "urgency_id", "status_id",
-        F.coalesce(~_finished & ((F.col("urgency_id") == CRITICAL_URGENCY) | (F.col("is_panic") == 1)),
+        F.coalesce(~_finished() & ((F.col("urgency_id") == CRITICAL_URGENCY) | (F.col("is_panic") == 1)),
                    F.lit(False)).alias("crit"),
-        _finished.alias("fin"))
+        _finished().alias("fin"))
     grouped = (inc.groupingSets([["category_id"], ["urgency_id"], ["status_id"], []],
                                 "category_id", "urgency_id", "status_id")
                .agg(F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("n"),
@@ -260,7 +264,7 @@ UNION ALL SELECT 'status', status_id, label, n::DOUBLE FROM ({COUNT_BY_STATUS_SQ
 
 def rated_resolutions(t: Tables) -> DataFrame:
     """Rated incidents whose stored status is finished: ``id, description, status, score, comment``."""
-    inc = t.incidents.where(_finished).select("id", "description", "status_id")
+    inc = t.incidents.where(_finished()).select("id", "description", "status_id")
     return (t.ratings.select(F.col("incident_id").alias("id"), "score", "comment")
             .join(inc, "id")
             .join(t.dim("status").select(F.col("id").alias("status_id"), F.col("name").alias("status")),
@@ -327,8 +331,12 @@ HAVING count(*) > 0
 
 
 def _floor_cells(v, cell):
-    """Exact ``floor(v / cell)`` on decimals, corrected against the rounding of decimal division."""
-    k = F.floor(v / cell).cast("decimal(38,0)")
+    """Exact ``floor(v / cell)`` on decimals, corrected against the rounding of decimal division.
+
+    ``k`` stays a narrow decimal so the products keep every fractional digit
+    when compared with ``v`` (a 38-digit type would be rounded to fit).
+    """
+    k = F.floor(v / cell).cast("decimal(20,0)")
     k = F.when(k * cell > v, k - 1).otherwise(k)
     return F.when((k + 1) * cell <= v, k + 1).otherwise(k).cast("long")
 

@@ -89,14 +89,16 @@ def dedupe(commands: DataFrame) -> DataFrame:
 def typed_commands(commands: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:
     """Deduplicated commands with every payload field typed, plus ``parsed, valid, reject_reason``.
 
-    ``kinds`` keeps only commands of those kinds (filtered before the dedupe
-    shuffle).  ``valid`` is true when the kind is known and its required
-    fields are present; ``reject_reason`` names what failed and is NULL
-    exactly when ``valid``.
+    ``kinds`` keeps only commands of those kinds.  ``valid`` is true when the
+    kind is known and its required fields are present; ``reject_reason``
+    names what failed and is NULL exactly when ``valid``.
     """
-    cmds = commands if kinds is None else commands.where(F.col("kind").isin(*kinds))
-    base = dedupe(cmds).select("seq", "at", "kind", "channel",
-                               F.expr("try_parse_json(payload)").alias("_v"))
+    # Deduplicate the whole feed before choosing kinds: every operator in one
+    # plan then shares the same exchange, which Spark computes once and reuses.
+    cmds = dedupe(commands)
+    if kinds is not None:
+        cmds = cmds.where(F.col("kind").isin(*kinds))
+    base = cmds.select("seq", "at", "kind", "channel", F.expr("try_parse_json(payload)").alias("_v"))
     parsed = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
     # A payload that is not a JSON object has every field missing.
     fields = ([F.when(parsed, _text(f)).alias(f) for f in TEXT_FIELDS]

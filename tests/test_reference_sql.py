@@ -1,0 +1,67 @@
+"""Every query with reference SQL returns the same rows as that SQL run by DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from campuslens.operators import directory as D
+from campuslens.operators import history as H
+from campuslens.operators import incidents as I
+from campuslens.operators import reports as R
+from campuslens.sources.tables import Tables
+from tests.conftest import assert_same, duck
+
+CASES = [
+    (R.summary, R.SUMMARY_SQL),
+    (R.first_resolution, R.FIRST_RESOLUTION_SQL),
+    (R.resolution_hours, R.RESOLUTION_HOURS_SQL),
+    (R.resolution_hours_by_category, R.RESOLUTION_HOURS_BY_CATEGORY_SQL),
+    (R.count_by_category, R.COUNT_BY_CATEGORY_SQL),
+    (R.count_by_urgency, R.COUNT_BY_URGENCY_SQL),
+    (R.count_by_status, R.COUNT_BY_STATUS_SQL),
+    (R.count_by_category_in_range, R.COUNT_BY_CATEGORY_IN_RANGE_SQL),
+    (R.dashboard, R.DASHBOARD_SQL),
+    (R.map_extent, R.MAP_EXTENT_SQL),
+    (R.incident_density, R.INCIDENT_DENSITY_SQL),
+    (R.map_points, R.MAP_POINTS_SQL),
+    (R.geo_report, R.GEO_REPORT_SQL),
+    (R.rated_resolutions, R.RATED_RESOLUTIONS_SQL),
+    (D.active_catalog, D.ACTIVE_CATALOG_SQL),
+    (D.active_locations, D.ACTIVE_LOCATIONS_SQL),
+    (D.qr_locations, D.QR_LOCATIONS_SQL),
+    (D.user_profiles, D.USER_PROFILES_SQL),
+    (D.incident_ratings, D.INCIDENT_RATINGS_SQL),
+    (D.incident_evidence, D.INCIDENT_EVIDENCE_SQL),
+    (D.active_staff, D.ACTIVE_STAFF_SQL),
+    (D.user_directory, D.USER_DIRECTORY_SQL),
+    (D.account_access, D.ACCOUNT_ACCESS_SQL),
+    (D.incident_recipients, D.INCIDENT_RECIPIENTS_SQL),
+    (D.notification_inbox, D.NOTIFICATION_INBOX_SQL),
+    (I.list_incidents, I.LIST_INCIDENTS_SQL),
+    (I.filter_incidents, I.FILTER_INCIDENTS_SQL),
+    (I.incidents_in_range, I.INCIDENTS_IN_RANGE_SQL),
+    (I.search_by_reporter, I.SEARCH_BY_REPORTER_SQL),
+    (I.reporter_history, I.REPORTER_HISTORY_SQL),
+    (I.incident_detail, I.INCIDENT_DETAIL_SQL),
+    (I.incidents_by_area, I.INCIDENTS_BY_AREA_SQL),
+    (H.status_timeline, H.STATUS_TIMELINE_SQL),
+    (H.status_tracking, H.STATUS_TRACKING_SQL),
+    (H.referral_history, H.REFERRAL_HISTORY_SQL),
+    (H.chat_thread, H.CHAT_THREAD_SQL),
+    (H.current_status, H.CURRENT_STATUS_SQL),
+    (H.status_drift, H.STATUS_DRIFT_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("op,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, data_dir, scale, op, sql):
+    root = f"{data_dir}/{scale}"
+    assert_same(op(Tables(spark, root)), duck(root), sql)
+
+
+@pytest.mark.parametrize("op,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_odd_tables(spark, data_dir, op, sql):
+    """The small tables with NULLs, repeated rows and repeated keys."""
+    root = f"{data_dir}/odd"
+    assert_same(op(Tables(spark, root)), duck(root), sql)

@@ -74,7 +74,11 @@ def _next_id_base(df: DataFrame) -> DataFrame:
 
 
 def _with_new_ids(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """Give ``rows`` ids after the table's largest: base + ``seq``."""
+    """Give ``rows`` ids after the table's largest: base + ``seq``.
+
+    The base is a one-row aggregate joined to every row, so nothing passes
+    through the driver.
+    """
     return (rows.crossJoin(F.broadcast(_next_id_base(table)))
             .withColumn("id", F.col("_base") + F.col("seq")).drop("_base"))
 
@@ -123,7 +127,7 @@ def _new_incidents(t: Tables, accepted: DataFrame) -> DataFrame:
         "seq", "description", "category_id", "urgency_id",
         F.lit(REGISTERED).cast("long").alias("status_id"), "reporter_id", "location_id",
         "lat", "lon", "is_panic", "created_at", F.col("at").alias("updated_at"))
-    return _with_new_ids(rows, t.incidents)
+    return _with_new_ids(rows, t.id_source("incidents"))
 
 
 def _first_history(t: Tables, incidents: DataFrame) -> DataFrame:
@@ -131,7 +135,7 @@ def _first_history(t: Tables, incidents: DataFrame) -> DataFrame:
         "seq", F.col("id").alias("incident_id"), F.lit(REGISTERED).cast("long").alias("status_id"),
         F.lit(None).cast("long").alias("area_id"), F.col("reporter_id").alias("actor_id"),
         F.lit(None).cast("string").alias("comment"), F.col("updated_at").alias("changed_at"))
-    return _with_new_ids(rows, t.status_history)
+    return _with_new_ids(rows, t.id_source("status_history"))
 
 
 def register_incidents_changes(t: Tables) -> dict[str, DataFrame]:
@@ -235,11 +239,11 @@ def status_changes(t: Tables) -> dict[str, DataFrame]:
     """
     ev = status_events(t)
     history = _with_new_ids(ev.select("seq", "incident_id", "status_id", "area_id", "actor_id", "comment",
-                                      F.col("at").alias("changed_at")), t.status_history).drop("seq")
+                                      F.col("at").alias("changed_at")), t.id_source("status_history")).drop("seq")
     refs = _with_new_ids(
         refer_incidents(t).where("accepted").select(
             "seq", "incident_id", "area_id", F.lit(1).alias("active"), F.col("at").alias("referred_at")),
-        t.referrals).drop("seq")
+        t.id_source("referrals")).drop("seq")
     last = (ev.groupBy("incident_id")
             .agg(F.max_by(F.struct("status_id", "at"), "seq").alias("_last"))
             .select(F.col("incident_id").alias("id"), F.col("_last.status_id").alias("_new_status"),
@@ -279,7 +283,7 @@ def register_ratings_changes(t: Tables) -> dict[str, DataFrame]:
     """New ``ratings`` rows, rated at the command's time."""
     acc = register_ratings(t).where("accepted").select(
         "seq", "incident_id", "score", "comment", F.col("at").alias("rated_at"))
-    return {"ratings": _with_new_ids(acc, t.ratings).drop("seq")}
+    return {"ratings": _with_new_ids(acc, t.id_source("ratings")).drop("seq")}
 
 
 # ---------------------------------------------------------------- messages and evidence
@@ -309,7 +313,7 @@ def post_messages_changes(t: Tables) -> dict[str, DataFrame]:
     acc = post_messages(t).where("accepted").select(
         "seq", "incident_id", "author_id", "body", F.lit("text").alias("kind"),
         F.lit(None).cast("string").alias("audio_url"), F.col("at").alias("sent_at"))
-    return {"messages": _with_new_ids(acc, t.messages).drop("seq")}
+    return {"messages": _with_new_ids(acc, t.id_source("messages")).drop("seq")}
 
 
 def register_evidence(t: Tables) -> DataFrame:
@@ -328,4 +332,4 @@ def register_evidence_changes(t: Tables) -> dict[str, DataFrame]:
         "seq", "incident_id",
         stored_file_name("i", F.col("incident_id"), F.col("seq"), F.col("extension")).alias("file_name"),
         F.col("at").alias("created_at"))
-    return {"evidence": _with_new_ids(acc, t.evidence).drop("seq")}
+    return {"evidence": _with_new_ids(acc, t.id_source("evidence")).drop("seq")}

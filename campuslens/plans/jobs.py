@@ -16,9 +16,13 @@ from campuslens.operators import history as H
 from campuslens.operators import incidents as I
 from campuslens.operators import lifecycle as L
 from campuslens.operators import notifications as N
+from campuslens.operators import quality as Q
 from campuslens.operators import reports as R
+from campuslens.plans.shaping import scratch_dir
+from campuslens.sources import io as IO
 from campuslens.sources.commands import parse_commands
 from campuslens.sources.tables import Tables
+from campuslens.streaming import jobs as S
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -280,3 +284,51 @@ def notify_staff_job(spark: SparkSession, root: str) -> DataFrame:
 
 def push_outbox_job(spark: SparkSession, root: str) -> DataFrame:
     return N.push_outbox(_t(spark, root)).select("seq", "user_id", "audience", "token")
+
+
+# Loading, quality and exports ------------------------------------------------------
+
+def load_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the raw tables into typed tables under the shared checkpoint folder."""
+    return IO.load_tables(spark, root, scratch_dir(spark, "tables"))
+
+
+def seed_catalogs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the five catalogs as tables under the shared checkpoint folder."""
+    return IO.seed_catalogs(_t(spark, root), scratch_dir(spark, "catalogs"))
+
+
+def check_constraints_job(spark: SparkSession, root: str) -> DataFrame:
+    return Q.check_constraints(_t(spark, root))
+
+
+# Streams ------------------------------------------------------------------------
+#
+# Each job streams one table of ``root`` from the start (available-now
+# trigger) into a fresh folder under the shared checkpoint folder, then
+# returns the result as a batch DataFrame.
+
+def stream_status_job(spark: SparkSession, root: str) -> DataFrame:
+    work = scratch_dir(spark, "stream_status")
+    S.start_status_stream(spark, root, f"{work}/out", f"{work}/checkpoint")
+    return S.read_current_status(spark, f"{work}/out")
+
+
+def stream_chat_job(spark: SparkSession, root: str) -> DataFrame:
+    work = scratch_dir(spark, "stream_chat")
+    S.start_chat_stream(spark, root, root, f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out").select(
+        "id", "incident_id", "author", "author_role", "body", "sent_text")
+
+
+def stream_intake_job(spark: SparkSession, root: str) -> DataFrame:
+    work = scratch_dir(spark, "stream_intake")
+    S.start_intake_stream(spark, root, root, f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out/results").select("seq", "kind", "accepted", "reason")
+
+
+def stream_notifications_job(spark: SparkSession, root: str) -> DataFrame:
+    work = scratch_dir(spark, "stream_notifications")
+    S.start_notification_stream(spark, root, root, f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out/notifications").select(
+        "seq", "user_id", "audience", "event", "is_read", "body", "created_at")

@@ -47,43 +47,43 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "redeem": ("email", "code"),
 }
 
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-
-
-def _get(path: str, typ: str) -> Column:
-    return F.expr(f"try_variant_get(_v, '$.{path}', '{typ}')")
-
-
-def _type_of(path: str) -> Column:
-    return F.expr(f"schema_of_variant(variant_get(_v, '$.{path}'))")
+def _raw(field: str) -> Column:
+    """The field's JSON value as text: strings unquoted, numbers as written."""
+    return F.expr(f"try_variant_get(_v, '$.{field}', 'string')")
 
 
 def _text(field: str) -> Column:
-    raw = _get(field, "string")
-    is_number = ~_type_of(field).isin("STRING", "OBJECT", "ARRAY") & _type_of(field).isNotNull()
-    numeric_zero = is_number & (F.expr(f"try_variant_get(_v, '$.{field}', 'double')") == 0)
-    return F.when(raw.isNull() | (raw == "") | F.coalesce(numeric_zero, F.lit(False)), None) \
-        .otherwise(raw)
+    raw = F.col(f"_raw_{field}")
+    # Only a value that reads as zero needs its JSON type: the number 0 is missing,
+    # the string "0" is not.
+    zero_like = raw.rlike(r"^-?0+(\.0*)?$")
+    is_number = ~F.expr(f"schema_of_variant(variant_get(_v, '$.{field}'))").isin("STRING")
+    return F.when(raw.isNull() | (raw == ""), None).when(zero_like & is_number, None).otherwise(raw)
 
 
 def _integer(field: str, zero_is_value: bool = False) -> Column:
-    typ = _type_of(field)
-    raw = _get(field, "string")
-    integral = typ.isin(*_INTEGER_TYPES) | ((typ == "STRING") & raw.rlike(r"^-?[0-9]+$"))
-    value = F.when(integral, raw.try_cast("long"))
+    """A JSON integer or a string holding one (both read back as digits); else missing."""
+    raw = F.col(f"_raw_{field}")
+    value = F.when(raw.rlike(r"^-?[0-9]+$"), raw.try_cast("long"))
     if zero_is_value:
         return value
     return F.when(value != 0, value)
 
 
 def _coord(field: str, typ: str) -> Column:
-    value = _get(field, typ)
+    value = F.expr(f"try_variant_get(_v, '$.{field}', '{typ}')")
     return F.when(value != 0, value)
 
 
 def dedupe(commands: DataFrame) -> DataFrame:
-    """One row per ``seq``; rows sharing a ``seq`` are copies of one command."""
-    return commands.dropDuplicates(["seq"])
+    """One row per ``seq``.
+
+    Rows sharing a ``seq`` are exact copies of one command, so a plain
+    ``distinct`` removes them; it runs as a hash aggregate with map-side
+    combining, where keeping one arbitrary row per ``seq`` would need a
+    sort-based aggregate.
+    """
+    return commands.distinct()
 
 
 def typed_commands(commands: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:
@@ -99,13 +99,17 @@ def typed_commands(commands: DataFrame, kinds: tuple[str, ...] | None = None) ->
     if kinds is not None:
         cmds = cmds.where(F.col("kind").isin(*kinds))
     base = cmds.select("seq", "at", "kind", "channel", F.expr("try_parse_json(payload)").alias("_v"))
-    parsed = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False))
+    base = base.withColumn(
+        "parsed", F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False)))
+    # Extract each field's text once; the typed columns below all derive from it.
+    base = base.select("*", *[_raw(f).alias(f"_raw_{f}") for f in TEXT_FIELDS + INT_FIELDS])
     # A payload that is not a JSON object has every field missing.
+    parsed = F.col("parsed")
     fields = ([F.when(parsed, _text(f)).alias(f) for f in TEXT_FIELDS]
               + [F.when(parsed, _integer(f, zero_is_value=(f == "active"))).alias(f)
                  for f in INT_FIELDS]
               + [F.when(parsed, _coord(f, typ)).alias(f) for f, typ in COORD_FIELDS.items()])
-    typed = base.select("seq", "at", "kind", "channel", parsed.alias("parsed"), *fields)
+    typed = base.select("seq", "at", "kind", "channel", "parsed", *fields)
     missing_by_kind = None
     for kind, req in REQUIRED.items():
         names = F.array_compact(F.array(*[F.when(F.col(r).isNull(), F.lit(r)) for r in req]))

@@ -34,6 +34,7 @@ class Tables:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._id_sources: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
@@ -49,9 +50,24 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """A bundle with some tables swapped for other DataFrames."""
-        merged = {k: v for k, v in self._frames.items()}
-        merged.update(frames)
-        return Tables(self.spark, self.root, merged)
+        out = Tables(self.spark, self.root, {**self._frames, **frames})
+        out._id_sources = dict(self._id_sources)
+        return out
+
+    def with_id_sources(self, **frames: DataFrame) -> "Tables":
+        """A bundle whose new row ids count from the largest id of these frames.
+
+        Used when a table is extended batch by batch: ids are the base
+        table's maximum plus the command's ``seq``, the same in every batch.
+        """
+        out = self.replace()
+        out._id_sources.update(frames)
+        return out
+
+    def id_source(self, name: str) -> DataFrame:
+        """The frame whose largest id new rows of table ``name`` are numbered after."""
+        source = self._id_sources.get(name)
+        return source if source is not None else self.table(name)
 
     def catalog(self, kind: str) -> DataFrame:
         """Rows of one catalog kind: ``id, name, active``.

@@ -8,6 +8,8 @@ a busy user in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,7 +74,7 @@ def register_users(t: Tables, max_rounds: int = 1000) -> DataFrame:
         winners = ranked.where((F.col("seq") == F.col("_fe")) & (F.col("seq") == F.col("_fn"))) \
             .select("seq", "_ek", "_nk")
         winners = cut_lineage(winners)
-        accepted_parts.append(winners.select("seq"))
+        accepted_parts.append(winners)
         # A pending sign-up sharing a key with a winner comes after it (the winner
         # was first on that key), so it loses; the rest stay pending.
         we = winners.groupBy("_ek").agg(F.min("seq").alias("_we"))
@@ -80,18 +82,24 @@ def register_users(t: Tables, max_rounds: int = 1000) -> DataFrame:
         rest = (pending.join(winners.select("seq"), "seq", "left_anti")
                 .join(we, "_ek", "left").join(wn, "_nk", "left"))
         lost = F.col("_we").isNotNull() | F.col("_wn").isNotNull()
-        rejected_parts.append(cut_lineage(rest.where(lost).select(
-            "seq", F.when(F.col("_we").isNotNull(), F.lit("email_taken"))
-            .otherwise(F.lit("national_id_taken")).alias("reason"))))
+        rejected_parts.append(cut_lineage(rest.where(lost).select("seq", "_ek")))
         pending = cut_lineage(rest.where(~lost).select("seq", "_ek", "_nk"))
     else:
         raise RuntimeError("sign-up rounds did not settle")
     out = decided
-    for part in accepted_parts:
-        out = out.unionByName(part.select("seq", F.lit(True).alias("accepted"),
-                                          F.lit(None).cast("string").alias("reason")))
-    for part in rejected_parts:
-        out = out.unionByName(part.select("seq", F.lit(False).alias("accepted"), "reason"))
+    if accepted_parts:
+        accepted = reduce(DataFrame.unionByName, accepted_parts)
+        out = out.unionByName(accepted.select("seq", F.lit(True).alias("accepted"),
+                                              F.lit(None).cast("string").alias("reason")))
+    if rejected_parts:
+        # The reason names the email when any earlier accepted sign-up (from any
+        # round) holds it, and the national id otherwise.
+        first_email = accepted.groupBy("_ek").agg(F.min("seq").alias("_fe"))
+        lost = reduce(DataFrame.unionByName, rejected_parts).join(first_email, "_ek", "left")
+        out = out.unionByName(lost.select(
+            "seq", F.lit(False).alias("accepted"),
+            F.when(F.col("_fe") < F.col("seq"), F.lit("email_taken"))
+            .otherwise(F.lit("national_id_taken")).alias("reason")))
     return out
 
 

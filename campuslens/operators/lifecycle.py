@@ -26,7 +26,6 @@ from campuslens.schema import (
     REGISTERED,
     REOPENED,
 )
-from campuslens.sources.commands import typed_commands
 from campuslens.sources.tables import Tables
 
 # Description stored with a panic alert.
@@ -38,13 +37,19 @@ REPORTED_AT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 def commands_of(t: Tables, kind: str) -> DataFrame:
     """Typed, deduplicated commands of one kind."""
-    return typed_commands(t.commands, (kind,))
+    return t.typed_commands().where(F.col("kind") == kind)
 
 
-def _flag_known(df: DataFrame, col: str, parents: DataFrame, flag: str) -> DataFrame:
-    """Add boolean ``flag``: ``col`` names a row of ``parents`` (one-column id frame)."""
-    keys = parents.select(F.col(parents.columns[0]).alias(col)).distinct() \
-        .withColumn(flag, F.lit(True))
+def _flag_known(df: DataFrame, col: str, parents: DataFrame, flag: str, unique: bool = True) -> DataFrame:
+    """Add boolean ``flag``: ``col`` names a row of ``parents`` (one-column id frame).
+
+    Parent ids are unique keys, so they are joined as they are; pass
+    ``unique=False`` for a column that may repeat, which is reduced first.
+    """
+    keys = parents.select(F.col(parents.columns[0]).alias(col))
+    if not unique:
+        keys = keys.distinct()
+    keys = keys.withColumn(flag, F.lit(True))
     return df.join(keys, col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
@@ -265,7 +270,7 @@ def register_ratings(t: Tables) -> DataFrame:
     (a ``min`` per incident, joined back, rather than a window).
     """
     c = _flag_known(commands_of(t, "rate"), "incident_id", _incident_ids(t), "_inc_ok")
-    c = _flag_known(c, "incident_id", t.ratings.select("incident_id"), "_rated")
+    c = _flag_known(c, "incident_id", t.ratings.select("incident_id"), "_rated", unique=False)
     c = _decide(c, [(F.col("score").between(1, 5), "bad_score"),
                     (F.col("_inc_ok"), "unknown_incident"),
                     (~F.col("_rated"), "already_rated")])

@@ -11,7 +11,7 @@ once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Text fields that payloads may carry.
@@ -47,41 +47,52 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "redeem": ("email", "code"),
 }
 
-def _raw(field: str) -> Column:
+# The parser is written as SQL expression text: the whole projection reaches the
+# JVM in one call and is parsed there once, instead of one round trip per
+# column operation.
+
+def _raw_sql(field: str) -> str:
     """The field's JSON value as text: strings unquoted, numbers as written."""
-    return F.expr(f"try_variant_get(_v, '$.{field}', 'string')")
+    return f"try_variant_get(_v, '$.{field}', 'string') AS _raw_{field}"
 
 
-def _text(field: str) -> Column:
-    raw = F.col(f"_raw_{field}")
-    # Only a value that reads as zero needs its JSON type: the number 0 is missing,
-    # the string "0" is not.
-    zero_like = raw.rlike(r"^-?0+(\.0*)?$")
-    is_number = ~F.expr(f"schema_of_variant(variant_get(_v, '$.{field}'))").isin("STRING")
-    return F.when(raw.isNull() | (raw == ""), None).when(zero_like & is_number, None).otherwise(raw)
+def _text_sql(field: str) -> str:
+    raw = f"_raw_{field}"
+    # Only a value that reads as zero needs its JSON type: the number 0 is
+    # missing, the string "0" is not.
+    return (f"CASE WHEN NOT parsed OR {raw} IS NULL OR {raw} = '' THEN NULL "
+            f"WHEN {raw} RLIKE '^-?0+([.]0*)?$' "
+            f"AND schema_of_variant(variant_get(_v, '$.{field}')) <> 'STRING' THEN NULL "
+            f"ELSE {raw} END AS {field}")
 
 
-def _integer(field: str, zero_is_value: bool = False) -> Column:
+def _integer_sql(field: str, zero_is_value: bool = False) -> str:
     """A JSON integer or a string holding one (both read back as digits); else missing."""
-    raw = F.col(f"_raw_{field}")
-    value = F.when(raw.rlike(r"^-?[0-9]+$"), raw.try_cast("long"))
-    if zero_is_value:
-        return value
-    return F.when(value != 0, value)
+    raw = f"_raw_{field}"
+    value = f"CASE WHEN parsed AND {raw} RLIKE '^-?[0-9]+$' THEN try_cast({raw} AS BIGINT) END"
+    return f"{value if zero_is_value else f'nullif({value}, 0)'} AS {field}"
+
+
+def _coord_sql(field: str, typ: str) -> str:
+    return f"CASE WHEN parsed THEN nullif(try_variant_get(_v, '$.{field}', '{typ}'), 0) END AS {field}"
 
 
-def _coord(field: str, typ: str) -> Column:
-    value = F.expr(f"try_variant_get(_v, '$.{field}', '{typ}')")
-    return F.when(value != 0, value)
+def _missing_sql() -> str:
+    """Array of the required fields a command lacks; NULL for an unknown kind."""
+    branches = " ".join(
+        f"WHEN '{kind}' THEN array_compact(array("
+        + ", ".join(f"IF({r} IS NULL, '{r}', NULL)" for r in req) + "))"
+        for kind, req in REQUIRED.items())
+    return f"CASE kind {branches} END"
 
 
 def dedupe(commands: DataFrame) -> DataFrame:
     """One row per ``seq``.
 
-    Rows sharing a ``seq`` are exact copies of one command, so a plain
-    ``distinct`` removes them; it runs as a hash aggregate with map-side
-    combining, where keeping one arbitrary row per ``seq`` would need a
-    sort-based aggregate.
+    Rows sharing a ``seq`` are exact copies of one command (and parse to the
+    same fields), so a plain ``distinct`` removes them; it runs as a hash
+    aggregate with map-side combining, where keeping one arbitrary row per
+    ``seq`` would need a sort-based aggregate.
     """
     return commands.distinct()
 
@@ -93,32 +104,25 @@ def typed_commands(commands: DataFrame, kinds: tuple[str, ...] | None = None) ->
     kind is known and its required fields are present; ``reject_reason``
     names what failed and is NULL exactly when ``valid``.
     """
-    # Deduplicate the whole feed before choosing kinds: every operator in one
-    # plan then shares the same exchange, which Spark computes once and reuses.
-    cmds = dedupe(commands)
+    base = commands.selectExpr("seq", "at", "kind", "channel", "try_parse_json(payload) AS _v")
+    base = base.selectExpr(
+        "*", "coalesce(startswith(schema_of_variant(_v), 'OBJECT'), false) AS parsed",
+        *[_raw_sql(f) for f in TEXT_FIELDS + INT_FIELDS])
+    fields = ([_text_sql(f) for f in TEXT_FIELDS]
+              + [_integer_sql(f, zero_is_value=(f == "active")) for f in INT_FIELDS]
+              + [_coord_sql(f, typ) for f, typ in COORD_FIELDS.items()])
+    # Parse first, then drop repeated deliveries: every operator of one plan reads
+    # the same deduplicating exchange, which Spark computes once and reuses, so the
+    # payloads are parsed once per query whatever the number of command kinds used.
+    typed = dedupe(base.selectExpr("seq", "at", "kind", "channel", "parsed", *fields))
     if kinds is not None:
-        cmds = cmds.where(F.col("kind").isin(*kinds))
-    base = cmds.select("seq", "at", "kind", "channel", F.expr("try_parse_json(payload)").alias("_v"))
-    base = base.withColumn(
-        "parsed", F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT"), F.lit(False)))
-    # Extract each field's text once; the typed columns below all derive from it.
-    base = base.select("*", *[_raw(f).alias(f"_raw_{f}") for f in TEXT_FIELDS + INT_FIELDS])
-    # A payload that is not a JSON object has every field missing.
-    parsed = F.col("parsed")
-    fields = ([F.when(parsed, _text(f)).alias(f) for f in TEXT_FIELDS]
-              + [F.when(parsed, _integer(f, zero_is_value=(f == "active"))).alias(f)
-                 for f in INT_FIELDS]
-              + [F.when(parsed, _coord(f, typ)).alias(f) for f, typ in COORD_FIELDS.items()])
-    typed = base.select("seq", "at", "kind", "channel", "parsed", *fields)
-    missing_by_kind = None
-    for kind, req in REQUIRED.items():
-        names = F.array_compact(F.array(*[F.when(F.col(r).isNull(), F.lit(r)) for r in req]))
-        missing_by_kind = (F.when(F.col("kind") == kind, names) if missing_by_kind is None
-                           else missing_by_kind.when(F.col("kind") == kind, names))
-    missing = missing_by_kind.otherwise(F.lit(None).cast("array<string>"))
-    reason = (F.when(missing.isNull(), F.lit("unknown_kind"))
-              .when(F.size(missing) > 0, F.concat(F.lit("missing_field:"), F.array_join(missing, ","))))
-    return typed.withColumn("reject_reason", reason).withColumn("valid", F.col("reject_reason").isNull())
+        typed = typed.where(F.col("kind").isin(*kinds))
+    names = typed.columns
+    return typed.selectExpr(*names, f"{_missing_sql()} AS _m").selectExpr(
+        *names,
+        "CASE WHEN _m IS NULL THEN 'unknown_kind' "
+        "WHEN size(_m) > 0 THEN concat('missing_field:', array_join(_m, ',')) END AS reject_reason",
+        "NOT (_m IS NULL OR size(_m) > 0) AS valid")
 
 
 def parse_commands(commands: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ class Tables:
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._id_sources: dict[str, DataFrame] = {}
+        self._typed: DataFrame | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
@@ -69,6 +70,18 @@ class Tables:
         source = self._id_sources.get(name)
         return source if source is not None else self.table(name)
 
+    def typed_commands(self) -> DataFrame:
+        """The command feed parsed and deduplicated, built once per bundle.
+
+        Every command operator on this bundle starts from this one DataFrame,
+        so a plan that combines several of them parses the feed once.
+        """
+        if self._typed is None:
+            from campuslens.sources.commands import typed_commands
+
+            self._typed = typed_commands(self.commands)
+        return self._typed
+
     def catalog(self, kind: str) -> DataFrame:
         """Rows of one catalog kind: ``id, name, active``.
 

@@ -26,7 +26,7 @@ from campuslens.schema import (
     REGISTERED,
     REOPENED,
 )
-from campuslens.sources.tables import Tables
+from campuslens.sources.tables import Tables, per_bundle
 
 # Description stored with a panic alert.
 PANIC_DESCRIPTION = "Emergency alert raised with the panic button"
@@ -96,6 +96,7 @@ def _name_ids(t: Tables, kind: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
+@per_bundle
 def register_incidents(t: Tables) -> DataFrame:
     """Validate report commands.
 
@@ -152,6 +153,7 @@ def register_incidents_changes(t: Tables) -> dict[str, DataFrame]:
 
 # ---------------------------------------------------------------- panic alerts
 
+@per_bundle
 def register_panic_alerts(t: Tables) -> DataFrame:
     """Validate panic commands: ``seq, accepted, reporter_id, lat, lon, reason``."""
     c = _flag_known(commands_of(t, "panic"), "actor_id", _user_ids(t), "_user_ok")
@@ -175,6 +177,7 @@ def register_panic_alerts_changes(t: Tables) -> dict[str, DataFrame]:
 
 # ---------------------------------------------------------------- status changes
 
+@per_bundle
 def change_status(t: Tables) -> DataFrame:
     """Validate status changes: ``seq, accepted, incident_id, status_id, actor_id, comment, reason``.
 
@@ -190,6 +193,7 @@ def change_status(t: Tables) -> DataFrame:
                     "reason", "at")
 
 
+@per_bundle
 def refer_incidents(t: Tables) -> DataFrame:
     """Validate referrals: ``seq, accepted, incident_id, area_id, actor_id, comment, reason``.
 
@@ -204,6 +208,7 @@ def refer_incidents(t: Tables) -> DataFrame:
                     "reason", "at")
 
 
+@per_bundle
 def reopen_incidents(t: Tables) -> DataFrame:
     """Validate reopenings: ``seq, accepted, incident_id, actor_id, comment, reason``.
 
@@ -218,6 +223,7 @@ def reopen_incidents(t: Tables) -> DataFrame:
                     "reason", "at")
 
 
+@per_bundle
 def status_events(t: Tables) -> DataFrame:
     """Accepted status writes from status changes, referrals and reopenings.
 
@@ -262,6 +268,7 @@ def status_changes(t: Tables) -> dict[str, DataFrame]:
 
 # ---------------------------------------------------------------- ratings
 
+@per_bundle
 def register_ratings(t: Tables) -> DataFrame:
     """Validate ratings: ``seq, accepted, incident_id, score, comment, reason``.
 
@@ -293,6 +300,7 @@ def register_ratings_changes(t: Tables) -> dict[str, DataFrame]:
 
 # ---------------------------------------------------------------- messages and evidence
 
+@per_bundle
 def post_messages(t: Tables) -> DataFrame:
     """Validate chat messages: ``seq, accepted, incident_id, author_id, body, reason``.
 
@@ -321,6 +329,7 @@ def post_messages_changes(t: Tables) -> dict[str, DataFrame]:
     return {"messages": _with_new_ids(acc, t.id_source("messages")).drop("seq")}
 
 
+@per_bundle
 def register_evidence(t: Tables) -> DataFrame:
     """Validate evidence uploads: ``seq, accepted, incident_id, extension, reason``."""
     c = _flag_known(commands_of(t, "evidence"), "incident_id", _incident_ids(t), "_inc_ok")

@@ -10,7 +10,7 @@ from campuslens.operators import lifecycle as L
 from campuslens.operators.directory import active_staff
 from campuslens.plans.shaping import dense_ids, lookup
 from campuslens.schema import STAFF_ROLES
-from campuslens.sources.tables import Tables
+from campuslens.sources.tables import Tables, per_bundle
 
 # Inbox texts, in the service's own wording.  The incident id is filled in with %d.
 REPORT_RECEIVED = "Your report was received and is in review."
@@ -30,6 +30,7 @@ def _reporter_of(t: Tables) -> DataFrame:
     return t.incidents.select(F.col("id").alias("incident_id"), F.col("reporter_id").alias("user_id"))
 
 
+@per_bundle
 def notify_reporters(t: Tables) -> DataFrame:
     """One unread notification for the reporter per qualifying accepted command.
 
@@ -77,7 +78,9 @@ def notify_staff(t: Tables, roles=STAFF_ROLES) -> DataFrame:
     (alert, staff member) pair.
     """
     alerts = L.register_panic_alerts(t).where("accepted").select("seq", "at")
-    staff = lookup(active_staff(t, roles).select(F.col("id").alias("user_id")), max_rows=STAFF_BROADCAST_MAX)
+    key = (t.root, "staff", tuple(roles)) if t.root else None
+    staff = lookup(active_staff(t, roles).select(F.col("id").alias("user_id")), key,
+                   max_rows=STAFF_BROADCAST_MAX)
     return (alerts.crossJoin(staff)
             .select("seq", "user_id", F.lit(0).alias("is_read"),
                     F.format_string(STAFF_ALERT, F.col("seq")).alias("body"), F.col("at").alias("created_at")))

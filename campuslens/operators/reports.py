@@ -200,51 +200,51 @@ FROM c
 def dashboard(t: Tables) -> DataFrame:
     """Every dashboard figure as one long table: ``section, item_id, label, value``.
 
-    One aggregation over the incidents with grouping sets yields the headline
-    counts and the three breakdowns in a single scan and a single shuffle; the
-    mean hours come from one join.  Catalog rows drive the breakdowns so empty
-    and inactive entries show 0.
+    All counts come from one aggregation: each incident is expanded into one
+    row per breakdown (category, urgency, status) plus one row for the
+    totals, and grouped once, so the incidents are scanned once and shuffled
+    as a few partial counts per task.  One left join from the catalog rows
+    (plus a single totals row) zero-fills empty and inactive entries, and the
+    totals row unfolds into the five headline figures.  The mean hours come
+    from one join of first resolutions.
     """
-    inc = t.incidents.select(
-        "category_id", "urgency_id", "status_id",
-        F.coalesce(~_finished() & ((F.col("urgency_id") == CRITICAL_URGENCY) | (F.col("is_panic") == 1)),
-                   F.lit(False)).alias("crit"),
-        _finished().alias("fin"))
-    grouped = (inc.groupingSets([["category_id"], ["urgency_id"], ["status_id"], []],
-                                "category_id", "urgency_id", "status_id")
-               .agg(F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("n"),
-                    F.count_if("crit").alias("critical"), F.count_if("fin").alias("closed")))
-    # grouping_id bits follow the grouping columns: category, urgency, status.
-    total_row = grouped.where(F.col("gid") == 7).select(
-        F.col("n").alias("total"), "critical", "closed")
-    # Grouping sets give no grand-total row on empty input, so zero-fill it.
-    counts = t.spark.range(1).join(total_row, how="left").select(
-        F.coalesce("total", F.lit(0)).alias("total"),
-        F.coalesce("critical", F.lit(0)).alias("critical"),
-        F.coalesce("closed", F.lit(0)).alias("closed"))
-    s = _summary_from(counts)
-    summary_rows = s.select(F.explode(F.array(
-        *[F.struct(F.lit(name).alias("label"), F.col(name).cast("double").alias("value"))
-          for name in ("total", "critical", "closed", "open", "pct_closed")])).alias("r")) \
-        .select(F.lit("summary").alias("section"), F.lit(None).cast("long").alias("item_id"),
-                "r.label", "r.value")
+    crit = F.coalesce(~_finished() & ((F.col("urgency_id") == CRITICAL_URGENCY) | (F.col("is_panic") == 1)),
+                      F.lit(False))
+    keys = F.array(*[F.struct(F.lit(k).alias("section"), F.col(f"{k}_id").alias("item_id"))
+                     for k in ("category", "urgency", "status")],
+                   F.struct(F.lit("summary").alias("section"), F.lit(None).cast("long").alias("item_id")))
+    counts = (t.incidents.select(F.explode(keys).alias("k"), crit.alias("crit"), _finished().alias("fin"))
+              .groupBy(F.col("k.section").alias("section"), F.col("k.item_id").alias("item_id"))
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if("crit").alias("critical"),
+                   F.count_if("fin").alias("closed")))
+    rows = t.dim("category").select(F.lit("category").alias("section"), "id", "name")
+    for kind in ("urgency", "status"):
+        rows = rows.unionByName(t.dim(kind).select(F.lit(kind).alias("section"), "id", "name"))
+    rows = rows.unionByName(t.spark.range(1).select(
+        F.lit("summary").alias("section"), F.lit(None).cast("long").alias("id"),
+        F.lit(None).cast("string").alias("name")))
+    joined = rows.join(counts, (rows.section == counts.section) & rows.id.eqNullSafe(counts.item_id), "left") \
+        .select(rows.section, rows.id.alias("item_id"), rows.name.alias("label"),
+                *[F.coalesce(counts[c], F.lit(0)).alias(c) for c in ("n", "critical", "closed")])
+    out = joined.select(
+        "section", "item_id",
+        F.explode(F.when(F.col("section") == "summary", _figures(F.col("n"), F.col("critical"), F.col("closed")))
+                  .otherwise(F.array(F.struct(F.col("label"), F.col("n").cast("double").alias("value")))))
+        .alias("_f")).select("section", "item_id", "_f.label", "_f.value")
     hours = resolution_hours(t).select(
         F.lit("hours").alias("section"), F.lit(None).cast("long").alias("item_id"),
         F.lit("overall").alias("label"), F.col("hours").alias("value"))
-    parts = [summary_rows, hours]
-    for kind, gid in (("category", 3), ("urgency", 5), ("status", 6)):
-        key = f"{kind}_id"
-        n = grouped.where((F.col("gid") == gid) & F.col(key).isNotNull()).select(
-            F.col(key).alias("item_id"), "n")
-        parts.append(
-            t.dim(kind).select(F.col("id").alias("item_id"), F.col("name").alias("label"))
-            .join(n, "item_id", "left")
-            .select(F.lit(kind).alias("section"), "item_id", "label",
-                    F.coalesce("n", F.lit(0)).cast("double").alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return out.unionByName(hours)
+
+
+def _figures(total, critical, closed):
+    """The five headline figures as an array of ``label, value`` structs."""
+    return F.array(
+        F.struct(F.lit("total").alias("label"), total.cast("double").alias("value")),
+        F.struct(F.lit("critical").alias("label"), critical.cast("double").alias("value")),
+        F.struct(F.lit("closed").alias("label"), closed.cast("double").alias("value")),
+        F.struct(F.lit("open").alias("label"), (total - closed).cast("double").alias("value")),
+        F.struct(F.lit("pct_closed").alias("label"), pct_tenths_half_even(closed, total).alias("value")))
 
 
 DASHBOARD_SQL = f"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,7 @@ class Tables:
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._id_sources: dict[str, DataFrame] = {}
         self._typed: DataFrame | None = None
+        self._memo: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
@@ -55,6 +58,7 @@ class Tables:
         out._id_sources = dict(self._id_sources)
         return out
 
+
     def with_id_sources(self, **frames: DataFrame) -> "Tables":
         """A bundle whose new row ids count from the largest id of these frames.
 
@@ -70,6 +74,16 @@ class Tables:
         source = self._id_sources.get(name)
         return source if source is not None else self.table(name)
 
+    def memo(self, key: str, build) -> DataFrame:
+        """The DataFrame ``build()`` returns, built once per bundle under ``key``.
+
+        Operators that several queries combine are built once, so a combined
+        plan holds one copy of each and Spark reuses its exchanges.
+        """
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
+
     def typed_commands(self) -> DataFrame:
         """The command feed parsed and deduplicated, built once per bundle.
 
@@ -97,9 +111,21 @@ class Tables:
     def dim(self, kind: str) -> DataFrame:
         """Catalog rows of one kind, broadcast to joins once their size is checked."""
         key = (self.root, "catalog", kind) if self.root else None
-        return lookup(self.catalog(kind), key)
+        return self.memo(f"dim:{kind}", lambda: lookup(self.catalog(kind), key))
 
     def places(self) -> DataFrame:
         """Campus places, broadcast to joins once their size is checked."""
         key = (self.root, "locations") if self.root else None
-        return lookup(self.locations, key)
+        return self.memo("places", lambda: lookup(self.locations, key))
+
+
+def per_bundle(fn):
+    """Build ``fn(t)`` once per bundle when it is called without further arguments."""
+
+    @functools.wraps(fn)
+    def wrapper(t: "Tables", *args, **kwargs):
+        if args or kwargs:
+            return fn(t, *args, **kwargs)
+        return t.memo(f"{fn.__module__}.{fn.__qualname__}", lambda: fn(t))
+
+    return wrapper

@@ -411,3 +411,31 @@ LEFT JOIN (SELECT DISTINCT id, name FROM catalogs WHERE catalog = 'category') c
 LEFT JOIN (SELECT DISTINCT id, name FROM catalogs WHERE catalog = 'urgency') u ON u.id = i.urgency_id
 WHERE i.lat IS NOT NULL AND i.lon IS NOT NULL
 """
+
+
+def ratings_by_area(t: Tables) -> DataFrame:
+    """Satisfaction per responsible area: ``area_id, label, rated, mean_score``.
+
+    An incident counts for every area it was ever referred to (repeat
+    referrals to one area count once); ``mean_score`` is the mean rating of
+    those incidents, rounded half away from zero to one decimal.  Areas with
+    no rated incident have no row.  Referral pairs are reduced to distinct
+    (incident, area) pairs before the one-to-one join with the ratings.
+    """
+    pairs = t.referrals.select("incident_id", "area_id").distinct()
+    rated = pairs.join(t.ratings.select("incident_id", "score"), "incident_id")
+    per_area = rated.groupBy("area_id").agg(F.count(F.lit(1)).alias("rated"), F.sum("score").alias("s"))
+    return (per_area.join(t.dim("area").select(F.col("id").alias("area_id"), F.col("name").alias("label")),
+                          "area_id")
+            .select("area_id", "label", "rated", mean_tenths_half_up(F.col("s"), F.col("rated")).alias("mean_score"))
+            .orderBy(F.desc("mean_score"), "area_id"))
+
+
+RATINGS_BY_AREA_SQL = """
+WITH pairs AS (SELECT DISTINCT incident_id, area_id FROM referrals),
+r AS (SELECT p.area_id, g.score FROM pairs p JOIN ratings g ON g.incident_id = p.incident_id)
+SELECT a.id AS area_id, a.name AS label, count(*)::BIGINT AS rated,
+  (sign(sum(score)) * ((20 * abs(sum(score))::HUGEINT + count(*)) // (2 * count(*))) / 10.0)::DOUBLE AS mean_score
+FROM r JOIN (SELECT DISTINCT id, name FROM catalogs WHERE catalog = 'area') a ON a.id = r.area_id
+GROUP BY a.id, a.name
+"""

@@ -92,6 +92,10 @@ def rated_resolutions_job(spark: SparkSession, root: str) -> DataFrame:
     return R.rated_resolutions(_t(spark, root))
 
 
+def ratings_by_area_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.ratings_by_area(_t(spark, root))
+
+
 # Catalogs, places and people ----------------------------------------------------
 
 def active_catalog_job(spark: SparkSession, root: str) -> DataFrame:

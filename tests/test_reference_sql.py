@@ -26,6 +26,7 @@ CASES = [
     (R.map_points, R.MAP_POINTS_SQL),
     (R.geo_report, R.GEO_REPORT_SQL),
     (R.rated_resolutions, R.RATED_RESOLUTIONS_SQL),
+    (R.ratings_by_area, R.RATINGS_BY_AREA_SQL),
     (D.active_catalog, D.ACTIVE_CATALOG_SQL),
     (D.active_locations, D.ACTIVE_LOCATIONS_SQL),
     (D.qr_locations, D.QR_LOCATIONS_SQL),

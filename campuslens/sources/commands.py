@@ -129,3 +129,37 @@ def parse_commands(commands: DataFrame) -> DataFrame:
     """Per distinct ``seq``: ``seq, at, kind, channel, parsed, valid, reject_reason``."""
     return typed_commands(commands).select("seq", "at", "kind", "channel", "parsed", "valid",
                                            "reject_reason")
+
+
+def _missing_duck(field: str) -> str:
+    """DuckDB test of a missing payload field, written independently of the Spark parser."""
+    typ = f"json_type(payload, '$.{field}')"
+    txt = f"json_extract_string(payload, '$.{field}')"
+    if field in INT_FIELDS:
+        integral = f"({typ} IN ('BIGINT', 'UBIGINT') OR ({typ} = 'VARCHAR' AND regexp_full_match({txt}, '-?[0-9]+')))"
+        return f"(NOT coalesce({integral}, false) OR TRY_CAST({txt} AS BIGINT) = 0)"
+    return (f"({typ} IS NULL OR {typ} = 'NULL' OR {txt} = '' "
+            f"OR ({typ} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND TRY_CAST({txt} AS DOUBLE) = 0))")
+
+
+def _parse_commands_sql() -> str:
+    parsed = "CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END"
+    lists = " ".join(
+        f"WHEN '{kind}' THEN list_filter([" + ", ".join(
+            f"CASE WHEN NOT parsed OR {_missing_duck(r)} THEN '{r}' END" for r in req)
+        + "], lambda x: x IS NOT NULL)"
+        for kind, req in REQUIRED.items())
+    return f"""
+WITH c AS (SELECT DISTINCT seq, "at", kind, channel, payload FROM commands),
+p AS (SELECT *, {parsed} AS parsed FROM c),
+m AS (SELECT *, CASE kind {lists} END AS missing FROM p)
+SELECT seq, "at", kind, channel, parsed,
+  coalesce(len(missing) = 0, false) AS valid,
+  CASE WHEN missing IS NULL THEN 'unknown_kind'
+       WHEN len(missing) > 0 THEN 'missing_field:' || array_to_string(missing, ',') END AS reject_reason
+FROM m
+"""
+
+
+# Reference SQL for DuckDB: each distinct command with its validity and reject reason.
+PARSE_COMMANDS_SQL = _parse_commands_sql()

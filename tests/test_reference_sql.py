@@ -8,6 +8,7 @@ from campuslens.operators import directory as D
 from campuslens.operators import history as H
 from campuslens.operators import incidents as I
 from campuslens.operators import reports as R
+from campuslens.sources.commands import PARSE_COMMANDS_SQL, parse_commands
 from campuslens.sources.tables import Tables
 from tests.conftest import assert_same, duck
 
@@ -51,17 +52,18 @@ CASES = [
     (H.chat_thread, H.CHAT_THREAD_SQL),
     (H.current_status, H.CURRENT_STATUS_SQL),
     (H.status_drift, H.STATUS_DRIFT_SQL),
+    (lambda t: parse_commands(t.commands), PARSE_COMMANDS_SQL),
 ]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-@pytest.mark.parametrize("op,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("op,sql", CASES, ids=[c[0].__name__ if c[0].__name__ != "<lambda>" else "parse_commands" for c in CASES])
 def test_matches_reference_sql(spark, data_dir, scale, op, sql):
     root = f"{data_dir}/{scale}"
     assert_same(op(Tables(spark, root)), duck(root), sql)
 
 
-@pytest.mark.parametrize("op,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("op,sql", CASES, ids=[c[0].__name__ if c[0].__name__ != "<lambda>" else "parse_commands" for c in CASES])
 def test_odd_tables(spark, data_dir, op, sql):
     """The small tables with NULLs, repeated rows and repeated keys."""
     root = f"{data_dir}/odd"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from campuslens.functions.text import image_extension, loose, stored_file_name
 from campuslens.operators.lifecycle import _decide, _flag_known, _with_new_ids, commands_of
 from campuslens.plans.shaping import cut_lineage
+from campuslens.sources.commands import duck_commands_sql
 from campuslens.sources.tables import Tables
 
 
@@ -260,3 +261,26 @@ def match_recovery_codes(t: Tables) -> DataFrame:
                     .when(F.col("code_id").isNotNull(), F.lit("accepted"))
                     .otherwise(F.lit("invalid")).alias("outcome")))
 
+
+
+# Reference SQL for DuckDB, written from the rules above without the Spark code.
+
+SET_PUSH_TOKENS_SQL = f"""
+SELECT user_id, arg_max(push_token, seq) AS push_token
+FROM {duck_commands_sql("push_token")} c
+WHERE valid AND user_id IN (SELECT id FROM users)
+GROUP BY user_id
+"""
+
+SET_USER_ACTIVE_SQL = f"""
+SELECT user_id, arg_max(active, seq)::INTEGER AS active
+FROM {duck_commands_sql("set_active")} c
+WHERE valid AND actor_id <> user_id AND user_id IN (SELECT id FROM users)
+GROUP BY user_id
+"""
+
+MARK_NOTIFICATIONS_READ_SQL = f"""
+SELECT n.id, CASE WHEN n.id IN (SELECT notification_id FROM {duck_commands_sql("mark_read")} c WHERE valid)
+                  THEN 1 ELSE n.is_read END AS is_read
+FROM notifications n
+"""

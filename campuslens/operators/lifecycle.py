@@ -26,6 +26,7 @@ from campuslens.schema import (
     REGISTERED,
     REOPENED,
 )
+from campuslens.sources.commands import duck_commands_sql
 from campuslens.sources.tables import Tables, per_bundle
 
 # Description stored with a panic alert.
@@ -347,3 +348,75 @@ def register_evidence_changes(t: Tables) -> dict[str, DataFrame]:
         stored_file_name("i", F.col("incident_id"), F.col("seq"), F.col("extension")).alias("file_name"),
         F.col("at").alias("created_at"))
     return {"evidence": _with_new_ids(acc, t.id_source("evidence")).drop("seq")}
+
+
+# Reference SQL for DuckDB, written from the rules above without the Spark code.
+
+CHANGE_STATUS_SQL = f"""
+SELECT c.seq, ok AS accepted, CASE WHEN ok THEN c.incident_id END AS incident_id,
+  CASE WHEN ok THEN c.status_id END AS status_id, CASE WHEN ok THEN c.actor_id END AS actor_id,
+  CASE WHEN ok THEN nullif(regexp_replace(c.comment, '^\\s+|\\s+$', '', 'g'), '') END AS comment
+FROM (SELECT c.*, c.valid AND i.id IS NOT NULL AND s.id IS NOT NULL AS ok
+      FROM {duck_commands_sql("set_status")} c
+      LEFT JOIN incidents i ON i.id = c.incident_id
+      LEFT JOIN (SELECT DISTINCT id FROM catalogs WHERE catalog = 'status') s ON s.id = c.status_id) c
+"""
+
+REFER_INCIDENTS_SQL = f"""
+SELECT c.seq, ok AS accepted, CASE WHEN ok THEN c.incident_id END AS incident_id,
+  CASE WHEN ok THEN c.area_id END AS area_id, CASE WHEN ok THEN c.actor_id END AS actor_id,
+  CASE WHEN ok THEN nullif(regexp_replace(c.comment, '^\\s+|\\s+$', '', 'g'), '') END AS comment
+FROM (SELECT c.*, c.valid AND i.id IS NOT NULL AND a.id IS NOT NULL AS ok
+      FROM {duck_commands_sql("refer")} c
+      LEFT JOIN incidents i ON i.id = c.incident_id
+      LEFT JOIN (SELECT DISTINCT id FROM catalogs WHERE catalog = 'area') a ON a.id = c.area_id) c
+"""
+
+REOPEN_INCIDENTS_SQL = f"""
+SELECT c.seq, ok AS accepted, CASE WHEN ok THEN c.incident_id END AS incident_id,
+  CASE WHEN ok THEN c.actor_id END AS actor_id, CASE WHEN ok THEN c.comment END AS comment
+FROM (SELECT c.*, c.valid AND i.id IS NOT NULL AND (c.actor_id IS NULL OR u.id IS NOT NULL) AS ok
+      FROM {duck_commands_sql("reopen")} c
+      LEFT JOIN incidents i ON i.id = c.incident_id
+      LEFT JOIN users u ON u.id = c.actor_id) c
+"""
+
+REGISTER_PANIC_ALERTS_SQL = f"""
+SELECT c.seq, ok AS accepted, CASE WHEN ok THEN c.actor_id END AS reporter_id,
+  CASE WHEN ok THEN c.lat END AS lat, CASE WHEN ok THEN c.lon END AS lon
+FROM (SELECT c.*, c.valid AND u.id IS NOT NULL AS ok
+      FROM {duck_commands_sql("panic")} c LEFT JOIN users u ON u.id = c.actor_id) c
+"""
+
+POST_MESSAGES_SQL = f"""
+SELECT seq, ok AS accepted, CASE WHEN ok THEN incident_id END AS incident_id,
+  CASE WHEN ok THEN actor_id END AS author_id, CASE WHEN ok THEN b END AS body
+FROM (SELECT c.*, c.valid AND length(c.b) BETWEEN 1 AND 255 AND i.id IS NOT NULL AND u.id IS NOT NULL AS ok
+      FROM (SELECT *, CASE WHEN channel = 'web' THEN regexp_replace(body, '^\\s+|\\s+$', '', 'g')
+                           ELSE body END AS b
+            FROM {duck_commands_sql("message")}) c
+      LEFT JOIN incidents i ON i.id = c.incident_id
+      LEFT JOIN users u ON u.id = c.actor_id)
+"""
+
+REGISTER_EVIDENCE_SQL = f"""
+SELECT seq, ok AS accepted, CASE WHEN ok THEN incident_id END AS incident_id,
+  CASE WHEN ok THEN ext END AS extension
+FROM (SELECT c.*, c.valid AND i.id IS NOT NULL AND ext IS NOT NULL AS ok
+      FROM (SELECT *, CASE WHEN contains(file_name, '.')
+                            AND lower(split_part(file_name, '.', -1)) IN ('png', 'jpg', 'jpeg', 'gif', 'webp')
+                           THEN lower(split_part(file_name, '.', -1)) END AS ext
+            FROM {duck_commands_sql("evidence")}) c
+      LEFT JOIN incidents i ON i.id = c.incident_id)
+"""
+
+REGISTER_RATINGS_SQL = f"""
+WITH c AS (
+  SELECT c.*, c.valid AND c.score BETWEEN 1 AND 5 AND i.id IS NOT NULL
+         AND NOT EXISTS (SELECT 1 FROM ratings r WHERE r.incident_id = c.incident_id) AS ok
+  FROM {duck_commands_sql("rate")} c LEFT JOIN incidents i ON i.id = c.incident_id),
+w AS (SELECT *, ok AND seq = min(CASE WHEN ok THEN seq END) OVER (PARTITION BY incident_id) AS won FROM c)
+SELECT seq, coalesce(won, false) AS accepted, CASE WHEN won THEN incident_id END AS incident_id,
+  CASE WHEN won THEN score::INTEGER END AS score, CASE WHEN won THEN comment END AS comment
+FROM w
+"""

@@ -163,3 +163,26 @@ FROM m
 
 # Reference SQL for DuckDB: each distinct command with its validity and reject reason.
 PARSE_COMMANDS_SQL = _parse_commands_sql()
+
+
+def duck_commands_sql(kind: str) -> str:
+    """DuckDB query of the distinct commands of ``kind`` with typed fields and ``valid``.
+
+    Missing fields are NULL; used by the reference SQL of the command operators.
+    """
+    parsed = "CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END"
+    cols = []
+    for f in TEXT_FIELDS:
+        cols.append(f"CASE WHEN parsed AND NOT {_missing_duck(f)} THEN json_extract_string(payload, '$.{f}') END AS {f}")
+    for f in INT_FIELDS:
+        miss = _missing_duck(f)
+        if f == "active":
+            miss = miss.replace(f" OR TRY_CAST(json_extract_string(payload, '$.{f}') AS BIGINT) = 0", "")
+        cols.append(f"CASE WHEN parsed AND NOT {miss} THEN TRY_CAST(json_extract_string(payload, '$.{f}') AS BIGINT) END AS {f}")
+    for f, typ in COORD_FIELDS.items():
+        cols.append(f"CASE WHEN parsed THEN nullif(TRY_CAST(json_extract_string(payload, '$.{f}') AS {typ}), 0) END AS {f}")
+    req = " AND ".join(f"{r} IS NOT NULL" for r in REQUIRED[kind])
+    return f"""(SELECT *, {req} AS valid FROM (
+  SELECT seq, "at", kind, channel, {", ".join(cols)}
+  FROM (SELECT *, {parsed} AS parsed FROM (SELECT DISTINCT seq, "at", kind, channel, payload FROM commands)
+        WHERE kind = '{kind}')))"""

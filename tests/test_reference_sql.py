@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from campuslens.operators import accounts as A
 from campuslens.operators import directory as D
 from campuslens.operators import history as H
 from campuslens.operators import incidents as I
+from campuslens.operators import lifecycle as L
 from campuslens.operators import reports as R
 from campuslens.sources.commands import PARSE_COMMANDS_SQL, parse_commands
 from campuslens.sources.tables import Tables
@@ -55,6 +57,22 @@ CASES = [
     (lambda t: parse_commands(t.commands), PARSE_COMMANDS_SQL),
 ]
 
+# Command operators: compared on the published columns.
+COMMAND_CASES = [
+    (L.change_status, ["seq", "accepted", "incident_id", "status_id", "actor_id", "comment"],
+     L.CHANGE_STATUS_SQL),
+    (L.refer_incidents, ["seq", "accepted", "incident_id", "area_id", "actor_id", "comment"],
+     L.REFER_INCIDENTS_SQL),
+    (L.reopen_incidents, ["seq", "accepted", "incident_id", "actor_id", "comment"], L.REOPEN_INCIDENTS_SQL),
+    (L.register_panic_alerts, ["seq", "accepted", "reporter_id", "lat", "lon"], L.REGISTER_PANIC_ALERTS_SQL),
+    (L.post_messages, ["seq", "accepted", "incident_id", "author_id", "body"], L.POST_MESSAGES_SQL),
+    (L.register_evidence, ["seq", "accepted", "incident_id", "extension"], L.REGISTER_EVIDENCE_SQL),
+    (L.register_ratings, ["seq", "accepted", "incident_id", "score", "comment"], L.REGISTER_RATINGS_SQL),
+    (A.set_push_tokens, ["user_id", "push_token"], A.SET_PUSH_TOKENS_SQL),
+    (A.set_user_active, ["user_id", "active"], A.SET_USER_ACTIVE_SQL),
+    (A.mark_notifications_read, ["id", "is_read"], A.MARK_NOTIFICATIONS_READ_SQL),
+]
+
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 @pytest.mark.parametrize("op,sql", CASES, ids=[c[0].__name__ if c[0].__name__ != "<lambda>" else "parse_commands" for c in CASES])
@@ -68,3 +86,10 @@ def test_odd_tables(spark, data_dir, op, sql):
     """The small tables with NULLs, repeated rows and repeated keys."""
     root = f"{data_dir}/odd"
     assert_same(op(Tables(spark, root)), duck(root), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("op,cols,sql", COMMAND_CASES, ids=[c[0].__name__ for c in COMMAND_CASES])
+def test_commands_match_reference_sql(spark, data_dir, scale, op, cols, sql):
+    root = f"{data_dir}/{scale}"
+    assert_same(op(Tables(spark, root)).select(*cols), duck(root), sql)

@@ -284,3 +284,21 @@ SELECT n.id, CASE WHEN n.id IN (SELECT notification_id FROM {duck_commands_sql("
                   THEN 1 ELSE n.is_read END AS is_read
 FROM notifications n
 """
+
+UPDATE_PROFILES_SQL = f"""
+SELECT user_id, arg_max(first_name, seq) AS first_name, arg_max(last_name, seq) AS last_name,
+  arg_max(phone, seq) AS phone, arg_max(emergency_name, seq) AS emergency_name,
+  arg_max(emergency_phone, seq) AS emergency_phone
+FROM {duck_commands_sql("profile")} c
+WHERE valid AND user_id IN (SELECT id FROM users)
+GROUP BY user_id
+"""
+
+SET_PROFILE_PHOTOS_SQL = f"""
+SELECT user_id, arg_max(lower(split_part(file_name, '.', -1)), seq) AS extension
+FROM {duck_commands_sql("photo")} c
+WHERE valid AND contains(file_name, '.')
+  AND lower(split_part(file_name, '.', -1)) IN ('png', 'jpg', 'jpeg', 'gif', 'webp')
+  AND user_id IN (SELECT id FROM users)
+GROUP BY user_id
+"""

@@ -282,3 +282,17 @@ def chat_rows(t: Tables, messages: DataFrame) -> DataFrame:
     authors = t.users.select(F.col("id").alias("author_id"), full_name().alias("author"), "role_id")
     roles = t.dim("role").select(F.col("id").alias("role_id"), F.col("name").alias("author_role"))
     return messages.join(authors, "author_id").join(roles, "role_id")
+
+
+INCIDENT_LIST_DISPLAY_SQL = """
+WITH l AS (""" + _LISTING_SQL + """),
+s AS (SELECT *, substr(description, 1, 57) AS cut FROM l)
+SELECT id,
+  CASE WHEN length(description) <= 65 THEN description
+       WHEN contains(cut, ' ') THEN regexp_extract(cut, '^([\\s\\S]*) ', 1) || '...'
+       ELSE cut || '...' END AS short,
+  CASE WHEN category IS NULL OR category = '' THEN '-' ELSE category END AS category,
+  CASE WHEN urgency IS NULL OR urgency = '' THEN '-' ELSE urgency END AS urgency,
+  status, reporter, coalesce(is_panic = 1, false) AS panic, strftime(created_at, '%d/%m/%Y %H:%M') AS created
+FROM s
+"""

@@ -10,6 +10,7 @@ from campuslens.operators import lifecycle as L
 from campuslens.operators.directory import active_staff
 from campuslens.plans.shaping import dense_ids, lookup
 from campuslens.schema import STAFF_ROLES
+from campuslens.sources.commands import duck_commands_sql
 from campuslens.sources.tables import Tables, per_bundle
 
 # Inbox texts, in the service's own wording.  The incident id is filled in with %d.
@@ -109,3 +110,14 @@ def push_outbox(t: Tables) -> DataFrame:
     tokens = t.users.where(F.length("push_token") > 0).select(F.col("id").alias("user_id"),
                                                               F.col("push_token").alias("token"))
     return rows.join(tokens, "user_id").select("seq", "user_id", "audience", "token", "title", "body")
+
+
+# Reference SQL for DuckDB, written from the rules above without the Spark code.
+
+NOTIFY_STAFF_SQL = f"""
+SELECT c.seq, s.id AS user_id, 0 AS is_read
+FROM {duck_commands_sql("panic")} c
+JOIN users a ON a.id = c.actor_id
+CROSS JOIN (SELECT id FROM users WHERE role_id IN (3, 4) AND active = 1) s
+WHERE c.valid
+"""

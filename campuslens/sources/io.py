@@ -104,3 +104,11 @@ def attachment_availability(t: Tables, files: DataFrame) -> DataFrame:
     return (evidence.unionByName(photos).join(stored, "file_name", "left")
             .select("kind", "owner_id", "row_id", "file_name",
                     F.coalesce("_hit", F.lit(False)).alias("available")))
+
+
+# Reference SQL for DuckDB.
+
+LOAD_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS rows FROM {name}" for name in TABLE_NAMES)
+
+SEED_CATALOGS_SQL = "SELECT DISTINCT catalog, id, name, active FROM catalogs"

@@ -237,3 +237,18 @@ def start_notification_stream(spark: SparkSession, source: str, tables: str, des
     writer = cmds.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _finish(_trigger(writer, available_now, interval).start(), wait and available_now)
 
+
+
+# Reference SQL for DuckDB: the results once the whole table has arrived.
+
+STREAM_STATUS_SQL = """
+SELECT incident_id, arg_max(status_id, id) AS status_id, max(id) AS history_id
+FROM status_history GROUP BY incident_id
+"""
+
+STREAM_CHAT_SQL = """
+SELECT m.id, m.incident_id, u.first_name || ' ' || u.last_name AS author, r.name AS author_role, m.body,
+  strftime(m.sent_at, '%d/%m/%Y %H:%M') AS sent_text
+FROM messages m JOIN users u ON u.id = m.author_id
+JOIN (SELECT DISTINCT id, name FROM catalogs WHERE catalog = 'role') r ON r.id = u.role_id
+"""

@@ -9,6 +9,8 @@ from campuslens.operators import directory as D
 from campuslens.operators import history as H
 from campuslens.operators import incidents as I
 from campuslens.operators import lifecycle as L
+from campuslens.operators import notifications as N
+from campuslens.sources.io import SEED_CATALOGS_SQL, seed_catalogs
 from campuslens.operators import reports as R
 from campuslens.sources.commands import PARSE_COMMANDS_SQL, parse_commands
 from campuslens.sources.tables import Tables
@@ -71,6 +73,13 @@ COMMAND_CASES = [
     (A.set_push_tokens, ["user_id", "push_token"], A.SET_PUSH_TOKENS_SQL),
     (A.set_user_active, ["user_id", "active"], A.SET_USER_ACTIVE_SQL),
     (A.mark_notifications_read, ["id", "is_read"], A.MARK_NOTIFICATIONS_READ_SQL),
+    (A.update_profiles, ["user_id", "first_name", "last_name", "phone", "emergency_name", "emergency_phone"],
+     A.UPDATE_PROFILES_SQL),
+    (A.set_profile_photos, ["user_id", "extension"], A.SET_PROFILE_PHOTOS_SQL),
+    (N.notify_staff, ["seq", "user_id", "is_read"], N.NOTIFY_STAFF_SQL),
+    (I.incident_list_display, ["id", "short", "category", "urgency", "status", "reporter", "panic", "created"],
+     I.INCIDENT_LIST_DISPLAY_SQL),
+    (lambda t: seed_catalogs(t), ["catalog", "id", "name", "active"], SEED_CATALOGS_SQL),
 ]
 
 
@@ -89,7 +98,9 @@ def test_odd_tables(spark, data_dir, op, sql):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("op,cols,sql", COMMAND_CASES, ids=[c[0].__name__ for c in COMMAND_CASES])
+@pytest.mark.parametrize("op,cols,sql", COMMAND_CASES,
+                         ids=[c[0].__name__ if c[0].__name__ != "<lambda>" else "seed_catalogs"
+                              for c in COMMAND_CASES])
 def test_commands_match_reference_sql(spark, data_dir, scale, op, cols, sql):
     root = f"{data_dir}/{scale}"
     assert_same(op(Tables(spark, root)).select(*cols), duck(root), sql)

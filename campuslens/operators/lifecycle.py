@@ -420,3 +420,27 @@ SELECT seq, coalesce(won, false) AS accepted, CASE WHEN won THEN incident_id END
   CASE WHEN won THEN score::INTEGER END AS score, CASE WHEN won THEN comment END AS comment
 FROM w
 """
+
+# Names compare ignoring case, accents and trailing spaces.
+_LOOSE_DUCK = "strip_accents(lower(rtrim({}, ' ')))"
+
+REGISTER_INCIDENTS_SQL = f"""
+WITH cat AS (SELECT {_LOOSE_DUCK.format("name")} AS k, min(id) AS id FROM catalogs
+             WHERE catalog = 'category' GROUP BY ALL),
+urg AS (SELECT {_LOOSE_DUCK.format("name")} AS k, min(id) AS id FROM catalogs
+        WHERE catalog = 'urgency' GROUP BY ALL),
+c AS (
+  SELECT c.*, TRY_STRPTIME(c.reported_at, '%Y-%m-%d %H:%M:%S') AS rep,
+    c.valid AND u.id IS NOT NULL AND (c.location_id IS NULL OR l.id IS NOT NULL)
+      AND (c.reported_at IS NULL OR TRY_STRPTIME(c.reported_at, '%Y-%m-%d %H:%M:%S') IS NOT NULL) AS ok,
+    cat.id AS cat_id, urg.id AS urg_id
+  FROM {duck_commands_sql("report")} c
+  LEFT JOIN users u ON u.id = c.actor_id
+  LEFT JOIN locations l ON l.id = c.location_id
+  LEFT JOIN cat ON cat.k = {_LOOSE_DUCK.format("c.category_name")}
+  LEFT JOIN urg ON urg.k = {_LOOSE_DUCK.format("c.urgency_name")})
+SELECT seq, ok AS accepted, CASE WHEN ok THEN actor_id END AS reporter_id,
+  CASE WHEN ok THEN cat_id END AS category_id, CASE WHEN ok THEN urg_id END AS urgency_id,
+  CASE WHEN ok THEN location_id END AS location_id, CASE WHEN ok THEN coalesce(rep, "at") END AS created_at
+FROM c
+"""

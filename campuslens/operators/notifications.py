@@ -121,3 +121,28 @@ JOIN users a ON a.id = c.actor_id
 CROSS JOIN (SELECT id FROM users WHERE role_id IN (3, 4) AND active = 1) s
 WHERE c.valid
 """
+
+NOTIFY_REPORTERS_SQL = f"""
+SELECT seq, reporter_id AS user_id, 'report' AS event, 0 AS is_read FROM ({L.REGISTER_INCIDENTS_SQL}) WHERE accepted
+UNION ALL
+SELECT seq, reporter_id, 'panic', 0 FROM ({L.REGISTER_PANIC_ALERTS_SQL}) WHERE accepted
+UNION ALL
+SELECT s.seq, i.reporter_id, 'set_status', 0 FROM ({L.CHANGE_STATUS_SQL}) s
+  JOIN incidents i ON i.id = s.incident_id WHERE s.accepted
+UNION ALL
+SELECT r.seq, i.reporter_id, 'refer', 0 FROM ({L.REFER_INCIDENTS_SQL}) r
+  JOIN incidents i ON i.id = r.incident_id WHERE r.accepted
+UNION ALL
+SELECT m.seq, i.reporter_id, 'message', 0 FROM ({L.POST_MESSAGES_SQL}) m
+  JOIN incidents i ON i.id = m.incident_id
+  JOIN (SELECT DISTINCT seq, channel FROM commands) c ON c.seq = m.seq
+  WHERE m.accepted AND c.channel = 'web' AND m.author_id <> i.reporter_id
+"""
+
+PUSH_OUTBOX_SQL = f"""
+SELECT n.seq, n.user_id, n.audience, u.push_token AS token
+FROM (SELECT seq, user_id, 'reporter' AS audience FROM ({NOTIFY_REPORTERS_SQL})
+      UNION ALL SELECT seq, user_id, 'staff' FROM ({NOTIFY_STAFF_SQL})) n
+JOIN users u ON u.id = n.user_id
+WHERE length(u.push_token) > 0
+"""

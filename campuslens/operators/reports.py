@@ -439,3 +439,17 @@ SELECT a.id AS area_id, a.name AS label, count(*)::BIGINT AS rated,
 FROM r JOIN (SELECT DISTINCT id, name FROM catalogs WHERE catalog = 'area') a ON a.id = r.area_id
 GROUP BY a.id, a.name
 """
+
+
+ADMIN_REPORT_SQL = f"""
+SELECT 'category_in_range' AS section, category_id AS ref_id, label, n, NULL::DOUBLE AS hours,
+  NULL AS description, NULL AS status, NULL::INTEGER AS score, NULL AS comment
+FROM ({COUNT_BY_CATEGORY_SQL})
+UNION ALL
+SELECT 'urgency', urgency_id, label, n, NULL, NULL, NULL, NULL, NULL FROM ({COUNT_BY_URGENCY_SQL})
+UNION ALL
+SELECT 'hours_by_category', category_id, label, NULL, hours, NULL, NULL, NULL, NULL
+FROM ({RESOLUTION_HOURS_BY_CATEGORY_SQL})
+UNION ALL
+SELECT 'rated', id, NULL, NULL, NULL, description, status, score, comment FROM ({RATED_RESOLUTIONS_SQL})
+"""

@@ -80,6 +80,12 @@ COMMAND_CASES = [
     (I.incident_list_display, ["id", "short", "category", "urgency", "status", "reporter", "panic", "created"],
      I.INCIDENT_LIST_DISPLAY_SQL),
     (lambda t: seed_catalogs(t), ["catalog", "id", "name", "active"], SEED_CATALOGS_SQL),
+    (L.register_incidents, ["seq", "accepted", "reporter_id", "category_id", "urgency_id", "location_id",
+                            "created_at"], L.REGISTER_INCIDENTS_SQL),
+    (N.notify_reporters, ["seq", "user_id", "event", "is_read"], N.NOTIFY_REPORTERS_SQL),
+    (N.push_outbox, ["seq", "user_id", "audience", "token"], N.PUSH_OUTBOX_SQL),
+    (R.admin_report, ["section", "ref_id", "label", "n", "hours", "description", "status", "score", "comment"],
+     R.ADMIN_REPORT_SQL),
 ]
 
 

@@ -60,12 +60,14 @@ def register_users(t: Tables, max_rounds: int = 1000) -> DataFrame:
          .withColumn("_n_used", F.coalesce("_n_used", F.lit(False))))
     c = c.withColumn("reason", F.when(~F.col("valid"), F.lit("missing_field"))
                      .when(~F.col("_role_ok"), F.lit("unknown_role"))
-                     .when(F.col("_e_used"), F.lit("email_taken"))
-                     .when(F.col("_n_used"), F.lit("national_id_taken")))
+                     .when(F.col("_e_used"), F.lit("email_taken")))
     decided = c.where(F.col("reason").isNotNull()).select("seq", F.lit(False).alias("accepted"), "reason")
-    pending = cut_lineage(c.where(F.col("reason").isNull()).select("seq", "_ek", "_nk"))
+    open_rows = c.where(F.col("reason").isNull())
+    pending = cut_lineage(open_rows.where(~F.col("_n_used")).select("seq", "_ek", "_nk"))
     accepted_parts: list[DataFrame] = []
-    rejected_parts: list[DataFrame] = []
+    # A national id held by an existing user rejects the sign-up, but its reason
+    # still names the email when an earlier accepted sign-up took that first.
+    rejected_parts: list[DataFrame] = [open_rows.where(F.col("_n_used")).select("seq", "_ek")]
     for _ in range(max_rounds):
         if pending.isEmpty():
             break
@@ -88,10 +90,10 @@ def register_users(t: Tables, max_rounds: int = 1000) -> DataFrame:
     else:
         raise RuntimeError("sign-up rounds did not settle")
     out = decided
-    if accepted_parts:
-        accepted = reduce(DataFrame.unionByName, accepted_parts)
-        out = out.unionByName(accepted.select("seq", F.lit(True).alias("accepted"),
-                                              F.lit(None).cast("string").alias("reason")))
+    accepted = reduce(DataFrame.unionByName, accepted_parts,
+                      c.select("seq", "_ek", "_nk").where(F.lit(False)))
+    out = out.unionByName(accepted.select("seq", F.lit(True).alias("accepted"),
+                                          F.lit(None).cast("string").alias("reason")))
     if rejected_parts:
         # The reason names the email when any earlier accepted sign-up (from any
         # round) holds it, and the national id otherwise.
@@ -302,3 +304,49 @@ WHERE valid AND contains(file_name, '.')
   AND user_id IN (SELECT id FROM users)
 GROUP BY user_id
 """
+
+# One sign-up at a time, in seq order, as a recursive walk carrying the keys taken so far.
+_KEY = "strip_accents(lower(rtrim({}, ' ')))"
+
+REGISTER_USERS_SQL = f"""
+WITH RECURSIVE s AS (
+  SELECT row_number() OVER (ORDER BY c.seq) AS rn, c.seq, c.valid,
+    c.role_id IN (SELECT id FROM catalogs WHERE catalog = 'role') AS role_ok,
+    {_KEY.format("c.email")} AS ek, {_KEY.format("c.national_id")} AS nk,
+    {_KEY.format("c.email")} IN (SELECT {_KEY.format("email")} FROM users) AS e_used,
+    {_KEY.format("c.national_id")} IN (SELECT {_KEY.format("national_id")} FROM users) AS n_used
+  FROM {duck_commands_sql("sign_up")} c),
+walk(rn, seq, reason, emails, nids) AS (
+  SELECT 0::BIGINT, NULL::BIGINT, NULL::VARCHAR, []::VARCHAR[], []::VARCHAR[]
+  UNION ALL
+  SELECT s.rn, s.seq, d.reason,
+    CASE WHEN d.reason IS NULL THEN list_append(w.emails, s.ek) ELSE w.emails END,
+    CASE WHEN d.reason IS NULL THEN list_append(w.nids, s.nk) ELSE w.nids END
+  FROM walk w JOIN s ON s.rn = w.rn + 1,
+  LATERAL (SELECT CASE WHEN NOT s.valid THEN 'missing_field'
+                       WHEN NOT coalesce(s.role_ok, false) THEN 'unknown_role'
+                       WHEN s.e_used OR list_contains(w.emails, s.ek) THEN 'email_taken'
+                       WHEN s.n_used OR list_contains(w.nids, s.nk) THEN 'national_id_taken' END AS reason) d)
+SELECT seq, reason IS NULL AS accepted, reason FROM walk WHERE rn > 0
+"""
+
+MATCH_RECOVERY_CODES_SQL = f"""
+WITH RECURSIVE a AS (
+  SELECT row_number() OVER (ORDER BY c.seq) AS rn, c.seq, c."at", c.code, u.id AS user_id
+  FROM {duck_commands_sql("redeem")} c
+  LEFT JOIN users u ON lower(rtrim(u.email, ' ')) = lower(rtrim(c.email, ' '))
+  WHERE c.valid),
+walk(rn, seq, user_id, code_id, used) AS (
+  SELECT 0::BIGINT, NULL::BIGINT, NULL::BIGINT, NULL::BIGINT, []::BIGINT[]
+  UNION ALL
+  SELECT a.rn, a.seq, a.user_id, p.code_id,
+    CASE WHEN p.code_id IS NULL THEN w.used ELSE list_append(w.used, p.code_id) END
+  FROM walk w JOIN a ON a.rn = w.rn + 1,
+  LATERAL (SELECT max(r.id) AS code_id FROM recovery_codes r
+           WHERE r.user_id = a.user_id AND r.code = a.code AND coalesce(r.used, 0) <> 1
+             AND (r.created_at IS NULL OR r.created_at <= a."at") AND a."at" < r.expires_at
+             AND NOT list_contains(w.used, r.id)) p)
+SELECT seq, user_id, code_id,
+  CASE WHEN user_id IS NULL THEN 'unknown_email' WHEN code_id IS NOT NULL THEN 'accepted' ELSE 'invalid' END AS outcome
+FROM walk WHERE rn > 0
+"""

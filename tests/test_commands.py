@@ -64,9 +64,9 @@ def test_register_users_in_feed_order(spark):
                    6: (False, "unknown_role"), 7: (False, "missing_field"), 8: (False, "email_taken")}
 
 
-def brute_force_signups(rows):
+def brute_force_signups(rows, taken_emails=(), taken_nids=()):
     """One-at-a-time reference: rows are (seq, email_key, nid_key)."""
-    emails, nids, out = set(), set(), {}
+    emails, nids, out = set(taken_emails), set(taken_nids), {}
     for seq, e, n in sorted(rows):
         if e in emails:
             out[seq] = "email_taken"
@@ -83,12 +83,14 @@ def test_register_users_matches_one_at_a_time(spark):
     import random
 
     rng = random.Random(7)
-    rows = [(s, f"e{rng.randrange(6)}@x.test", str(rng.randrange(6))) for s in range(1, 41)]
-    t = tables(spark, commands=[
+    rows = [(s, f"e{rng.randrange(8)}@x.test", str(rng.randrange(8))) for s in range(1, 61)]
+    # Existing users hold the last email and the last national id.
+    existing = [user(1, email="e7@x.test", nid="7")]
+    t = tables(spark, users=existing, commands=[
         command(s, "sign_up", {"first_name": "A", "last_name": "B", "email": e, "national_id": n,
                                "role_id": 1}) for s, e, n in rows])
     got = {r.seq: r.reason for r in A.register_users(t).collect()}
-    assert got == brute_force_signups(rows)
+    assert got == brute_force_signups(rows, {"e7@x.test"}, {"7"})
 
 
 def test_register_ratings_first_valid_wins(spark):

@@ -86,6 +86,8 @@ COMMAND_CASES = [
     (N.push_outbox, ["seq", "user_id", "audience", "token"], N.PUSH_OUTBOX_SQL),
     (R.admin_report, ["section", "ref_id", "label", "n", "hours", "description", "status", "score", "comment"],
      R.ADMIN_REPORT_SQL),
+    (A.register_users, ["seq", "accepted", "reason"], A.REGISTER_USERS_SQL),
+    (A.match_recovery_codes, ["seq", "user_id", "code_id", "outcome"], A.MATCH_RECOVERY_CODES_SQL),
 ]
 
 
@@ -103,7 +105,7 @@ def test_odd_tables(spark, data_dir, op, sql):
     assert_same(op(Tables(spark, root)), duck(root), sql)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("op,cols,sql", COMMAND_CASES,
                          ids=[c[0].__name__ if c[0].__name__ != "<lambda>" else "seed_catalogs"
                               for c in COMMAND_CASES])

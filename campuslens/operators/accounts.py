@@ -139,7 +139,8 @@ def _rewrite_users(t: Tables, changes: DataFrame, fields: list[str]) -> DataFram
     u = t.users.join(ch, "id", "left")
     for f in fields:
         u = u.withColumn(f, F.when(F.col("_hit"), F.col(f"_new_{f}")).otherwise(F.col(f)))
-    u = u.withColumn("updated_at", F.when(F.col("_hit"), F.col("_new_at")).otherwise(F.col("updated_at")))
+    u = u.withColumn("updated_at", F.when(F.col("_hit"), F.greatest(F.col("updated_at"), F.col("_new_at")))
+                     .otherwise(F.col("updated_at")))
     return u.select(*t.users.columns)
 
 

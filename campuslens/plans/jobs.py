@@ -9,6 +9,7 @@ also run on DataFrames from other sources or from a stream.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campuslens.operators import accounts as A
 from campuslens.operators import directory as D
@@ -18,6 +19,7 @@ from campuslens.operators import lifecycle as L
 from campuslens.operators import notifications as N
 from campuslens.operators import quality as Q
 from campuslens.operators import reports as R
+from campuslens.plans import batch as B
 from campuslens.plans.shaping import scratch_dir
 from campuslens.sources import io as IO
 from campuslens.sources.commands import parse_commands
@@ -178,7 +180,11 @@ def incident_list_display_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_incident_list_json_job(spark: SparkSession, root: str) -> DataFrame:
-    return I.listing_json(_t(spark, root))
+    """Write the listing as JSON lines under the shared checkpoint folder and read the documents back."""
+    dest = scratch_dir(spark, "incident_list_json")
+    I.write_listing_json(_t(spark, root), dest)
+    docs = spark.read.text(dest)
+    return docs.select(F.get_json_object("value", "$.id").cast("long").alias("id"), F.col("value").alias("json"))
 
 
 def incident_dossier_job(spark: SparkSession, root: str) -> DataFrame:
@@ -302,6 +308,11 @@ def seed_catalogs_job(spark: SparkSession, root: str) -> DataFrame:
     return IO.seed_catalogs(_t(spark, root), scratch_dir(spark, "catalogs"))
 
 
+def apply_commands_job(spark: SparkSession, root: str) -> DataFrame:
+    """Decide the whole command feed and write every changed table under the shared checkpoint folder."""
+    return B.apply_commands(_t(spark, root), scratch_dir(spark, "applied"))
+
+
 def check_constraints_job(spark: SparkSession, root: str) -> DataFrame:
     return Q.check_constraints(_t(spark, root))
 

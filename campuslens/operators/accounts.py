@@ -276,10 +276,11 @@ GROUP BY user_id
 """
 
 SET_USER_ACTIVE_SQL = f"""
-SELECT user_id, arg_max(active, seq)::INTEGER AS active
-FROM {duck_commands_sql("set_active")} c
-WHERE valid AND actor_id <> user_id AND user_id IN (SELECT id FROM users)
-GROUP BY user_id
+SELECT user_id, active::INTEGER AS active FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY seq DESC) AS rn
+  FROM {duck_commands_sql("set_active")} c
+  WHERE valid AND actor_id <> user_id AND user_id IN (SELECT id FROM users))
+WHERE rn = 1
 """
 
 MARK_NOTIFICATIONS_READ_SQL = f"""
@@ -289,12 +290,11 @@ FROM notifications n
 """
 
 UPDATE_PROFILES_SQL = f"""
-SELECT user_id, arg_max(first_name, seq) AS first_name, arg_max(last_name, seq) AS last_name,
-  arg_max(phone, seq) AS phone, arg_max(emergency_name, seq) AS emergency_name,
-  arg_max(emergency_phone, seq) AS emergency_phone
-FROM {duck_commands_sql("profile")} c
-WHERE valid AND user_id IN (SELECT id FROM users)
-GROUP BY user_id
+SELECT user_id, first_name, last_name, phone, emergency_name, emergency_phone FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY seq DESC) AS rn
+  FROM {duck_commands_sql("profile")} c
+  WHERE valid AND user_id IN (SELECT id FROM users))
+WHERE rn = 1
 """
 
 SET_PROFILE_PHOTOS_SQL = f"""

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campuslens.functions.text import blank_to_null, image_extension, loose, stored_file_name, strip_ws
+from campuslens.plans.shaping import lookup
 from campuslens.schema import (
     CRITICAL_URGENCY,
     EMERGENCY_CATEGORY,
@@ -90,9 +91,13 @@ def _with_new_ids(rows: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def _name_ids(t: Tables, kind: str) -> DataFrame:
-    """Lowest catalog id per name, comparing names loosely; inactive rows included."""
-    return (t.catalog(kind).groupBy(loose(F.col("name")).alias("_name"))
-            .agg(F.min("id").alias(f"{kind}_id")))
+    """Lowest catalog id per name, comparing names loosely; inactive rows included.
+
+    No larger than the catalog, which is broadcast once its size is checked.
+    """
+    names = (t.catalog(kind).groupBy(loose(F.col("name")).alias("_name"))
+             .agg(F.min("id").alias(f"{kind}_id")))
+    return lookup(names, (t.root, "names", kind) if t.root else None)
 
 
 # ---------------------------------------------------------------- reports
@@ -109,9 +114,9 @@ def register_incidents(t: Tables) -> DataFrame:
     c = commands_of(t, "report")
     c = _flag_known(c, "actor_id", _user_ids(t), "_user_ok")
     c = _flag_known(c, "location_id", t.places().select("id"), "_loc_ok")
-    c = (c.join(F.broadcast(_name_ids(t, "category")), loose(F.col("category_name")) == F.col("_name"), "left")
+    c = (c.join(_name_ids(t, "category"), loose(F.col("category_name")) == F.col("_name"), "left")
          .drop("_name")
-         .join(F.broadcast(_name_ids(t, "urgency")), loose(F.col("urgency_name")) == F.col("_name"), "left")
+         .join(_name_ids(t, "urgency"), loose(F.col("urgency_name")) == F.col("_name"), "left")
          .drop("_name"))
     reported = F.when(F.col("reported_at").rlike(REPORTED_AT_PATTERN),
                       F.col("reported_at").try_cast("timestamp_ntz"))

@@ -12,6 +12,22 @@ from campuslens.schema import SCHEMAS, TABLE_NAMES
 from campuslens.sources.tables import Tables, read_table, table_path
 
 
+# Column order each typed table is clustered by when written.  Range
+# partitioning on the full key spreads a busy incident over several files, and
+# sorted files let Parquet row-group statistics skip data for day ranges and
+# per-incident or per-user lookups.
+CLUSTER_BY: dict[str, tuple[str, ...]] = {
+    "incidents": ("created_at", "id"),
+    "status_history": ("incident_id", "changed_at", "id"),
+    "referrals": ("incident_id", "referred_at", "id"),
+    "evidence": ("incident_id", "id"),
+    "messages": ("incident_id", "sent_at", "id"),
+    "notifications": ("user_id", "created_at", "id"),
+    "recovery_codes": ("user_id", "id"),
+    "commands": ("seq",),
+}
+
+
 class SchemaMismatch(ValueError):
     """A stored table's columns or types differ from its declared schema."""
 
@@ -37,14 +53,19 @@ def load_tables(spark: SparkSession, source: str, dest: str,
     """Read each raw table with its declared schema and write it as a typed table under ``dest``.
 
     A table stored with other columns or types fails the job instead of being
-    coerced.  Each write replaces the previous one, so a rerun after a stop
-    never appends twice.  Returns ``table_name, rows`` counted from the
+    coerced.  Large tables are clustered by :data:`CLUSTER_BY` (rows and
+    values unchanged).  Each write replaces the previous one, so a rerun after
+    a stop never appends twice.  Returns ``table_name, rows`` counted from the
     written tables.
     """
     for name in names:
         check_schema(spark, source, name)
     for name in names:
-        read_table(spark, source, name).write.mode("overwrite").parquet(table_path(dest, name))
+        df = read_table(spark, source, name)
+        order = CLUSTER_BY.get(name)
+        if order:
+            df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+        df.write.mode("overwrite").parquet(table_path(dest, name))
     counts = [read_table(spark, dest, name).agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("table_name"), "rows") for name in names]
     return reduce(DataFrame.unionByName, counts)

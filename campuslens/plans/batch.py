@@ -64,10 +64,18 @@ def apply_commands(t: Tables, dest: str) -> DataFrame:
     New rows are written as the batch's own files of each table
     (``dest/<table>.parquet/batch``), rewritten tables as new snapshots
     (``dest/<table>.parquet/snapshot``); both replace any earlier run into
-    ``dest``, so rerunning a batch is harmless.  Returns the outcomes.
+    ``dest``, so rerunning a batch is harmless.  Returns the outcomes, as
+    written to ``dest/outcomes``.
     """
-    changes = batch_changes(t)
-    for mode, frames in changes.items():
-        part = "batch" if mode == "append" else "snapshot"
-        write_changes({name: df for name, df in frames.items()}, dest, mode="overwrite", suffix=part)
-    return command_outcomes(t)
+    # The parsed feed feeds every write below; keep it for the duration of the run
+    # (lost blocks are recomputed from the feed) instead of parsing it per write.
+    typed = t.typed_commands().persist()
+    try:
+        changes = batch_changes(t)
+        for mode, frames in changes.items():
+            part = "batch" if mode == "append" else "snapshot"
+            write_changes(frames, dest, mode="overwrite", suffix=part)
+        command_outcomes(t).write.mode("overwrite").parquet(f"{dest}/outcomes")
+    finally:
+        typed.unpersist()
+    return t.spark.read.parquet(f"{dest}/outcomes")

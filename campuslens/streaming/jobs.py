@@ -162,6 +162,15 @@ def apply_intake_batch(spark: SparkSession, tables: str, dest: str, batch: DataF
     done = _read_if_exists(spark, f"{dest}/results")
     if done is not None:
         cmds = cmds.join(done.where(F.col("batch") != batch_id).select("seq"), "seq", "left_anti")
+    # Several outputs are written from this batch; keep its rows for the duration.
+    cmds = cmds.persist()
+    try:
+        _apply_intake(spark, tables, dest, cmds, batch_id)
+    finally:
+        cmds.unpersist()
+
+
+def _apply_intake(spark: SparkSession, tables: str, dest: str, cmds: DataFrame, batch_id: int) -> None:
     t = intake_tables(spark, tables, dest, cmds)
     reports = L.register_incidents(t).select("seq", "accepted", "reason", F.lit("report").alias("kind"))
     panics = L.register_panic_alerts(t).select("seq", "accepted", "reason", F.lit("panic").alias("kind"))
@@ -213,6 +222,14 @@ def current_incidents(spark: SparkSession, tables: str, dest: str) -> DataFrame:
 def apply_notification_batch(spark: SparkSession, tables: str, dest: str, batch: DataFrame,
                              batch_id: int) -> None:
     """Derive reporter and staff notifications and the push outbox for one batch of commands."""
+    batch = batch.persist()
+    try:
+        _apply_notifications(spark, tables, dest, batch, batch_id)
+    finally:
+        batch.unpersist()
+
+
+def _apply_notifications(spark: SparkSession, tables: str, dest: str, batch: DataFrame, batch_id: int) -> None:
     t = Tables(spark, tables).replace(commands=batch)
     reporters = N.notify_reporters(t).select("seq", "user_id", F.lit("reporter").alias("audience"),
                                              "event", "is_read", "body", "created_at")

@@ -74,3 +74,38 @@ def test_intake_in_batches_equals_one_batch(spark, data_dir):
     ia = spark.read.parquet(f"{work}/a/incidents").drop("batch")
     ib = spark.read.parquet(f"{work}/b/incidents").drop("batch")
     assert ia.exceptAll(ib).count() == 0 and ib.exceptAll(ia).count() == 0
+
+
+def test_notification_stream_equals_batch(spark, data_dir):
+    from campuslens.operators import notifications as N
+
+    root = f"{data_dir}/sf0.001"
+    work = tempfile.mkdtemp(prefix="run-")
+    landing = f"{work}/landing"
+    os.makedirs(landing)
+    _split_copy(spark, root, "commands", landing, 2, [0])
+    S.start_notification_stream(spark, landing, root, f"{work}/out", f"{work}/ck")
+    _split_copy(spark, root, "commands", landing, 2, [1])
+    S.start_notification_stream(spark, landing, root, f"{work}/out", f"{work}/ck")
+    got = spark.read.parquet(f"{work}/out/notifications").where("audience = 'reporter'").select("seq", "user_id", "event")
+    want = N.notify_reporters(Tables(spark, root)).select("seq", "user_id", "event")
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+
+
+def test_apply_commands_writes_every_table(spark, data_dir):
+    from campuslens.plans.batch import apply_commands
+
+    root = f"{data_dir}/sf0.001"
+    dest = tempfile.mkdtemp(prefix="run-")
+    t = Tables(spark, root)
+    outcomes = apply_commands(t, dest)
+    assert outcomes.count() == t.commands.select("seq").distinct().count()
+    new_inc = spark.read.parquet(f"{dest}/incidents.parquet/batch")
+    accepted = outcomes.where("accepted AND kind IN ('report', 'panic')").count()
+    assert new_inc.count() == accepted
+    assert new_inc.join(t.incidents.select("id"), "id", "left_semi").count() == 0
+    notes = spark.read.parquet(f"{dest}/notifications.parquet/batch")
+    assert notes.select("id").distinct().count() == notes.count()
+    users = spark.read.parquet(f"{dest}/users.parquet/snapshot")
+    assert users.count() == t.users.count()

@@ -266,7 +266,7 @@ def match_recovery_codes(t: Tables) -> DataFrame:
 
 
 
-# Reference SQL for DuckDB, written from the rules above without the Spark code.
+# Equivalent DuckDB SQL, written from the rules above without the Spark code; the tests compare both.
 
 SET_PUSH_TOKENS_SQL = f"""
 SELECT user_id, arg_max(push_token, seq) AS push_token

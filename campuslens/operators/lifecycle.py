@@ -355,7 +355,7 @@ def register_evidence_changes(t: Tables) -> dict[str, DataFrame]:
     return {"evidence": _with_new_ids(acc, t.id_source("evidence")).drop("seq")}
 
 
-# Reference SQL for DuckDB, written from the rules above without the Spark code.
+# Equivalent DuckDB SQL, written from the rules above without the Spark code; the tests compare both.
 
 CHANGE_STATUS_SQL = f"""
 SELECT c.seq, ok AS accepted, CASE WHEN ok THEN c.incident_id END AS incident_id,

@@ -112,7 +112,7 @@ def push_outbox(t: Tables) -> DataFrame:
     return rows.join(tokens, "user_id").select("seq", "user_id", "audience", "token", "title", "body")
 
 
-# Reference SQL for DuckDB, written from the rules above without the Spark code.
+# Equivalent DuckDB SQL, written from the rules above without the Spark code; the tests compare both.
 
 NOTIFY_STAFF_SQL = f"""
 SELECT c.seq, s.id AS user_id, 0 AS is_read

@@ -161,14 +161,14 @@ FROM m
 """
 
 
-# Reference SQL for DuckDB: each distinct command with its validity and reject reason.
+# Equivalent DuckDB SQL: each distinct command with its validity and reject reason (compared in tests).
 PARSE_COMMANDS_SQL = _parse_commands_sql()
 
 
 def duck_commands_sql(kind: str) -> str:
     """DuckDB query of the distinct commands of ``kind`` with typed fields and ``valid``.
 
-    Missing fields are NULL; used by the reference SQL of the command operators.
+    Missing fields are NULL; used by the equivalent SQL of the command operators.
     """
     parsed = "CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END"
     cols = []

@@ -132,7 +132,7 @@ def attachment_availability(t: Tables, files: DataFrame) -> DataFrame:
                     F.coalesce("_hit", F.lit(False)).alias("available")))
 
 
-# Reference SQL for DuckDB.
+# Equivalent DuckDB SQL, compared with the jobs in the tests.
 
 LOAD_TABLES_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*)::BIGINT AS rows FROM {name}" for name in TABLE_NAMES)

@@ -256,7 +256,7 @@ def start_notification_stream(spark: SparkSession, source: str, tables: str, des
 
 
 
-# Reference SQL for DuckDB: the results once the whole table has arrived.
+# Equivalent DuckDB SQL for the results once the whole table has arrived; the tests compare both.
 
 STREAM_STATUS_SQL = """
 SELECT incident_id, arg_max(status_id, id) AS status_id, max(id) AS history_id

@@ -65,7 +65,7 @@ def test_register_users_in_feed_order(spark):
 
 
 def brute_force_signups(rows, taken_emails=(), taken_nids=()):
-    """One-at-a-time reference: rows are (seq, email_key, nid_key)."""
+    """One sign-up at a time, in feed order: rows are (seq, email_key, nid_key)."""
     emails, nids, out = set(taken_emails), set(taken_nids), {}
     for seq, e, n in sorted(rows):
         if e in emails:

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as that SQL run by DuckDB."""
+"""Every query with equivalent DuckDB SQL returns the same rows as that SQL."""
 
 from __future__ import annotations
 
@@ -93,7 +93,7 @@ COMMAND_CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 @pytest.mark.parametrize("op,sql", CASES, ids=[c[0].__name__ if c[0].__name__ != "<lambda>" else "parse_commands" for c in CASES])
-def test_matches_reference_sql(spark, data_dir, scale, op, sql):
+def test_matches_duckdb_sql(spark, data_dir, scale, op, sql):
     root = f"{data_dir}/{scale}"
     assert_same(op(Tables(spark, root)), duck(root), sql)
 
@@ -109,6 +109,6 @@ def test_odd_tables(spark, data_dir, op, sql):
 @pytest.mark.parametrize("op,cols,sql", COMMAND_CASES,
                          ids=[c[0].__name__ if c[0].__name__ != "<lambda>" else "seed_catalogs"
                               for c in COMMAND_CASES])
-def test_commands_match_reference_sql(spark, data_dir, scale, op, cols, sql):
+def test_commands_match_duckdb_sql(spark, data_dir, scale, op, cols, sql):
     root = f"{data_dir}/{scale}"
     assert_same(op(Tables(spark, root)).select(*cols), duck(root), sql)

@@ -76,7 +76,7 @@ def test_search_ignores_case_and_accents(spark):
     assert I.search_by_reporter(t, "").count() == 2
 
 
-def shorten_reference(text: str, n: int) -> str:
+def shorten_by_hand(text: str, n: int) -> str:
     if len(text) <= n + 5:
         return text
     cut = text[:n - 3]
@@ -89,7 +89,7 @@ def test_shorten_rule(spark):
     texts = ["a" * 65, "word " * 20, "x" * 70, "ab " + "y" * 80, " " * 70, "é" * 66 + " z"]
     df = spark.createDataFrame([(s,) for s in texts], "s string")
     out = [r[0] for r in df.select(shorten(df.s, 60)).collect()]
-    assert out == [shorten_reference(s, 60) for s in texts]
+    assert out == [shorten_by_hand(s, 60) for s in texts]
 
 
 def test_dense_ids_equal_global_rank(spark):

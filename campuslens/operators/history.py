@@ -19,10 +19,9 @@ def current_status(t: Tables, history: DataFrame | None = None) -> DataFrame:
     other; a window function would sort all of its rows in one task instead.
     """
     h = history if history is not None else t.status_history
+    # Fixed-width buffers keep this a hash aggregate.
     return (h.groupBy("incident_id")
-            .agg(F.max_by(F.struct("status_id", "id"), "id").alias("last"))
-            .select("incident_id", F.col("last.status_id").alias("status_id"),
-                    F.col("last.id").alias("history_id")))
+            .agg(F.max_by("status_id", "id").alias("status_id"), F.max("id").alias("history_id")))
 
 
 CURRENT_STATUS_SQL = """

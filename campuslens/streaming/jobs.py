@@ -52,9 +52,7 @@ def status_updates(history: DataFrame) -> DataFrame:
     incident can change again at any time; run it on the RocksDB state store.
     """
     return (history.groupBy("incident_id")
-            .agg(F.max_by(F.struct("status_id", "id"), "id").alias("_last"))
-            .select("incident_id", F.col("_last.status_id").alias("status_id"),
-                    F.col("_last.id").alias("history_id")))
+            .agg(F.max_by("status_id", "id").alias("status_id"), F.max("id").alias("history_id")))
 
 
 def start_status_stream(spark: SparkSession, source: str, dest: str, checkpoint: str,

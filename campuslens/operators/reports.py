@@ -18,7 +18,7 @@ from campuslens.functions.time import (
     pct_tenths_half_even,
     whole_hours,
 )
-from campuslens.schema import CRITICAL_URGENCY, FINISHED
+from campuslens.schema import CRITICAL_URGENCY, FINISHED, REGISTERED, REOPENED
 from campuslens.sources.tables import Tables
 
 
@@ -453,3 +453,87 @@ FROM ({RESOLUTION_HOURS_BY_CATEGORY_SQL})
 UNION ALL
 SELECT 'rated', id, NULL, NULL, NULL, description, status, score, comment FROM ({RATED_RESOLUTIONS_SQL})
 """
+
+
+def reopen_rate(t: Tables) -> DataFrame:
+    """Share of finished incidents reopened afterwards, per category and month of first finish.
+
+    Columns ``category_id, label, month, finished, reopened, pct_reopened``.
+    An incident is finished from its first history row (lowest id) with
+    status 5 or 6; it counts as reopened when a status-8 row was written
+    after it (higher id).  ``month`` is the ``yyyy-MM`` of that first finish;
+    ``pct_reopened`` rounds half to even to one decimal.  One pass over the
+    history per incident (hash aggregate), then a one-to-one join with the
+    incidents and a broadcast catalog join; uncategorised incidents are left
+    out.
+    """
+    per_incident = (t.status_history.groupBy("incident_id").agg(
+        F.min(F.when(_finished(), F.col("id"))).alias("first_id"),
+        F.min_by(F.when(_finished(), F.col("changed_at")), F.when(_finished(), F.col("id"))).alias("first_at"),
+        F.max(F.when(F.col("status_id") == REOPENED, F.col("id"))).alias("last_reopen_id"))
+        .where(F.col("first_id").isNotNull()))
+    joined = (t.incidents.select(F.col("id").alias("incident_id"), "category_id")
+              .where(F.col("category_id").isNotNull())
+              .join(per_incident, "incident_id"))
+    counts = (joined.groupBy("category_id", F.date_format("first_at", "yyyy-MM").alias("month"))
+              .agg(F.count(F.lit(1)).alias("finished"),
+                   F.count_if(F.coalesce(F.col("last_reopen_id") > F.col("first_id"), F.lit(False)))
+                   .alias("reopened")))
+    return (counts.join(t.dim("category").select(F.col("id").alias("category_id"), F.col("name").alias("label")),
+                        "category_id")
+            .select("category_id", "label", "month", "finished", "reopened",
+                    pct_tenths_half_even(F.col("reopened"), F.col("finished")).alias("pct_reopened"))
+            .orderBy("month", "category_id"))
+
+
+REOPEN_RATE_SQL = """
+WITH p AS (
+  SELECT incident_id, min(id) FILTER (WHERE status_id IN (5, 6)) AS first_id,
+    arg_min(changed_at, id) FILTER (WHERE status_id IN (5, 6)) AS first_at,
+    max(id) FILTER (WHERE status_id = 8) AS last_reopen_id
+  FROM status_history GROUP BY incident_id),
+j AS (SELECT i.category_id, strftime(p.first_at, '%Y-%m') AS month,
+        coalesce(p.last_reopen_id > p.first_id, false) AS reopened
+      FROM incidents i JOIN p ON p.incident_id = i.id
+      WHERE p.first_id IS NOT NULL AND i.category_id IS NOT NULL)
+SELECT c.id AS category_id, c.name AS label, j.month, count(*)::BIGINT AS finished,
+  count(*) FILTER (WHERE reopened)::BIGINT AS reopened,
+  round_even(100.0 * count(*) FILTER (WHERE reopened) / count(*), 1)::DOUBLE AS pct_reopened
+FROM j JOIN (SELECT DISTINCT id, name FROM catalogs WHERE catalog = 'category') c ON c.id = j.category_id
+GROUP BY c.id, c.name, j.month
+"""
+
+
+def response_time(t: Tables) -> DataFrame:
+    """Mean whole hours from report to the first status change away from registered, per urgency.
+
+    Columns ``urgency_id, label, responded, hours``.  The first change is the
+    earliest ``changed_at`` among an incident's history rows whose status is
+    not 1; hours are truncated per incident (negative values kept) and the
+    mean rounds half away from zero to one decimal.  Incidents never moved
+    on, or with no urgency, are left out.
+    """
+    first_move = (t.status_history.where(F.col("status_id") != REGISTERED)
+                  .groupBy("incident_id").agg(F.min("changed_at").alias("moved_at")))
+    per_inc = (t.incidents.select(F.col("id").alias("incident_id"), "urgency_id", "created_at")
+               .where(F.col("urgency_id").isNotNull())
+               .join(first_move, "incident_id")
+               .select("urgency_id", whole_hours(F.col("created_at"), F.col("moved_at")).alias("h")))
+    agg = per_inc.groupBy("urgency_id").agg(F.count("h").alias("responded"), F.sum("h").alias("s"))
+    return (agg.join(t.dim("urgency").select(F.col("id").alias("urgency_id"), F.col("name").alias("label")),
+                     "urgency_id")
+            .select("urgency_id", "label", "responded",
+                    mean_tenths_half_up(F.col("s"), F.col("responded")).alias("hours"))
+            .orderBy("urgency_id"))
+
+
+RESPONSE_TIME_SQL = """
+WITH m AS (SELECT incident_id, min(changed_at) AS moved_at FROM status_history WHERE status_id <> 1
+           GROUP BY incident_id),
+h AS (SELECT i.urgency_id, date_sub('hour', i.created_at, m.moved_at) AS h
+      FROM incidents i JOIN m ON m.incident_id = i.id WHERE i.urgency_id IS NOT NULL)
+SELECT u.id AS urgency_id, u.name AS label, count(*)::BIGINT AS responded,
+  (sign(sum(h)) * ((20 * abs(sum(h))::HUGEINT + count(*)) // (2 * count(*))) / 10.0)::DOUBLE AS hours
+FROM h JOIN (SELECT DISTINCT id, name FROM catalogs WHERE catalog = 'urgency') u ON u.id = h.urgency_id
+GROUP BY u.id, u.name
+"""

@@ -98,6 +98,14 @@ def ratings_by_area_job(spark: SparkSession, root: str) -> DataFrame:
     return R.ratings_by_area(_t(spark, root))
 
 
+def reopen_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.reopen_rate(_t(spark, root))
+
+
+def response_time_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.response_time(_t(spark, root))
+
+
 # Catalogs, places and people ----------------------------------------------------
 
 def active_catalog_job(spark: SparkSession, root: str) -> DataFrame:

@@ -32,6 +32,8 @@ CASES = [
     (R.geo_report, R.GEO_REPORT_SQL),
     (R.rated_resolutions, R.RATED_RESOLUTIONS_SQL),
     (R.ratings_by_area, R.RATINGS_BY_AREA_SQL),
+    (R.reopen_rate, R.REOPEN_RATE_SQL),
+    (R.response_time, R.RESPONSE_TIME_SQL),
     (D.active_catalog, D.ACTIVE_CATALOG_SQL),
     (D.active_locations, D.ACTIVE_LOCATIONS_SQL),
     (D.qr_locations, D.QR_LOCATIONS_SQL),

@@ -76,7 +76,6 @@ def register_users(t: Tables, max_rounds: int = 1000) -> DataFrame:
         ranked = pending.join(first_e, "_ek").join(first_n, "_nk")
         winners = ranked.where((F.col("seq") == F.col("_fe")) & (F.col("seq") == F.col("_fn"))) \
             .select("seq", "_ek", "_nk")
-        winners = cut_lineage(winners)
         accepted_parts.append(winners)
         # A pending sign-up sharing a key with a winner comes after it (the winner
         # was first on that key), so it loses; the rest stay pending.
@@ -85,7 +84,9 @@ def register_users(t: Tables, max_rounds: int = 1000) -> DataFrame:
         rest = (pending.join(winners.select("seq"), "seq", "left_anti")
                 .join(we, "_ek", "left").join(wn, "_nk", "left"))
         lost = F.col("_we").isNotNull() | F.col("_wn").isNotNull()
-        rejected_parts.append(cut_lineage(rest.where(lost).select("seq", "_ek")))
+        rejected_parts.append(rest.where(lost).select("seq", "_ek"))
+        # Only the pending set is materialised; each round's winners and losers
+        # derive from the previous, already materialised, pending set.
         pending = cut_lineage(rest.where(~lost).select("seq", "_ek", "_nk"))
     else:
         raise RuntimeError("sign-up rounds did not settle")

@@ -296,3 +296,27 @@ SELECT id,
   status, reporter, coalesce(is_panic = 1, false) AS panic, strftime(created_at, '%d/%m/%Y %H:%M') AS created
 FROM s
 """
+
+
+INCIDENT_DOSSIER_SQL = """
+WITH st AS (SELECT DISTINCT id, name FROM catalogs WHERE catalog = 'status'),
+ar AS (SELECT DISTINCT id, name FROM catalogs WHERE catalog = 'area'),
+ro AS (SELECT DISTINCT id, name FROM catalogs WHERE catalog = 'role'),
+ev AS (SELECT incident_id, list({'id': id, 'file_name': file_name} ORDER BY id) AS evidence
+       FROM evidence GROUP BY incident_id),
+tl AS (SELECT h.incident_id, list({'id': h.id, 'status': st.name, 'changed_at': h.changed_at}
+                                  ORDER BY h.changed_at, h.id) AS timeline
+       FROM status_history h JOIN st ON st.id = h.status_id GROUP BY h.incident_id),
+rf AS (SELECT r.incident_id, list({'id': r.id, 'area': ar.name, 'referred_at': r.referred_at}
+                                  ORDER BY r.referred_at DESC, r.id DESC) AS referrals
+       FROM referrals r JOIN ar ON ar.id = r.area_id GROUP BY r.incident_id),
+ch AS (SELECT m.incident_id, list({'id': m.id, 'author': u.first_name || ' ' || u.last_name, 'body': m.body,
+                                   'sent_at': m.sent_at} ORDER BY m.sent_at, m.id) AS chat
+       FROM messages m JOIN users u ON u.id = m.author_id JOIN ro ON ro.id = u.role_id GROUP BY m.incident_id)
+SELECT i.id, st.name AS status, u.first_name || ' ' || u.last_name AS reporter,
+  coalesce(ev.evidence, []) AS evidence, coalesce(tl.timeline, []) AS timeline,
+  coalesce(rf.referrals, []) AS referrals, coalesce(ch.chat, []) AS chat
+FROM incidents i JOIN st ON st.id = i.status_id JOIN users u ON u.id = i.reporter_id
+LEFT JOIN ev ON ev.incident_id = i.id LEFT JOIN tl ON tl.incident_id = i.id
+LEFT JOIN rf ON rf.incident_id = i.id LEFT JOIN ch ON ch.incident_id = i.id
+"""

@@ -114,3 +114,25 @@ def test_odd_tables(spark, data_dir, op, sql):
 def test_commands_match_duckdb_sql(spark, data_dir, scale, op, cols, sql):
     root = f"{data_dir}/{scale}"
     assert_same(op(Tables(spark, root)).select(*cols), duck(root), sql)
+
+
+def _plain(v):
+    """Nested Spark rows and DuckDB dicts as comparable tuples."""
+    if hasattr(v, "asDict"):
+        return tuple(_plain(x) for x in v.asDict().values())
+    if isinstance(v, dict):
+        return tuple(_plain(x) for x in v.values())
+    if isinstance(v, list):
+        return tuple(_plain(x) for x in v)
+    return v
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_dossier_matches_duckdb_sql(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    got = {r.id: _plain(r) for r in I.incident_dossier(Tables(spark, root)).collect()}
+    cur = duck(root).execute(I.INCIDENT_DOSSIER_SQL)
+    names = [d[0] for d in cur.description]
+    want = {row[0]: _plain(dict(zip(names, row))) for row in cur.fetchall()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == want[k] for k in got)

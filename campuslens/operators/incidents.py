@@ -320,3 +320,12 @@ FROM incidents i JOIN st ON st.id = i.status_id JOIN users u ON u.id = i.reporte
 LEFT JOIN ev ON ev.incident_id = i.id LEFT JOIN tl ON tl.incident_id = i.id
 LEFT JOIN rf ON rf.incident_id = i.id LEFT JOIN ch ON ch.incident_id = i.id
 """
+
+
+EXPORT_INCIDENT_LIST_JSON_SQL = """
+WITH l AS (""" + _LISTING_SQL + """)
+SELECT id, to_json({'id': id, 'description': description, 'category': category, 'urgency': urgency,
+                    'status': status, 'status_id': status_id, 'reporter': reporter, 'is_panic': is_panic,
+                    'created_at': strftime(created_at, '%Y-%m-%dT%H:%M:%S')})::VARCHAR AS json
+FROM l
+"""

@@ -136,3 +136,17 @@ def test_dossier_matches_duckdb_sql(spark, data_dir, scale):
     want = {row[0]: _plain(dict(zip(names, row))) for row in cur.fetchall()}
     assert got.keys() == want.keys()
     assert all(got[k] == want[k] for k in got)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_json_export_matches_duckdb_sql(spark, data_dir, scale):
+    """Documents are equal as parsed JSON (and, with these writers, also as text)."""
+    import json
+    import tempfile
+
+    root = f"{data_dir}/{scale}"
+    dest = tempfile.mkdtemp(prefix="run-") + "/docs"
+    I.write_listing_json(Tables(spark, root), dest)
+    got = {json.loads(r.value)["id"]: json.loads(r.value) for r in spark.read.text(dest).collect()}
+    want = {k: json.loads(v) for k, v in duck(root).execute(I.EXPORT_INCIDENT_LIST_JSON_SQL).fetchall()}
+    assert got == want

@@ -155,3 +155,49 @@ def cascade_changes(t: Tables, table: str, changes: DataFrame, kind: str | None
                     nxt.append((c, None, child_gone))
         level = nxt
     return reduce(DataFrame.unionByName, effects)
+
+
+def _check_constraints_sql() -> str:
+    """Equivalent DuckDB SQL of :func:`check_constraints`, generated from the same declarations."""
+    loose_key = "strip_accents(lower(rtrim({}, ' ')))"
+    parts: list[str] = []
+    tables = ("locations", "users", "recovery_codes", "incidents", "status_history", "referrals",
+              "evidence", "ratings", "messages", "notifications")
+    for name in tables:
+        rules = [(f"not_null:{c}", f"{c} IS NULL") for c in NOT_NULL.get(name, ()) if c != "id"]
+        rules += [(f"max_length:{c}", f"length({c}) > {n}") for c, n in MAX_LENGTHS.get(name, {}).items()]
+        if name == "ratings":
+            rules.append(("score_range", "NOT (score BETWEEN 1 AND 5)"))
+        if name == "messages":
+            rules.append(("enum:kind", "kind NOT IN ('text', 'audio')"))
+        for rule, bad in rules:
+            parts.append(f"SELECT '{name}' AS \"table\", '{rule}' AS rule, id FROM {name} WHERE coalesce({bad}, false)")
+        parts.append(f"SELECT '{name}', 'primary_key', id FROM {name} WHERE id IS NULL")
+        parts.append(f"SELECT '{name}', 'primary_key', id FROM {name} WHERE id IN "
+                     f"(SELECT id FROM {name} WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)")
+    for kind in CATALOG_KINDS:
+        rows = f"(SELECT * FROM catalogs WHERE catalog = '{kind}')"
+        tname = f"catalogs:{kind}"
+        parts.append(f"SELECT '{tname}', 'not_null:name', id FROM {rows} WHERE name IS NULL")
+        parts.append(f"SELECT '{tname}', 'max_length:name', id FROM {rows} "
+                     f"WHERE length(name) > {CATALOG_NAME_LENGTHS[kind]}")
+        parts.append(f"SELECT '{tname}', 'primary_key', id FROM {rows} WHERE id IN "
+                     f"(SELECT id FROM {rows} WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)")
+    status_rows = "(SELECT DISTINCT ON (id) * FROM catalogs WHERE catalog = 'status')"
+    for table, rows, col, key in (
+            ("catalogs:status", status_rows, "name", loose_key.format("name")),
+            ("locations", "locations", "qr_code", "qr_code"),
+            ("users", "users", "email", loose_key.format("email")),
+            ("users", "users", "national_id", loose_key.format("national_id")),
+            ("ratings", "ratings", "incident_id", "incident_id")):
+        parts.append(f"SELECT '{table}', 'unique:{col}', id FROM {rows} WHERE {col} IS NOT NULL AND {key} IN "
+                     f"(SELECT {key} FROM {rows} WHERE {col} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)")
+    for child, col, parent, kind, _ in FOREIGN_KEYS:
+        ids = (f"(SELECT id FROM catalogs WHERE catalog = '{kind}')" if kind
+               else f"(SELECT id FROM {parent} WHERE id IS NOT NULL)")
+        parts.append(f"SELECT '{child}', 'foreign_key:{col}', id FROM {child} "
+                     f"WHERE {col} IS NOT NULL AND {col} NOT IN {ids}")
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_CONSTRAINTS_SQL = _check_constraints_sql()

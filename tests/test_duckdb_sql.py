@@ -10,6 +10,7 @@ from campuslens.operators import history as H
 from campuslens.operators import incidents as I
 from campuslens.operators import lifecycle as L
 from campuslens.operators import notifications as N
+from campuslens.operators import quality as Q
 from campuslens.sources.io import SEED_CATALOGS_SQL, seed_catalogs
 from campuslens.operators import reports as R
 from campuslens.sources.commands import PARSE_COMMANDS_SQL, parse_commands
@@ -90,6 +91,7 @@ COMMAND_CASES = [
      R.ADMIN_REPORT_SQL),
     (A.register_users, ["seq", "accepted", "reason"], A.REGISTER_USERS_SQL),
     (A.match_recovery_codes, ["seq", "user_id", "code_id", "outcome"], A.MATCH_RECOVERY_CODES_SQL),
+    (Q.check_constraints, ["table", "rule", "id"], Q.CHECK_CONSTRAINTS_SQL),
 ]
 
 

@@ -267,3 +267,42 @@ SELECT m.id, m.incident_id, u.first_name || ' ' || u.last_name AS author, r.name
 FROM messages m JOIN users u ON u.id = m.author_id
 JOIN (SELECT DISTINCT id, name FROM catalogs WHERE catalog = 'role') r ON r.id = u.role_id
 """
+
+
+def _stream_notifications_sql() -> str:
+    report, alert = N.REPORT_RECEIVED.replace("'", "''"), N.ALERT_RECEIVED.replace("'", "''")
+    return f"""
+WITH c AS (SELECT DISTINCT seq, "at" FROM commands),
+st AS (SELECT DISTINCT id, CASE WHEN active = 1 THEN name ELSE '' END AS name FROM catalogs WHERE catalog = 'status'),
+r AS (
+  SELECT seq, user_id, event, CASE event
+      WHEN 'report' THEN '{report}'
+      WHEN 'panic' THEN '{alert}'
+      WHEN 'set_status' THEN printf('{N.STATUS_CHANGED}', incident_id, coalesce(status_name, ''))
+      WHEN 'refer' THEN printf('{N.REFERRED}', incident_id)
+      ELSE printf('{N.NEW_MESSAGE}', incident_id) END AS body
+  FROM (
+    SELECT seq, reporter_id AS user_id, 'report' AS event, NULL::BIGINT AS incident_id, NULL AS status_name
+    FROM ({L.REGISTER_INCIDENTS_SQL}) WHERE accepted
+    UNION ALL
+    SELECT seq, reporter_id, 'panic', NULL, NULL FROM ({L.REGISTER_PANIC_ALERTS_SQL}) WHERE accepted
+    UNION ALL
+    SELECT s.seq, i.reporter_id, 'set_status', s.incident_id, st.name FROM ({L.CHANGE_STATUS_SQL}) s
+      JOIN incidents i ON i.id = s.incident_id LEFT JOIN st ON st.id = s.status_id WHERE s.accepted
+    UNION ALL
+    SELECT f.seq, i.reporter_id, 'refer', f.incident_id, NULL FROM ({L.REFER_INCIDENTS_SQL}) f
+      JOIN incidents i ON i.id = f.incident_id WHERE f.accepted
+    UNION ALL
+    SELECT m.seq, i.reporter_id, 'message', m.incident_id, NULL FROM ({L.POST_MESSAGES_SQL}) m
+      JOIN incidents i ON i.id = m.incident_id
+      JOIN (SELECT DISTINCT seq, channel FROM commands) k ON k.seq = m.seq
+      WHERE m.accepted AND k.channel = 'web' AND m.author_id <> i.reporter_id))
+SELECT r.seq, r.user_id, 'reporter' AS audience, r.event, 0 AS is_read, r.body, c."at" AS created_at
+FROM r JOIN c ON c.seq = r.seq
+UNION ALL
+SELECT s.seq, s.user_id, 'staff', 'panic', 0, printf('{N.STAFF_ALERT}', s.seq), c."at"
+FROM ({N.NOTIFY_STAFF_SQL}) s JOIN c ON c.seq = s.seq
+"""
+
+
+STREAM_NOTIFICATIONS_SQL = _stream_notifications_sql()

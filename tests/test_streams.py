@@ -109,3 +109,14 @@ def test_apply_commands_writes_every_table(spark, data_dir):
     assert notes.select("id").distinct().count() == notes.count()
     users = spark.read.parquet(f"{dest}/users.parquet/snapshot")
     assert users.count() == t.users.count()
+
+
+def test_notification_stream_matches_duckdb_sql(spark, data_dir):
+    from tests.conftest import assert_same, duck
+
+    root = f"{data_dir}/sf0.01"
+    work = tempfile.mkdtemp(prefix="run-")
+    S.start_notification_stream(spark, root, root, f"{work}/out", f"{work}/ck")
+    got = spark.read.parquet(f"{work}/out/notifications").select(
+        "seq", "user_id", "audience", "event", "is_read", "body", "created_at")
+    assert_same(got, duck(root), S.STREAM_NOTIFICATIONS_SQL)

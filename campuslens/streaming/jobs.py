@@ -306,3 +306,39 @@ FROM ({N.NOTIFY_STAFF_SQL}) s JOIN c ON c.seq = s.seq
 
 
 STREAM_NOTIFICATIONS_SQL = _stream_notifications_sql()
+
+
+def _stream_intake_sql() -> str:
+    from campuslens.sources.commands import PARSE_COMMANDS_SQL, duck_commands_sql
+
+    checks = {
+        "report": ("LEFT JOIN users u ON u.id = c.actor_id LEFT JOIN locations l ON l.id = c.location_id",
+                   ["WHEN u.id IS NULL THEN 'unknown_user'",
+                    "WHEN c.location_id IS NOT NULL AND l.id IS NULL THEN 'unknown_location'",
+                    "WHEN c.reported_at IS NOT NULL AND TRY_STRPTIME(c.reported_at, '%Y-%m-%d %H:%M:%S') IS NULL "
+                    "THEN 'bad_reported_at'"]),
+        "panic": ("LEFT JOIN users u ON u.id = c.actor_id", ["WHEN u.id IS NULL THEN 'unknown_user'"]),
+        "set_status": ("LEFT JOIN incidents i ON i.id = c.incident_id LEFT JOIN "
+                       "(SELECT DISTINCT id FROM catalogs WHERE catalog = 'status') s ON s.id = c.status_id",
+                       ["WHEN i.id IS NULL THEN 'unknown_incident'", "WHEN s.id IS NULL THEN 'unknown_status'"]),
+        "refer": ("LEFT JOIN incidents i ON i.id = c.incident_id LEFT JOIN "
+                  "(SELECT DISTINCT id FROM catalogs WHERE catalog = 'area') a ON a.id = c.area_id",
+                  ["WHEN i.id IS NULL THEN 'unknown_incident'", "WHEN a.id IS NULL THEN 'unknown_area'"]),
+        "reopen": ("LEFT JOIN incidents i ON i.id = c.incident_id LEFT JOIN users u ON u.id = c.actor_id",
+                   ["WHEN i.id IS NULL THEN 'unknown_incident'",
+                    "WHEN c.actor_id IS NOT NULL AND u.id IS NULL THEN 'unknown_user'"]),
+    }
+    parts = []
+    for kind, (joins, whens) in checks.items():
+        parts.append(f"""
+SELECT c.seq, '{kind}' AS kind,
+  CASE WHEN NOT c.valid THEN p.reject_reason {" ".join(whens)} END AS reason
+FROM {duck_commands_sql(kind)} c JOIN p ON p.seq = c.seq {joins}""")
+    return f"""
+WITH p AS ({PARSE_COMMANDS_SQL}),
+r AS ({" UNION ALL ".join(parts)})
+SELECT seq, kind, reason IS NULL AS accepted, reason FROM r
+"""
+
+
+STREAM_INTAKE_SQL = _stream_intake_sql()

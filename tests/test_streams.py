@@ -120,3 +120,13 @@ def test_notification_stream_matches_duckdb_sql(spark, data_dir):
     got = spark.read.parquet(f"{work}/out/notifications").select(
         "seq", "user_id", "audience", "event", "is_read", "body", "created_at")
     assert_same(got, duck(root), S.STREAM_NOTIFICATIONS_SQL)
+
+
+def test_intake_stream_matches_duckdb_sql(spark, data_dir):
+    from tests.conftest import assert_same, duck
+
+    root = f"{data_dir}/sf0.01"
+    work = tempfile.mkdtemp(prefix="run-")
+    S.start_intake_stream(spark, root, root, f"{work}/out", f"{work}/ck")
+    got = spark.read.parquet(f"{work}/out/results").select("seq", "kind", "accepted", "reason")
+    assert_same(got, duck(root), S.STREAM_INTAKE_SQL)

@@ -79,3 +79,56 @@ def apply_commands(t: Tables, dest: str) -> DataFrame:
     finally:
         typed.unpersist()
     return t.spark.read.parquet(f"{dest}/outcomes")
+
+
+def _apply_commands_sql() -> str:
+    from campuslens.operators.accounts import REGISTER_USERS_SQL
+    from campuslens.sources.commands import PARSE_COMMANDS_SQL, duck_commands_sql
+    from campuslens.streaming.jobs import STREAM_INTAKE_SQL
+
+    body = "CASE WHEN c.channel = 'web' THEN regexp_replace(c.body, '^\\s+|\\s+$', '', 'g') ELSE c.body END"
+    ext = "lower(split_part(c.file_name, '.', -1))"
+    return f"""
+WITH p AS ({PARSE_COMMANDS_SQL}),
+rate AS (
+  SELECT c.seq, CASE WHEN NOT c.valid THEN p.reject_reason
+      WHEN NOT (c.score BETWEEN 1 AND 5) THEN 'bad_score'
+      WHEN i.id IS NULL THEN 'unknown_incident'
+      WHEN c.incident_id IN (SELECT incident_id FROM ratings) THEN 'already_rated' END AS reason, c.incident_id
+  FROM {duck_commands_sql("rate")} c JOIN p ON p.seq = c.seq LEFT JOIN incidents i ON i.id = c.incident_id),
+rate_first AS (SELECT incident_id, min(seq) AS first FROM rate WHERE reason IS NULL GROUP BY incident_id)
+SELECT seq, kind, accepted, reason FROM ({STREAM_INTAKE_SQL})
+UNION ALL
+SELECT r.seq, 'rate', coalesce(r.reason IS NULL AND r.seq = f.first, false),
+  CASE WHEN r.reason IS NULL AND r.seq <> f.first THEN 'already_rated' ELSE r.reason END
+FROM rate r LEFT JOIN rate_first f ON f.incident_id = r.incident_id
+UNION ALL
+SELECT seq, 'message', reason IS NULL, reason FROM (
+  SELECT c.seq, CASE WHEN NOT c.valid THEN p.reject_reason
+      WHEN NOT (length({body}) > 0) THEN 'empty_body'
+      WHEN length({body}) > 255 THEN 'body_too_long'
+      WHEN i.id IS NULL THEN 'unknown_incident'
+      WHEN u.id IS NULL THEN 'unknown_user' END AS reason
+  FROM {duck_commands_sql("message")} c JOIN p ON p.seq = c.seq
+  LEFT JOIN incidents i ON i.id = c.incident_id LEFT JOIN users u ON u.id = c.actor_id)
+UNION ALL
+SELECT seq, 'evidence', reason IS NULL, reason FROM (
+  SELECT c.seq, CASE WHEN NOT c.valid THEN p.reject_reason
+      WHEN i.id IS NULL THEN 'unknown_incident'
+      WHEN NOT (contains(c.file_name, '.') AND {ext} IN ('png', 'jpg', 'jpeg', 'gif', 'webp')) THEN 'not_an_image'
+    END AS reason
+  FROM {duck_commands_sql("evidence")} c JOIN p ON p.seq = c.seq LEFT JOIN incidents i ON i.id = c.incident_id)
+UNION ALL
+SELECT seq, 'sign_up', accepted, reason FROM ({REGISTER_USERS_SQL})
+UNION ALL
+SELECT seq, 'set_active', reason IS NULL, reason FROM (
+  SELECT c.seq, CASE WHEN NOT c.valid THEN p.reject_reason WHEN c.actor_id = c.user_id THEN 'own_account' END AS reason
+  FROM {duck_commands_sql("set_active")} c JOIN p ON p.seq = c.seq)
+UNION ALL
+SELECT seq, kind, valid, reject_reason FROM p
+WHERE kind NOT IN ('report', 'panic', 'set_status', 'refer', 'reopen', 'rate', 'message', 'evidence',
+                   'sign_up', 'set_active')
+"""
+
+
+APPLY_COMMANDS_SQL = _apply_commands_sql()

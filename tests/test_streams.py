@@ -109,6 +109,10 @@ def test_apply_commands_writes_every_table(spark, data_dir):
     assert notes.select("id").distinct().count() == notes.count()
     users = spark.read.parquet(f"{dest}/users.parquet/snapshot")
     assert users.count() == t.users.count()
+    from campuslens.plans.batch import APPLY_COMMANDS_SQL
+    from tests.conftest import assert_same, duck
+
+    assert_same(outcomes.select("seq", "kind", "accepted", "reason"), duck(root), APPLY_COMMANDS_SQL)
 
 
 def test_notification_stream_matches_duckdb_sql(spark, data_dir):

@@ -19,8 +19,10 @@ _small_cache: dict[tuple, bool] = {}
 def is_small(df: DataFrame, key: tuple | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Counts at most ``max_rows + 1`` rows, so the check costs one short job on a
-    lookup table.  With a ``key`` the answer is remembered for the session.
+    A bounded probe: it reads no more than ``max_rows + 1`` rows to decide,
+    so the check costs one short job even when the table turns out to be
+    large.  It only decides how to join; no result is ever truncated.  With
+    a ``key`` the answer is remembered for the session.
     """
     if key is not None:
         key = (df.sparkSession.sparkContext.applicationId, *key, max_rows)

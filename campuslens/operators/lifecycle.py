@@ -75,19 +75,18 @@ def _user_ids(t: Tables) -> DataFrame:
     return t.users.select("id")
 
 
-def _next_id_base(df: DataFrame) -> DataFrame:
-    """One row, ``_base``: the table's largest id, 0 when empty."""
-    return df.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
+def next_id_base(table: DataFrame) -> Column:
+    """The table's largest id (0 when empty), as a scalar subquery Spark evaluates once."""
+    return table.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
 
 
 def _with_new_ids(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Give ``rows`` ids after the table's largest: base + ``seq``.
 
-    The base is a one-row aggregate joined to every row, so nothing passes
-    through the driver.
+    The base is a scalar subquery, so nothing passes through the driver and
+    no row is paired with another.
     """
-    return (rows.crossJoin(F.broadcast(_next_id_base(table)))
-            .withColumn("id", F.col("_base") + F.col("seq")).drop("_base"))
+    return rows.withColumn("id", next_id_base(table) + F.col("seq"))
 
 
 def _name_ids(t: Tables, kind: str) -> DataFrame:

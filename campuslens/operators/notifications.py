@@ -92,8 +92,7 @@ def notifications_changes(t: Tables) -> dict[str, DataFrame]:
     rows = (notify_reporters(t).select("seq", F.lit(0).alias("_aud"), "user_id", "body", "created_at", "is_read")
             .unionByName(notify_staff(t).select("seq", F.lit(1).alias("_aud"), "user_id", "body",
                                                 "created_at", "is_read")))
-    base = t.notifications.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
-    with_base = rows.crossJoin(F.broadcast(base))
+    with_base = rows.withColumn("_base", L.next_id_base(t.id_source("notifications")))
     return {"notifications": dense_ids(with_base, ["seq", "_aud", "user_id"], "_base")
             .select("id", "user_id", "body", "created_at", "is_read")}
 

@@ -221,19 +221,32 @@ def write_listing_json(t: Tables, dest: str) -> None:
     listing_json(t).select("json").write.mode("overwrite").text(dest)
 
 
-def _sorted_children(df: DataFrame, key: str, fields: list[str], sort: list[Column],
+def _sorted_children(df: DataFrame, key: str, fields: list[str], sort: list[Column], bucket: Column,
                      name: str) -> DataFrame:
     """One array of structs per ``key`` holding ``fields``, ordered by ``sort``.
 
+    A busy incident can own a large share of a child table, so its rows are
+    not gathered and sorted by one task: they are first split by ``bucket``,
+    an order-preserving coarse key (a month, an id range), and each
+    (incident, bucket) chunk is collected and sorted in parallel.  The second
+    step only orders the few chunks of each incident and concatenates them.
     Each struct leads with its sort keys so ``array_sort`` orders it; the keys
-    are dropped afterwards.  ``collect_list`` merges partial lists built in
-    each task, so the rows of a busy incident are combined map-side first.
+    are dropped at the end.
     """
     sort_names = [f"_s{i}" for i in range(len(sort))]
     packed = F.struct(*[c.alias(n) for c, n in zip(sort, sort_names)], *[F.col(f) for f in fields])
-    agg = df.groupBy(key).agg(F.array_sort(F.collect_list(packed)).alias(name))
-    return agg.select(key, F.transform(name, lambda s: F.struct(*[s[f].alias(f) for f in fields]))
-                      .alias(name))
+    chunks = (df.groupBy(key, bucket.alias("_b"))
+              .agg(F.array_sort(F.collect_list(packed)).alias("_c")))
+    whole = (chunks.groupBy(key)
+             .agg(F.array_sort(F.collect_list(F.struct("_b", "_c"))).alias("_cs")))
+    flat = F.flatten(F.transform("_cs", lambda c: c["_c"]))
+    return whole.select(key, F.transform(flat, lambda s: F.struct(*[s[f].alias(f) for f in fields]))
+                        .alias(name))
+
+
+def _month(ts: Column) -> Column:
+    """Year and month as one increasing number, a coarse order-preserving bucket for times."""
+    return F.year(ts) * 100 + F.month(ts)
 
 
 def _descending(ts: Column) -> Column:
@@ -254,19 +267,21 @@ def incident_dossier(t: Tables, ids=None) -> DataFrame:
             .join(_reporters(t), "reporter_id")
             .select("id", "status", "reporter"))
     ev = restrict(t.evidence, "incident_id", ids)
-    evidence = _sorted_children(ev, "incident_id", ["id", "file_name"], [F.col("id")], "evidence")
+    evidence = _sorted_children(ev, "incident_id", ["id", "file_name"], [F.col("id")],
+                                F.floor(F.col("id") / 65536), "evidence")
     hist = (restrict(t.status_history, "incident_id", ids)
             .join(t.dim("status").select(F.col("id").alias("status_id"), F.col("name").alias("status")),
                   "status_id"))
     timeline = _sorted_children(hist, "incident_id", ["id", "status", "changed_at"],
-                                [F.col("changed_at"), F.col("id")], "timeline")
+                                [F.col("changed_at"), F.col("id")], _month(F.col("changed_at")), "timeline")
     refs = (restrict(t.referrals, "incident_id", ids)
             .join(t.dim("area").select(F.col("id").alias("area_id"), F.col("name").alias("area")), "area_id"))
     referrals = _sorted_children(refs, "incident_id", ["id", "area", "referred_at"],
-                                 [_descending(F.col("referred_at")), -F.col("id")], "referrals")
+                                 [_descending(F.col("referred_at")), -F.col("id")],
+                                 -_month(F.col("referred_at")), "referrals")
     msgs = chat_rows(t, restrict(t.messages, "incident_id", ids))
     chat = _sorted_children(msgs, "incident_id", ["id", "author", "body", "sent_at"],
-                            [F.col("sent_at"), F.col("id")], "chat")
+                            [F.col("sent_at"), F.col("id")], _month(F.col("sent_at")), "chat")
     out = head
     for child, name in ((evidence, "evidence"), (timeline, "timeline"),
                         (referrals, "referrals"), (chat, "chat")):

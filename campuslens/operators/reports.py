@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campuslens.functions.text import full_name
 from campuslens.functions.time import (
     day_range,
     mean_tenths_half_up,
@@ -537,3 +538,42 @@ SELECT u.id AS urgency_id, u.name AS label, count(*)::BIGINT AS responded,
 FROM h JOIN (SELECT DISTINCT id, name FROM catalogs WHERE catalog = 'urgency') u ON u.id = h.urgency_id
 GROUP BY u.id, u.name
 """
+
+
+def _monday(ts: Column) -> Column:
+    """Date of the Monday starting the week of ``ts`` (no time zone involved)."""
+    day = F.to_date(ts)
+    return F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+
+
+def staff_workload(t: Tables, roles=(3, 4)) -> DataFrame:
+    """Status writes per staff member and week, with their share of the week's staff writes.
+
+    Columns ``actor_id, name, week_start, writes, share_pct``.  Staff are
+    users whose role is in ``roles`` (active or not); ``week_start`` is the
+    Monday of the write's week; ``share_pct`` rounds half to even to one
+    decimal.  Writes are counted per (actor, week) with map-side partial
+    counts, so a desk that performs a large share of the actions costs no
+    more than anyone else; week totals come from the same counts.
+    """
+    staff = t.users.where(F.col("role_id").isin(*roles)).select(
+        F.col("id").alias("actor_id"), full_name().alias("name"))
+    writes = (t.status_history.where(F.col("actor_id").isNotNull())
+              .join(staff.select("actor_id"), "actor_id", "left_semi")
+              .groupBy("actor_id", _monday(F.col("changed_at")).alias("week_start"))
+              .agg(F.count(F.lit(1)).alias("writes")))
+    weeks = writes.groupBy("week_start").agg(F.sum("writes").alias("_total"))
+    return (writes.join(weeks, "week_start").join(staff, "actor_id")
+            .select("actor_id", "name", "week_start", "writes",
+                    pct_tenths_half_even(F.col("writes"), F.col("_total")).alias("share_pct"))
+            .orderBy("week_start", F.desc("writes"), "actor_id"))
+
+
+STAFF_WORKLOAD_SQL = """
+WITH s AS (SELECT id, first_name || ' ' || last_name AS name FROM users WHERE role_id IN (3, 4)),
+w AS (SELECT h.actor_id, date_trunc('week', h.changed_at)::DATE AS week_start, count(*)::BIGINT AS writes
+      FROM status_history h WHERE h.actor_id IN (SELECT id FROM s) GROUP BY ALL),
+t AS (SELECT week_start, sum(writes) AS total FROM w GROUP BY ALL)
+SELECT w.actor_id, s.name, w.week_start, w.writes, round_even(100.0 * w.writes / t.total, 1)::DOUBLE AS share_pct
+FROM w JOIN t USING (week_start) JOIN s ON s.id = w.actor_id
+"""

@@ -106,6 +106,10 @@ def response_time_job(spark: SparkSession, root: str) -> DataFrame:
     return R.response_time(_t(spark, root))
 
 
+def staff_workload_job(spark: SparkSession, root: str) -> DataFrame:
+    return R.staff_workload(_t(spark, root))
+
+
 # Catalogs, places and people ----------------------------------------------------
 
 def active_catalog_job(spark: SparkSession, root: str) -> DataFrame:

@@ -35,6 +35,7 @@ CASES = [
     (R.ratings_by_area, R.RATINGS_BY_AREA_SQL),
     (R.reopen_rate, R.REOPEN_RATE_SQL),
     (R.response_time, R.RESPONSE_TIME_SQL),
+    (R.staff_workload, R.STAFF_WORKLOAD_SQL),
     (D.active_catalog, D.ACTIVE_CATALOG_SQL),
     (D.active_locations, D.ACTIVE_LOCATIONS_SQL),
     (D.qr_locations, D.QR_LOCATIONS_SQL),

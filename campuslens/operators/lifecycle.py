@@ -47,8 +47,12 @@ def _flag_known(df: DataFrame, col: str, parents: DataFrame, flag: str, unique:
 
     Parent ids are unique keys, so they are joined as they are; pass
     ``unique=False`` for a column that may repeat, which is reduced first.
+    The parent table is first cut down to the ids the commands name (a semi
+    join with their distinct ids, which Spark broadcasts when that set is
+    small), so a batch of commands never shuffles a whole large table.
     """
-    keys = parents.select(F.col(parents.columns[0]).alias(col))
+    wanted = df.select(col).where(F.col(col).isNotNull()).distinct()
+    keys = parents.select(F.col(parents.columns[0]).alias(col)).join(wanted, col, "left_semi")
     if not unique:
         keys = keys.distinct()
     keys = keys.withColumn(flag, F.lit(True))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campuslens.functions.text import image_extension, loose, stored_file_name
-from campuslens.operators.lifecycle import _decide, _flag_known, _with_new_ids, commands_of
+from campuslens.operators.lifecycle import _decide, _flag_known, _size_key, _with_new_ids, commands_of
 from campuslens.plans.shaping import cut_lineage
 from campuslens.sources.commands import duck_commands_sql
 from campuslens.sources.tables import Tables
@@ -50,7 +50,7 @@ def register_users(t: Tables, max_rounds: int = 1000) -> DataFrame:
     so lineage stays short.
     """
     c = commands_of(t, "sign_up")
-    c = _flag_known(c, "role_id", t.dim("role").select("id"), "_role_ok")
+    c = _flag_known(c, "role_id", t.dim("role").select("id"), "_role_ok", size_key=_size_key(t, "roles"))
     c = c.withColumn("_ek", loose(F.col("email"))).withColumn("_nk", loose(F.col("national_id")))
     existing_e = t.users.select(loose(F.col("email")).alias("_ek")).distinct().withColumn("_e_used", F.lit(True))
     existing_n = t.users.select(loose(F.col("national_id")).alias("_nk")).distinct() \

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campuslens.functions.text import blank_to_null, image_extension, loose, stored_file_name, strip_ws
-from campuslens.plans.shaping import lookup
+from campuslens.plans.shaping import is_small, lookup
 from campuslens.schema import (
     CRITICAL_URGENCY,
     EMERGENCY_CATEGORY,
@@ -42,23 +42,34 @@ def commands_of(t: Tables, kind: str) -> DataFrame:
     return t.typed_commands().where(F.col("kind") == kind)
 
 
-def _flag_known(df: DataFrame, col: str, parents: DataFrame, flag: str, unique: bool = True) -> DataFrame:
+def _flag_known(df: DataFrame, col: str, parents: DataFrame, flag: str, unique: bool = True,
+                size_key: tuple | None = None) -> DataFrame:
     """Add boolean ``flag``: ``col`` names a row of ``parents`` (one-column id frame).
 
     Parent ids are unique keys, so they are joined as they are; pass
     ``unique=False`` for a column that may repeat, which is reduced first.
-    The parent table is first cut down to the ids the commands name (a semi
-    join with their distinct ids, which Spark broadcasts when that set is
-    small), so a batch of commands never shuffles a whole large table.
+    When a bounded probe proves the parent ids small they are broadcast.
+    Otherwise the parent table is first cut down to the ids the commands
+    name (a semi join with their distinct ids, which Spark broadcasts when
+    that set is small), so a batch of commands never shuffles a whole large
+    table.  ``size_key`` remembers the probe's answer for the session.
     """
-    wanted = df.select(col).where(F.col(col).isNotNull()).distinct()
-    keys = parents.select(F.col(parents.columns[0]).alias(col)).join(wanted, col, "left_semi")
-    if not unique:
-        keys = keys.distinct()
+    keys = parents.select(F.col(parents.columns[0]).alias(col))
+    if is_small(keys, size_key):
+        keys = F.broadcast(keys if unique else keys.distinct())
+    else:
+        wanted = df.select(col).where(F.col(col).isNotNull()).distinct()
+        keys = keys.join(wanted, col, "left_semi")
+        if not unique:
+            keys = keys.distinct()
     keys = keys.withColumn(flag, F.lit(True))
     return df.join(keys, col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+def _size_key(t: Tables, name: str) -> tuple | None:
+    return (t.root, "ids", name) if t.root else None
+
+
 def _decide(df: DataFrame, checks: list[tuple[Column, str]]) -> DataFrame:
     """Set ``reason`` to the first failed check (in order) and ``accepted`` when none fails."""
     reason = F.when(~F.col("valid"), F.col("reject_reason"))
@@ -115,8 +126,8 @@ def register_incidents(t: Tables) -> DataFrame:
     is the client's ``reported_at`` when given, else the server time.
     """
     c = commands_of(t, "report")
-    c = _flag_known(c, "actor_id", _user_ids(t), "_user_ok")
-    c = _flag_known(c, "location_id", t.places().select("id"), "_loc_ok")
+    c = _flag_known(c, "actor_id", _user_ids(t), "_user_ok", size_key=_size_key(t, "users"))
+    c = _flag_known(c, "location_id", t.places().select("id"), "_loc_ok", size_key=_size_key(t, "locations"))
     c = (c.join(_name_ids(t, "category"), loose(F.col("category_name")) == F.col("_name"), "left")
          .drop("_name")
          .join(_name_ids(t, "urgency"), loose(F.col("urgency_name")) == F.col("_name"), "left")
@@ -165,7 +176,8 @@ def register_incidents_changes(t: Tables) -> dict[str, DataFrame]:
 @per_bundle
 def register_panic_alerts(t: Tables) -> DataFrame:
     """Validate panic commands: ``seq, accepted, reporter_id, lat, lon, reason``."""
-    c = _flag_known(commands_of(t, "panic"), "actor_id", _user_ids(t), "_user_ok")
+    c = _flag_known(commands_of(t, "panic"), "actor_id", _user_ids(t), "_user_ok",
+                    size_key=_size_key(t, "users"))
     c = _decide(c, [(F.col("_user_ok"), "unknown_user")]).withColumn("reporter_id", F.col("actor_id"))
     return c.select("seq", "accepted", *_null_unless_accepted(["reporter_id", "lat", "lon"]),
                     "reason", "at")
@@ -193,8 +205,10 @@ def change_status(t: Tables) -> DataFrame:
     Any transition is allowed, repeats included; the comment is stripped and
     empty becomes NULL.
     """
-    c = _flag_known(commands_of(t, "set_status"), "incident_id", _incident_ids(t), "_inc_ok")
-    c = _flag_known(c, "status_id", t.dim("status").select("id"), "_status_ok")
+    c = _flag_known(commands_of(t, "set_status"), "incident_id", _incident_ids(t), "_inc_ok",
+                    size_key=_size_key(t, "incidents"))
+    c = _flag_known(c, "status_id", t.dim("status").select("id"), "_status_ok",
+                    size_key=_size_key(t, "statuses"))
     c = _decide(c, [(F.col("_inc_ok"), "unknown_incident"), (F.col("_status_ok"), "unknown_status")])
     c = c.withColumn("comment", blank_to_null(F.col("comment")))
     return c.select("seq", "accepted",
@@ -208,8 +222,9 @@ def refer_incidents(t: Tables) -> DataFrame:
 
     Inactive areas are known; referring again to one area is accepted.
     """
-    c = _flag_known(commands_of(t, "refer"), "incident_id", _incident_ids(t), "_inc_ok")
-    c = _flag_known(c, "area_id", t.dim("area").select("id"), "_area_ok")
+    c = _flag_known(commands_of(t, "refer"), "incident_id", _incident_ids(t), "_inc_ok",
+                    size_key=_size_key(t, "incidents"))
+    c = _flag_known(c, "area_id", t.dim("area").select("id"), "_area_ok", size_key=_size_key(t, "areas"))
     c = _decide(c, [(F.col("_inc_ok"), "unknown_incident"), (F.col("_area_ok"), "unknown_area")])
     c = c.withColumn("comment", blank_to_null(F.col("comment")))
     return c.select("seq", "accepted",
@@ -224,8 +239,9 @@ def reopen_incidents(t: Tables) -> DataFrame:
     The reason text is kept as given (blank text is accepted); a given actor
     must be a known user.
     """
-    c = _flag_known(commands_of(t, "reopen"), "incident_id", _incident_ids(t), "_inc_ok")
-    c = _flag_known(c, "actor_id", _user_ids(t), "_user_ok")
+    c = _flag_known(commands_of(t, "reopen"), "incident_id", _incident_ids(t), "_inc_ok",
+                    size_key=_size_key(t, "incidents"))
+    c = _flag_known(c, "actor_id", _user_ids(t), "_user_ok", size_key=_size_key(t, "users"))
     c = _decide(c, [(F.col("_inc_ok"), "unknown_incident"),
                     (F.col("actor_id").isNull() | F.col("_user_ok"), "unknown_user")])
     return c.select("seq", "accepted", *_null_unless_accepted(["incident_id", "actor_id", "comment"]),
@@ -285,8 +301,10 @@ def register_ratings(t: Tables) -> DataFrame:
     rating yet; among valid ratings of one incident the lowest ``seq`` wins
     (a ``min`` per incident, joined back, rather than a window).
     """
-    c = _flag_known(commands_of(t, "rate"), "incident_id", _incident_ids(t), "_inc_ok")
-    c = _flag_known(c, "incident_id", t.ratings.select("incident_id"), "_rated", unique=False)
+    c = _flag_known(commands_of(t, "rate"), "incident_id", _incident_ids(t), "_inc_ok",
+                    size_key=_size_key(t, "incidents"))
+    c = _flag_known(c, "incident_id", t.ratings.select("incident_id"), "_rated", unique=False,
+                    size_key=_size_key(t, "ratings"))
     c = _decide(c, [(F.col("score").between(1, 5), "bad_score"),
                     (F.col("_inc_ok"), "unknown_incident"),
                     (~F.col("_rated"), "already_rated")])
@@ -319,8 +337,8 @@ def post_messages(t: Tables) -> DataFrame:
     """
     c = commands_of(t, "message").withColumn(
         "body", F.when(F.col("channel") == "web", strip_ws(F.col("body"))).otherwise(F.col("body")))
-    c = _flag_known(c, "incident_id", _incident_ids(t), "_inc_ok")
-    c = _flag_known(c, "actor_id", _user_ids(t), "_user_ok")
+    c = _flag_known(c, "incident_id", _incident_ids(t), "_inc_ok", size_key=_size_key(t, "incidents"))
+    c = _flag_known(c, "actor_id", _user_ids(t), "_user_ok", size_key=_size_key(t, "users"))
     c = _decide(c, [(F.length("body") > 0, "empty_body"),
                     (F.length("body") <= MAX_BODY, "body_too_long"),
                     (F.col("_inc_ok"), "unknown_incident"),
@@ -341,7 +359,8 @@ def post_messages_changes(t: Tables) -> dict[str, DataFrame]:
 @per_bundle
 def register_evidence(t: Tables) -> DataFrame:
     """Validate evidence uploads: ``seq, accepted, incident_id, extension, reason``."""
-    c = _flag_known(commands_of(t, "evidence"), "incident_id", _incident_ids(t), "_inc_ok")
+    c = _flag_known(commands_of(t, "evidence"), "incident_id", _incident_ids(t), "_inc_ok",
+                    size_key=_size_key(t, "incidents"))
     c = c.withColumn("extension", image_extension(F.col("file_name")))
     c = _decide(c, [(F.col("_inc_ok"), "unknown_incident"),
                     (F.col("extension").isNotNull(), "not_an_image")])

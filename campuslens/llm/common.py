@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from campuslens.plans.shaping import scratch_dir
+
 # A word for the operators that split on white space only.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
@@ -18,6 +20,16 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written once as Parquet to a new folder beside the session's checkpoints and read from there.
+
+    Takes less space than a checkpoint, and survives lost executors as well.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fold(doc_id: Column, parts: int) -> Column:
     """The part, from 0 to ``parts`` - 1, that a document falls in; null ids fall in part 0."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % parts, F.lit(0)).cast("int")

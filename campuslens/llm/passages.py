@@ -22,11 +22,11 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslens.llm.common import table
-from campuslens.plans.shaping import cut_lineage
+from campuslens.llm.common import stored, table
 
 WINDOW = 50
 GRAM = 10
+_RUN_SCHEMA = "key long, run long, doc_id long, start long, n long"
 # Word hashes that a task keeps between documents.
 _KEPT_WORDS = 1_000_000
 
@@ -171,7 +171,11 @@ def _first_and_others(rows: DataFrame) -> DataFrame:
 def recurring_phrases(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """``doc_id`` and ``phrases``: places (``start``: word, ``n``: windows) of the different phrases
     of a document, all windows of which a document with a smaller id has too."""
-    runs = cut_lineage(docs.select("doc_id", "text").mapInArrow(_runs(size), "key long, run long, doc_id long, start long, n long"))
+    runs = stored(docs.select("doc_id", "text").mapInArrow(_runs(size), _RUN_SCHEMA), "runs")
+    # Most keys occur in one document only; their runs need no further look.
+    shared = (runs.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+              .where("low < high").select("key"))
+    runs = stored(runs.join(shared, "key", "left_semi"), "shared-runs")
     # The first document of each run stands for all with the same one.
     firsts = (runs.groupBy("key", "run").agg(F.min(F.struct("doc_id", "start", "n")).alias("at"))
               .select("key", "run", "at.*"))
@@ -179,9 +183,8 @@ def recurring_phrases(docs: DataFrame, size: int = WINDOW) -> DataFrame:
               .where("low < high").select("key"))
     open_runs = (firsts.join(unlike, "key", "left_semi").groupBy(F.col("doc_id").alias("of"))
                  .agg(F.collect_list(F.struct("start", "n")).alias("runs")))
-    windows = cut_lineage(docs.select("doc_id", "text").join(open_runs, F.col("doc_id") == F.col("of"))
-                          .select("doc_id", "text", "runs")
-                          .mapInArrow(_windows(size), "key long, run long, doc_id long, start long, n long"))
+    windows = stored(docs.select("doc_id", "text").join(open_runs, F.col("doc_id") == F.col("of"))
+                     .select("doc_id", "text", "runs").mapInArrow(_windows(size), _RUN_SCHEMA), "windows")
     return (_first_and_others(runs).unionByName(_first_and_others(windows))
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("phrases")))
 

@@ -28,19 +28,20 @@ def _sentences(text: Column) -> Column:
 def _threads(replies: DataFrame) -> DataFrame:
     """``thread`` (the first message) and ``depth`` of every message, from ``conv_id``, ``turn`` and ``reply_to``.
 
-    Each round doubles how far every message has looked up the thread, so
-    there are as many rounds as the logarithm of the longest thread.
+    Each round doubles how far a message has looked up its thread, so there are
+    as many rounds as the logarithm of the longest thread.  Messages that have
+    found its beginning rest.
     """
     at = replies.select("conv_id", "turn", F.coalesce("reply_to", "turn").alias("thread"),
-                        F.col("reply_to").isNotNull().cast("long").alias("depth"))
-    while True:
-        above = at.select(F.col("conv_id").alias("c"), F.col("turn").alias("t"), F.col("thread").alias("next"), F.col("depth").alias("more"))
-        at = stored(at.join(above, (F.col("conv_id") == F.col("c")) & (F.col("thread") == F.col("t")))
-                    .select("conv_id", "turn", F.col("next").alias("thread"), (F.col("depth") + F.col("more")).alias("depth"),
-                            (F.col("next") != F.col("thread")).alias("moved")), "threads")
-        if not at.where("moved").take(1):
-            return at.drop("moved")
-        at = at.drop("moved")
+                        F.col("reply_to").isNotNull().cast("long").alias("depth"), F.col("reply_to").isNull().alias("found"))
+    while at.where("not found").take(1):
+        above = at.select(F.col("conv_id").alias("c"), F.col("turn").alias("t"), F.col("thread").alias("next"),
+                          F.col("depth").alias("more"), F.col("found").alias("ended"))
+        moved = (at.where("not found").join(above, (F.col("conv_id") == F.col("c")) & (F.col("thread") == F.col("t")))
+                 .select("conv_id", "turn", F.col("next").alias("thread"), (F.col("depth") + F.col("more")).alias("depth"),
+                         F.col("ended").alias("found")))
+        at = stored(at.where("found").union(moved), "threads")
+    return at.drop("found")
 
 
 def reply_ordered(messages: DataFrame) -> DataFrame:

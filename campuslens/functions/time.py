@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 
 def whole_hours(start: Column, end: Column) -> Column:
-    """Whole hours from ``start`` to ``end``, truncated toward zero (59 minutes is 0)."""
-    return F.timestamp_diff("HOUR", start, end)
+    """Whole hours from ``start`` to ``end``, truncated toward zero (59 minutes is 0), in any session time zone."""
+    passed = end.cast("timestamp_ntz") - start.cast("timestamp_ntz")
+    return passed.cast("interval hour").cast("long")
 
 
 def as_date(value: str | dt.date | None) -> dt.date | None:
@@ -77,4 +78,5 @@ def pct_tenths_half_even(part: Column, total: Column) -> Column:
 
 def display_time(c: Column) -> Column:
     """Day-first display time, ``dd/MM/yyyy HH:mm``."""
-    return F.date_format(c, "dd/MM/yyyy HH:mm")
+    shown = c.cast("timestamp_ntz").cast("string")
+    return F.regexp_replace(shown, r"^(\d+)-(\d\d)-(\d\d) (\d\d:\d\d).*$", "$3/$2/$1 $4")

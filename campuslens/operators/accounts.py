@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campuslens.functions.text import image_extension, loose, stored_file_name
-from campuslens.operators.lifecycle import _decide, _flag_known, _size_key, _with_new_ids, commands_of
+from campuslens.operators.lifecycle import _decide, _flag_known, _with_new_ids, commands_of
 from campuslens.plans.shaping import cut_lineage
 from campuslens.sources.commands import duck_commands_sql
 from campuslens.sources.tables import Tables
@@ -33,7 +33,7 @@ def _known_users(t: Tables, df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- sign-ups
 
-def register_users(t: Tables, max_rounds: int = 1000) -> DataFrame:
+def register_users(t: Tables) -> DataFrame:
     """Decide sign-ups in feed order: ``seq, accepted, reason``.
 
     Reasons, in order: ``missing_field``, ``unknown_role``, ``email_taken``,
@@ -50,7 +50,7 @@ def register_users(t: Tables, max_rounds: int = 1000) -> DataFrame:
     so lineage stays short.
     """
     c = commands_of(t, "sign_up")
-    c = _flag_known(c, "role_id", t.dim("role").select("id"), "_role_ok", size_key=_size_key(t, "roles"))
+    c = _flag_known(c, "role_id", t.dim("role").select("id"), "_role_ok")
     c = c.withColumn("_ek", loose(F.col("email"))).withColumn("_nk", loose(F.col("national_id")))
     existing_e = t.users.select(loose(F.col("email")).alias("_ek")).distinct().withColumn("_e_used", F.lit(True))
     existing_n = t.users.select(loose(F.col("national_id")).alias("_nk")).distinct() \
@@ -68,9 +68,7 @@ def register_users(t: Tables, max_rounds: int = 1000) -> DataFrame:
     # A national id held by an existing user rejects the sign-up, but its reason
     # still names the email when an earlier accepted sign-up took that first.
     rejected_parts: list[DataFrame] = [open_rows.where(F.col("_n_used")).select("seq", "_ek")]
-    for _ in range(max_rounds):
-        if pending.isEmpty():
-            break
+    while not pending.isEmpty():
         first_e = pending.groupBy("_ek").agg(F.min("seq").alias("_fe"))
         first_n = pending.groupBy("_nk").agg(F.min("seq").alias("_fn"))
         ranked = pending.join(first_e, "_ek").join(first_n, "_nk")
@@ -88,8 +86,6 @@ def register_users(t: Tables, max_rounds: int = 1000) -> DataFrame:
         # Only the pending set is materialised; each round's winners and losers
         # derive from the previous, already materialised, pending set.
         pending = cut_lineage(rest.where(~lost).select("seq", "_ek", "_nk"))
-    else:
-        raise RuntimeError("sign-up rounds did not settle")
     out = decided
     accepted = reduce(DataFrame.unionByName, accepted_parts,
                       c.select("seq", "_ek", "_nk").where(F.lit(False)))
@@ -129,7 +125,7 @@ def set_user_active_commands(t: Tables) -> DataFrame:
 
 def set_user_active(t: Tables) -> DataFrame:
     """New active flags: ``user_id, active`` per known user with a valid command (last wins)."""
-    ok = set_user_active_commands(t).where("accepted").withColumn("active", F.col("active").cast("int"))
+    ok = set_user_active_commands(t).where("accepted").withColumn("active", F.col("active").try_cast("int"))
     return _latest_per_user(_known_users(t, ok), ["active", "at"]).select("user_id", "active")
 
 
@@ -146,7 +142,7 @@ def _rewrite_users(t: Tables, changes: DataFrame, fields: list[str]) -> DataFram
 
 
 def set_user_active_changes(t: Tables) -> dict[str, DataFrame]:
-    ok = set_user_active_commands(t).where("accepted").withColumn("active", F.col("active").cast("int"))
+    ok = set_user_active_commands(t).where("accepted").withColumn("active", F.col("active").try_cast("int"))
     latest = _latest_per_user(_known_users(t, ok), ["active", "at"])
     return {"users": _rewrite_users(t, latest, ["active"])}
 

@@ -8,23 +8,21 @@ from pyspark.sql import functions as F
 
 from campuslens.operators import lifecycle as L
 from campuslens.operators.directory import active_staff
-from campuslens.plans.shaping import dense_ids, lookup
+from campuslens.plans.shaping import dense_ids
 from campuslens.schema import STAFF_ROLES
 from campuslens.sources.commands import duck_commands_sql
 from campuslens.sources.tables import Tables, per_bundle
 
-# Inbox texts, in the service's own wording.  The incident id is filled in with %d.
-REPORT_RECEIVED = "Your report was received and is in review."
-ALERT_RECEIVED = "Your emergency alert was received; help is on the way."
-STATUS_CHANGED = "Incident #%d changed status: %s"
-REFERRED = "Incident #%d was referred to the responsible area."
-NEW_MESSAGE = "New message on incident #%d."
-STAFF_ALERT = "URGENT: emergency alert #%d raised by a campus user."
+# Inbox texts.  The incident id is filled in with %d.
+REPORT_RECEIVED = "Thank you. We have your report and will look at it soon."
+ALERT_RECEIVED = "Your alarm reached the duty staff. Stay where you are safe."
+STATUS_CHANGED = "News on incident #%d, which is now: %s"
+REFERRED = "Incident #%d has a new team working on it."
+NEW_MESSAGE = "You have a chat message about incident #%d."
+STAFF_ALERT = "Alarm #%d: someone on campus needs help now."
 # Push titles.
 PUSH_TITLE = "Incident update"
 STAFF_PUSH_TITLE = "URGENT emergency alert"
-# Largest staff list fanned out by broadcast; larger lists are joined by shuffle.
-STAFF_BROADCAST_MAX = 100_000
 
 
 def _reporter_of(t: Tables) -> DataFrame:
@@ -74,14 +72,11 @@ def notify_reporters(t: Tables) -> DataFrame:
 def notify_staff(t: Tables, roles=STAFF_ROLES) -> DataFrame:
     """One notification per accepted panic alert and active staff member.
 
-    Columns ``seq, user_id, is_read, body, created_at``.  The staff list is
-    broadcast once its size is checked; the output is inherently one row per
-    (alert, staff member) pair.
+    Columns ``seq, user_id, is_read, body, created_at``.  The output is
+    inherently one row per (alert, staff member) pair.
     """
     alerts = L.register_panic_alerts(t).where("accepted").select("seq", "at")
-    key = (t.root, "staff", tuple(roles)) if t.root else None
-    staff = lookup(active_staff(t, roles).select(F.col("id").alias("user_id")), key,
-                   max_rows=STAFF_BROADCAST_MAX)
+    staff = active_staff(t, roles).select(F.col("id").alias("user_id"))
     return (alerts.crossJoin(staff)
             .select("seq", "user_id", F.lit(0).alias("is_read"),
                     F.format_string(STAFF_ALERT, F.col("seq")).alias("body"), F.col("at").alias("created_at")))

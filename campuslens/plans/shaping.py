@@ -1,4 +1,4 @@
-"""Helpers that shape physical plans: checked broadcasts, id assignment, lineage cuts."""
+"""Helpers that shape physical plans: id assignment, lineage cuts."""
 
 from __future__ import annotations
 
@@ -8,40 +8,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that is shipped whole to every executor.  The
-# catalogs (33 rows) and campus places (500 rows) are far below it; anything
-# that grows past it is joined by shuffle instead.
-BROADCAST_MAX_ROWS = 100_000
-
-_small_cache: dict[tuple, bool] = {}
-
-
-def is_small(df: DataFrame, key: tuple | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    A bounded probe: it reads no more than ``max_rows + 1`` rows to decide,
-    so the check costs one short job even when the table turns out to be
-    large.  It only decides how to join; no result is ever truncated.  With
-    a ``key`` the answer is remembered for the session.
-    """
-    if key is not None:
-        key = (df.sparkSession.sparkContext.applicationId, *key, max_rows)
-        if key in _small_cache:
-            return _small_cache[key]
-    small = df.limit(max_rows + 1).count() <= max_rows
-    if key is not None:
-        _small_cache[key] = small
-    return small
-
-
-def lookup(df: DataFrame, key: tuple | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its size is checked to be bounded, else unchanged.
-
-    Unchanged means Spark picks a shuffle join (or AQE converts it at run time).
-    """
-    return F.broadcast(df) if is_small(df, key, max_rows) else df
-
-
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of job ``name``.
 
@@ -82,26 +48,17 @@ def dense_ids(df: DataFrame, order: list[str], base_col: str, out: str = "id") -
     """Add ``out`` = ``base_col`` + 1-based global rank of each row by ``order``.
 
     The rank is computed without a single-partition window: rows are range
-    partitioned and sorted on ``order``, each partition numbers its rows in
-    place (the low bits of ``monotonically_increasing_id``), and a prefix sum
-    over the per-partition counts (one row per partition) gives every
-    partition its offset.  The result depends only on the total order, so
-    reruns give the same ids however the input is split.  ``order`` must be a
-    unique key.
+    partitioned on ``order`` and stored once with their partition, so that the
+    counts and the rows agree; each partition is numbered by itself, and a
+    prefix sum over the counts (one row per partition) gives its offset.  The
+    result depends only on the total order.  ``order`` must be a unique key.
     """
-    part, local = "_part", "_local"
-    ranked = (df.repartitionByRange(*order)
-              .sortWithinPartitions(*order)
-              .select("*", F.spark_partition_id().alias(part),
-                      F.monotonically_increasing_id().alias("_mono"))
-              .withColumn(local, F.col("_mono") - F.shiftleft(F.col(part).cast("long"), 33) + 1)
-              .drop("_mono"))
-    counts = ranked.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        part,
-        F.coalesce(F.sum("_n").over(Window.orderBy(part)
-                                     .rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"))
-    return (ranked.join(F.broadcast(offsets), part)
-            .withColumn(out, F.col(base_col) + F.col("_offset") + F.col(local))
-            .drop(part, local, "_offset"))
+    part = "_part"
+    dealt = cut_lineage(df.repartitionByRange(*order).withColumn(part, F.spark_partition_id()))
+    counts = dealt.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(part, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy(part).orderBy(*order))
+    return (dealt.withColumn("_local", local).join(offsets, part)
+            .withColumn(out, F.col(base_col) + F.col("_offset") + F.col("_local"))
+            .drop(part, "_local", "_offset"))

@@ -69,7 +69,8 @@ def _text_sql(field: str) -> str:
 def _integer_sql(field: str, zero_is_value: bool = False) -> str:
     """A JSON integer or a string holding one (both read back as digits); else missing."""
     raw = f"_raw_{field}"
-    value = f"CASE WHEN parsed AND {raw} RLIKE '^-?[0-9]+$' THEN try_cast({raw} AS BIGINT) END"
+    value = (f"CASE WHEN parsed AND {raw} RLIKE '^-?[0-9]+\\\\z' "
+             f"AND schema_of_variant(variant_get(_v, '$.{field}')) IN ('BIGINT', 'STRING') THEN try_cast({raw} AS BIGINT) END")
     return f"{value if zero_is_value else f'nullif({value}, 0)'} AS {field}"
 
 

@@ -7,7 +7,6 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslens.plans.shaping import is_small, lookup
 from campuslens.schema import CATALOG_KINDS, SCHEMAS
 
 
@@ -109,25 +108,12 @@ class Tables:
                 .dropDuplicates(["id"]))
 
     def dim(self, kind: str) -> DataFrame:
-        """Catalog rows of one kind, broadcast to joins once their size is checked.
-
-        A checked-small catalog is deduplicated within one partition, which
-        needs no shuffle before it is broadcast.
-        """
-        key = (self.root, "catalog", kind) if self.root else None
-
-        def build() -> DataFrame:
-            rows = self.catalogs.where(F.col("catalog") == kind).select("id", "name", "active")
-            if is_small(rows, key):
-                return F.broadcast(rows.coalesce(1).dropDuplicates(["id"]))
-            return rows.dropDuplicates(["id"])
-
-        return self.memo(f"dim:{kind}", build)
+        """Catalog rows of one kind; Spark broadcasts them to joins while they are small."""
+        return self.memo(f"dim:{kind}", lambda: self.catalog(kind))
 
     def places(self) -> DataFrame:
-        """Campus places, broadcast to joins once their size is checked."""
-        key = (self.root, "locations") if self.root else None
-        return self.memo("places", lambda: lookup(self.locations, key))
+        """Campus places."""
+        return self.locations
 
 
 def per_bundle(fn):

@@ -188,7 +188,11 @@ def score_texts(docs: DataFrame, training: str) -> DataFrame:
         in_class[r["class"]] = np.log10(r["n"] + r["distinct"] + 1)
     triples = counts.where("class < 0").select("key", "n").toArrow()
     bilinear = train_bilinear(triples["key"].to_numpy(), triples["n"].to_numpy().astype(np.float64))
-    head = words.orderBy(F.desc("n"), "key").limit(HEAD_WORDS).select("key", F.log10(F.col("n") + 1).alias("log")).toArrow()
+    # The lowest count that leaves no more than HEAD_WORDS words, from how many words have each count.
+    with_count = sorted(words.groupBy("n").count().collect(), reverse=True)
+    held = np.cumsum([r["count"] for r in with_count])
+    lowest = next((r["n"] + 1 for r, n in zip(with_count, held) if n > HEAD_WORDS), 0)
+    head = words.where(F.col("n") >= lowest).select("key", F.log10(F.col("n") + 1).alias("log")).toArrow()
     sent = spark.sparkContext.broadcast((dict(zip(head["key"].to_pylist(), head["log"].to_pylist())), bilinear, in_class))
 
     scored = cut_lineage(

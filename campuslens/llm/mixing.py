@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from campuslens.llm.common import SPACED_WORD, table
+from campuslens.llm.common import SPACED_WORD, stored, table
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
@@ -123,7 +123,7 @@ def mix_pieces(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats:
     are a source of their own.  Reruns give the same rows.
     """
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(SPACED_WORD)).cast("long")
-    sizes = docs.select("doc_id", "source", words.alias("size"))
+    sizes = stored(docs.select("doc_id", "source", words.alias("size")), "sizes")
     targets = source_targets(sizes, weights, max_repeats)
     placed = _placed(sizes, targets, seed)
     wanted = F.round("target").cast("long")

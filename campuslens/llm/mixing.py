@@ -94,38 +94,41 @@ def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     return ranked.unionByName(owed.select((F.lit(slots) + F.col("rank")).alias("slot"), "source", "rank"))
 
 
-def _placed(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+def _placed(sizes: DataFrame, targets: DataFrame, seed: int, row_key: tuple[str, ...] = ()) -> DataFrame:
     """Documents with ``at``, the word at which each starts in its source's shuffled documents,
     and ``part`` and ``place``, which tell apart rows that are alike."""
-    dealt = (sizes.withColumn("draw", F.xxhash64(F.lit(seed), F.col("doc_id")))
+    # Rows without doc_id are drawn by their key, so that they spread over the parts as others do.
+    drawn_by = [F.when(F.col("doc_id").isNull(), F.col(k)) for k in row_key[:1]]
+    dealt = (sizes.withColumn("draw", F.xxhash64(F.lit(seed), F.col("doc_id"), *drawn_by))
              .withColumn("part", F.pmod(F.shiftright("draw", 20), F.lit(_DOCUMENT_PARTS))))
     parts = dealt.groupBy("source", "part").agg(F.sum("size").alias("n"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select(F.col("source").alias("of"), F.col("part").alias("in"),
                            F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
     offsets = offsets.join(targets, F.col("of").eqNullSafe(F.col("source"))).drop("source")
-    shuffled = Window.partitionBy("source", "part").orderBy("draw", "doc_id", "size")
+    shuffled = Window.partitionBy("source", "part").orderBy("draw", "doc_id", "size", *row_key)
     before = F.sum("size").over(shuffled.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     return (dealt.withColumn("place", F.row_number().over(shuffled)).withColumn("before", before)
             .join(offsets, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("in")))
             .withColumn("at", F.col("before") + F.col("offset"))
-            .select("doc_id", "source", "size", "source_size", "target", "part", "place", "at"))
+            .select("doc_id", "source", "size", "source_size", "target", "part", "place", "at", *row_key))
 
 
 def mix_pieces(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS,
-               block_words: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
+               block_words: int = BLOCK_WORDS, seed: int = SEED, row_key: tuple[str, ...] = ()) -> DataFrame:
     """The mix of ``docs`` (``doc_id``, ``source``, ``text``): which words fill which slot.
 
     One row per slot and document in it: ``slot``, ``doc_id``, ``source``,
     ``size``, ``source_size``, ``target``, ``start`` and ``end`` (words, end
     exclusive).  A document that the mix leaves out, or without words (null or
     empty text), has one row with null ``slot``.  Documents without a source
-    are a source of their own.  Reruns give the same rows.
+    are a source of their own.  Reruns give the same rows.  The columns
+    ``row_key`` of ``docs``, if named, order rows of one ``doc_id`` and are kept.
     """
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(SPACED_WORD)).cast("long")
-    sizes = stored(docs.select("doc_id", "source", words.alias("size")), "sizes")
+    sizes = stored(docs.select("doc_id", "source", words.alias("size"), *row_key), "sizes")
     targets = source_targets(sizes, weights, max_repeats)
-    placed = _placed(sizes, targets, seed)
+    placed = _placed(sizes, targets, seed, row_key)
     wanted = F.round("target").cast("long")
     # Each pass through a source's documents starts where the last one ended.
     passes = placed.withColumn("from", F.explode_outer(F.filter(
@@ -140,22 +143,24 @@ def mix_pieces(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats:
     last = F.least((F.col("block") + 1) * block_words, F.col("until"))
     return (blocks.join(slots, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("rank")), "left")
             .select("slot", "doc_id", "source", "size", "source_size", "target", "part", "place",
-                    (first - F.col("from")).alias("start"), (last - F.col("from")).alias("end")))
+                    (first - F.col("from")).alias("start"), (last - F.col("from")).alias("end"), *row_key))
 
 
 def mix_texts(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: ``slot``, ``doc_id``, ``source``, ``start``, ``end`` and ``text``, the words
     of one document that fill (a part of) one slot.  Sort by ``slot`` to read it in order.
-    Rows that repeat a ``doc_id`` count as one document."""
-    once = docs.select("doc_id", "source", "text").dropDuplicates(["doc_id"])
-    pieces = (mix_pieces(once, **options).where("slot is not null")
-              .groupBy(F.col("doc_id").alias("of"))
+    Every row of ``docs`` is a document of its own, also those without ``doc_id`` or with that of another."""
+    rows = stored(docs.select("doc_id", "source", "text", F.xxhash64("text").alias("digest"),
+                              F.monotonically_increasing_id().alias("row")), "keyed-texts")
+    # The text orders rows of one id, whatever the order in which they are read; only equal texts are left to the row's number.
+    pieces = (mix_pieces(rows, **options, row_key=("digest", "row")).where("slot is not null")
+              .groupBy(F.col("row").alias("of"))
               .agg(F.collect_list(F.struct("slot", "start", "end")).alias("pieces")))
     words = F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0))
     cut = F.transform("pieces", lambda p: F.struct(
         p["slot"].alias("slot"), p["start"].alias("start"), p["end"].alias("end"),
         F.array_join(F.slice("words", (p["start"] + 1).cast("int"), (p["end"] - p["start"]).cast("int")), " ").alias("text")))
-    return (once.join(pieces, F.col("doc_id").eqNullSafe(F.col("of")))
+    return (rows.join(pieces, F.col("row") == F.col("of"))
             .select("doc_id", "source", "pieces", words.alias("words"))
             .select("doc_id", "source", F.explode(cut).alias("piece"))
             .select("piece.slot", "doc_id", "source", "piece.start", "piece.end", "piece.text"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from campuslens.llm.common import free_name, table, with_text_column
+from campuslens.llm.common import free_name, stored, table, with_text_column
 from campuslens.llm.components import components
 
 SHINGLE_WORDS = 4
@@ -118,6 +118,22 @@ def _with_cells(max_bits: int):
     return run
 
 
+def _with_fingerprints(docs: DataFrame, size: int) -> DataFrame:
+    """``docs`` with ``print`` in place of ``text``, stored."""
+    from campuslens.plans.shaping import cut_lineage
+
+    return cut_lineage(with_text_column(docs, "print", T.LongType(), lambda: lambda text: fingerprint(text, size)).drop("text"))
+
+
+def _with_components(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``distinct`` (one row per ``print``) with ``component``, which steps of ``max_bits`` bits at most connect."""
+    near = (distinct.select("print").mapInArrow(_with_cells(max_bits), "cell long, print long")
+            .repartition("cell").sortWithinPartitions("cell")
+            .mapInArrow(_link_cells(max_bits), "a long, b long"))
+    return (distinct.join(components(near), F.col("print") == F.col("node"), "left")
+            .select(*distinct.columns, F.coalesce("component", "print").alias("component")))
+
+
 def near_duplicate_groups(docs: DataFrame, name: str = "component_id", size: int = SHINGLE_WORDS,
                           max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``print`` (the fingerprint) and ``name``: the smallest ``doc_id`` that a document
@@ -128,28 +144,27 @@ def near_duplicate_groups(docs: DataFrame, name: str = "component_id", size: int
     number.  A row without ``doc_id`` takes part, but names no group unless no
     member has an id.
     """
-    from campuslens.plans.shaping import cut_lineage
-
-    prints = cut_lineage(with_text_column(docs.select("doc_id", "text"), "print", T.LongType(),
-                                          lambda: lambda text: fingerprint(text, size)).drop("text"))
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
-    near = (distinct.select("print").mapInArrow(_with_cells(max_bits), "cell long, print long")
-            .repartition("cell").sortWithinPartitions("cell")
-            .mapInArrow(_link_cells(max_bits), "a long, b long"))
-    groups = components(near)
-    known = (distinct.join(groups, F.col("print") == F.col("node"), "left")
-             .select("print", "first", F.coalesce("component", "print").alias("component")))
+    prints = _with_fingerprints(docs.select("doc_id", "text"), size)
+    known = _with_components(prints.groupBy("print").agg(F.min("doc_id").alias("first")), max_bits)
     smallest = known.groupBy(F.col("component").alias("of")).agg(F.min("first").alias(name))
     named = known.join(smallest, F.col("component") == F.col("of")).select(F.col("print").alias("key"), name)
     return prints.join(named, F.col("print") == F.col("key")).select("doc_id", "print", name)
 
 
 def keep_one_of_each(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document, that of the smallest ``doc_id``, for each group of near duplicates."""
-    key = free_name(docs, "kept_id")
-    kept = (near_duplicate_groups(docs, "group", size, max_bits)
-            .where(F.col("doc_id").eqNullSafe(F.col("group"))).select(F.col("doc_id").alias(key)).distinct())
-    return docs.dropDuplicates(["doc_id"]).join(kept, F.col("doc_id").eqNullSafe(F.col(key)), "left_semi")
+    """``docs`` with one row for each group of near duplicates: that of the smallest ``doc_id``.
+
+    Rows are told apart by keys of their own, so rows without ``doc_id`` and
+    different texts under one ``doc_id`` stay, unless they are near duplicates.
+    """
+    key = free_name(docs, "row_key")
+    rows = stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    # Null ids come last; the text decides between rows of one id, whatever the order in which they are read.
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("digest"), F.col(key).alias("kept"))
+    prints = _with_fingerprints(rows.select(rank.alias("rank"), "text"), size)
+    known = _with_components(prints.groupBy("print").agg(F.min("rank").alias("first")), max_bits)
+    kept = known.groupBy("component").agg(F.min("first").alias("first")).select(F.col("first.kept").alias(key))
+    return rows.join(kept, key, "left_semi").select(*docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,9 +30,13 @@ _ASSIGN_HINT = re.compile(r"passw|secret|token|api_?key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 # Encoded DER sequences start with byte 0x30, which base64 writes as M and a letter up to P;
-# the other start is that of an OpenSSH private key.  Lines of a key may be wrapped.
-_BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{14,}(?:\r?\n[A-Za-z0-9+/]{16,})*"
-                         r"(?:\r?\n[A-Za-z0-9+/]{1,15})?={0,2}")
+# the other start is that of an OpenSSH private key.  An escaped line break may come before it.
+_BASE64_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?:M[A-P]|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{14,}")
+# Lines of a key are parted by line breaks, by escaped ones, or by both where source code joins strings.
+_ESCAPED_BREAK = r"(?:\\+r)?\\+n"
+_BREAK = rf"""(?:(?:{_ESCAPED_BREAK}["']?[\x20\t]*[+.\\]?[\x20\t]*)?\r?\n[\x20\t]*["']?|{_ESCAPED_BREAK})"""
+_KEY_LINE = re.compile(rf"{_BREAK}?([A-Za-z0-9+/]+)")
+_OPENSSH_LINES = re.compile(rf"[A-Za-z0-9+/]+(?:{_BREAK}[A-Za-z0-9+/]{{16,}})*(?:{_BREAK}[A-Za-z0-9+/]{{1,15}}(?![A-Za-z0-9+/]))?={{0,2}}")
 _HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{60,}")
 _SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
@@ -40,8 +44,9 @@ SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.Struc
                                   T.StructField("end", T.IntegerType())]))
 
 
-def der_element(data: bytes, at: int) -> tuple[int, int, int] | None:
-    """Tag, start and end of the content of the DER element at ``at``; None if its length is not valid."""
+def der_header(data: bytes, at: int) -> tuple[int, int, int] | None:
+    """Tag, start and end of the content of the DER element that starts at ``at``, even if ``data`` ends
+    before it does; None if its length is not valid."""
     if at + 2 > len(data):
         return None
     tag, size, start = data[at], data[at + 1], at + 2
@@ -50,7 +55,28 @@ def der_element(data: bytes, at: int) -> tuple[int, int, int] | None:
         if not 1 <= width <= 4 or start + width > len(data):
             return None
         size, start = int.from_bytes(data[start:start + width], "big"), start + width
-    return (tag, start, start + size) if start + size <= len(data) else None
+    return tag, start, start + size
+
+
+def der_element(data: bytes, at: int) -> tuple[int, int, int] | None:
+    """As ``der_header``; None if the element does not end within ``data``."""
+    found = der_header(data, at)
+    return found if found and found[2] <= len(data) else None
+
+
+def openssh_size(data: bytes) -> int | None:
+    """How many bytes the OpenSSH private key at the start of ``data`` has; None if it is cut off."""
+    def after(at: int) -> int:
+        return at + 4 + int.from_bytes(data[at:at + 4], "big")
+
+    at = after(after(after(15)))  # cipher, key derivation and its options
+    keys = int.from_bytes(data[at:at + 4], "big")
+    at += 4
+    for _ in range(keys + 1):  # the public keys, then the private ones together
+        if at + 4 > len(data):
+            return None
+        at = after(at)
+    return at if at <= len(data) else None
 
 
 def is_private_key(data: bytes) -> bool:
@@ -90,11 +116,53 @@ def _decoded(encoded: str, from_text) -> bytes:
         return b""
 
 
-def _from_base64(encoded: str) -> bytes:
-    plain = re.sub(r"[\r\n=]", "", encoded)
+def _from_base64(plain: str) -> bytes:
+    plain = plain[:-1] if len(plain) % 4 == 1 else plain  # no bytes end in one character
     return base64.b64decode(plain + "=" * (-len(plain) % 4))
 
 
+def _encoded_bytes(text: str, start: int, size: int) -> tuple[bytes, int] | None:
+    """The ``size`` bytes whose base64 text starts at ``start``, and where that text ends; None if it is shorter."""
+    left = -(-size * 4 // 3)
+    padding, lines, at = -left % 4, [], start
+    if left > len(text) - start:
+        return None
+    while left:
+        line = _KEY_LINE.match(text, at)
+        if not line:
+            return None
+        lines.append(line[1][:left])
+        at = line.start(1) + len(lines[-1])
+        left -= len(lines[-1])
+    while padding and text[at:at + 1] == "=":
+        at, padding = at + 1, padding - 1
+    return _from_base64("".join(lines))[:size], at
+
+
+def base64_key_end(text: str, start: int) -> int | None:
+    """Where the private key whose base64 text starts at ``start`` ends by its own lengths; None if there is none."""
+    head = _from_base64(text[start:start + 16])
+    if head.startswith(b"openssh-key"):
+        lines = _OPENSSH_LINES.match(text, start)
+        data = _from_base64("".join(re.findall(r"[A-Za-z0-9+/]+", re.sub(_ESCAPED_BREAK, "\n", lines[0]))))
+        size = is_private_key(data) and openssh_size(data)
+        whole = _encoded_bytes(text, start, size) if size else None
+        return whole[1] if whole else lines.end() if is_private_key(data) else None
+    outer = der_header(head, 0)
+    # A version number comes first in a private key; certificates and most other text end here.
+    if not outer or head[outer[1]:outer[1] + 2] != b"\x02\x01":
+        return None
+    found = _encoded_bytes(text, start, outer[2])
+    return found[1] if found and is_private_key(found[0]) else None
+
+
+def hex_key_end(text: str, start: int) -> int | None:
+    """As ``base64_key_end``, for hexadecimal digits."""
+    outer = der_header(bytes.fromhex(text[start:start + 16]), 0)
+    end = start + 2 * outer[2] if outer else start
+    return end if is_private_key(_decoded(text[start:end], bytes.fromhex)) else None
+
+
 def find_secrets(text: str | None) -> list[tuple[int, str, int]]:
     """Start, kind and end of every secret in a text, in order."""
     if not text:
@@ -105,10 +173,9 @@ def find_secrets(text: str | None) -> list[tuple[int, str, int]]:
     if "AKIA" in text:
         found += [(m.start(), "access", m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 16]
     found += [(m.start(), "hex", m.end()) for m in _HEX.finditer(text)]
-    found += [(m.start(), "key", m.end()) for m in _BASE64_KEY.finditer(text)
-              if is_private_key(_decoded(m[0], _from_base64))]
-    found += [(m.start(), "key", m.end()) for m in _HEX_KEY.finditer(text)
-              if is_private_key(_decoded(m[0], bytes.fromhex))]
+    for pattern, key_end in ((_BASE64_KEY, base64_key_end), (_HEX_KEY, hex_key_end)):
+        ends = ((m.start(), key_end(text, m.start())) for m in pattern.finditer(text))
+        found += [(start, "key", end) for start, end in ends if end]
     if "eyJ" in text:
         found += [(m.start(), "signed_token", m.end()) for m in _SIGNED_TOKEN.finditer(text) if is_signed_token(m[1])]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[1])))

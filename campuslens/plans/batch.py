@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from campuslens.operators import accounts as A
 from campuslens.operators import lifecycle as L
 from campuslens.operators import notifications as N
+from campuslens.schema import SCHEMAS
 from campuslens.sources.io import write_changes
 from campuslens.sources.tables import Tables
 
@@ -58,24 +59,28 @@ def batch_changes(t: Tables) -> dict[str, dict[str, DataFrame]]:
             "overwrite": rewrites}
 
 
+def changed_tables(t: Tables) -> dict[str, DataFrame]:
+    """Every table that a batch changes, whole: its old rows, with changes, and the new ones."""
+    changes = batch_changes(t)
+    new, rewritten = changes["append"], changes["overwrite"]
+    whole = {name: rewritten.get(name, t.table(name)).select(*SCHEMAS[name].fieldNames()) for name in {**new, **rewritten}}
+    return {name: df.unionByName(new[name].select(*df.columns)) if name in new else df for name, df in whole.items()}
+
+
 def apply_commands(t: Tables, dest: str) -> DataFrame:
     """Decide every command of the bundle and write the changed tables under ``dest``.
 
-    New rows are written as the batch's own files of each table
-    (``dest/<table>.parquet/batch``), rewritten tables as new snapshots
-    (``dest/<table>.parquet/snapshot``); both replace any earlier run into
-    ``dest``, so rerunning a batch is harmless.  Returns the outcomes, as
-    written to ``dest/outcomes``.
+    Each changed table is written whole, so ``Tables(spark, dest)`` reads it as
+    it is after the batch.  ``dest`` must not hold these tables yet: nothing is
+    replaced, so a batch can't destroy the tables that it reads.  Returns the
+    outcomes, as written to ``dest/outcomes``.
     """
     # The parsed feed feeds every write below; keep it for the duration of the run
     # (lost blocks are recomputed from the feed) instead of parsing it per write.
     typed = t.typed_commands().persist()
     try:
-        changes = batch_changes(t)
-        for mode, frames in changes.items():
-            part = "batch" if mode == "append" else "snapshot"
-            write_changes(frames, dest, mode="overwrite", suffix=part)
-        command_outcomes(t).write.mode("overwrite").parquet(f"{dest}/outcomes")
+        write_changes(changed_tables(t), dest, mode="error")
+        command_outcomes(t).write.parquet(f"{dest}/outcomes")
     finally:
         typed.unpersist()
     return t.spark.read.parquet(f"{dest}/outcomes")

@@ -85,15 +85,11 @@ def seed_catalogs(t: Tables, dest: str | None = None) -> DataFrame:
     return rows
 
 
-def write_changes(changes: dict[str, DataFrame], dest: str, mode: str = "append",
-                  suffix: str | None = None) -> None:
-    """Write each changed table of a batch under ``dest`` (``append`` new rows, or ``overwrite``).
-
-    With ``suffix`` each table goes to its own sub-folder of the table's folder.
-    """
+def write_changes(changes: dict[str, DataFrame], dest: str, mode: str = "append") -> None:
+    """Write each changed table of a batch under ``dest`` (``append`` new rows, ``overwrite``, or
+    ``error`` if the table is there)."""
     for name, df in changes.items():
-        path = table_path(dest, name) + (f"/{suffix}" if suffix else "")
-        df.select(*SCHEMAS[name].fieldNames()).write.mode(mode).parquet(path)
+        df.select(*SCHEMAS[name].fieldNames()).write.mode(mode).parquet(table_path(dest, name))
 
 
 def scan_attachments(spark: SparkSession, folder: str) -> DataFrame:

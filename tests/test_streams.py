@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from campuslens.operators import history as H
@@ -95,20 +97,25 @@ def test_notification_stream_equals_batch(spark, data_dir):
 
 def test_apply_commands_writes_every_table(spark, data_dir):
     from campuslens.plans.batch import apply_commands
+    from campuslens.sources.io import check_schema
 
     root = f"{data_dir}/sf0.001"
     dest = tempfile.mkdtemp(prefix="run-")
     t = Tables(spark, root)
     outcomes = apply_commands(t, dest)
     assert outcomes.count() == t.commands.select("seq").distinct().count()
-    new_inc = spark.read.parquet(f"{dest}/incidents.parquet/batch")
-    accepted = outcomes.where("accepted AND kind IN ('report', 'panic')").count()
-    assert new_inc.count() == accepted
-    assert new_inc.join(t.incidents.select("id"), "id", "left_semi").count() == 0
-    notes = spark.read.parquet(f"{dest}/notifications.parquet/batch")
-    assert notes.select("id").distinct().count() == notes.count()
-    users = spark.read.parquet(f"{dest}/users.parquet/snapshot")
-    assert users.count() == t.users.count()
+    after = Tables(spark, dest)
+    accepted = {r.kind: r["count"] for r in outcomes.where("accepted").groupBy("kind").count().collect()}
+    new = {"incidents": accepted["report"] + accepted["panic"], "users": accepted["sign_up"], "ratings": accepted["rate"],
+           "messages": accepted["message"], "evidence": accepted["evidence"], "referrals": accepted["refer"]}
+    for name in (*new, "status_history", "notifications"):
+        check_schema(spark, dest, name)
+        old, now = t.table(name).select("id"), after.table(name).select("id")
+        assert now.distinct().count() == now.count() and old.exceptAll(now).count() == 0, name
+        assert now.count() > old.count() and now.count() - old.count() == new.get(name, now.count() - old.count()), name
+    with pytest.raises(AnalysisException):
+        apply_commands(Tables(spark, root), dest)
+    assert after.users.count() == t.users.count() + new["users"]
     from campuslens.plans.batch import APPLY_COMMANDS_SQL
     from tests.conftest import assert_same, duck
 

@@ -8,17 +8,24 @@ also run on DataFrames from other sources or from a stream.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslens.operators import accounts as A
 from campuslens.operators import directory as D
+from campuslens.operators import displays as V
+from campuslens.operators import flow as W
+from campuslens.operators import followup as U
 from campuslens.operators import history as H
 from campuslens.operators import incidents as I
 from campuslens.operators import lifecycle as L
 from campuslens.operators import notifications as N
 from campuslens.operators import quality as Q
 from campuslens.operators import reports as R
+from campuslens.operators.duplicates import duplicate_reports
+from campuslens.operators.support import nearest_support
 from campuslens.plans import batch as B
 from campuslens.plans.shaping import scratch_dir
 from campuslens.sources import io as IO
@@ -27,285 +34,124 @@ from campuslens.sources.tables import Tables
 from campuslens.streaming import jobs as S
 
 
-def _t(spark: SparkSession, root: str) -> Tables:
-    return Tables(spark, root)
-
-
-# Reports ----------------------------------------------------------------------
-
-def summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return R.summary(_t(spark, root))
-
-
-def first_resolution_job(spark: SparkSession, root: str) -> DataFrame:
-    return R.first_resolution(_t(spark, root))
-
-
-def resolution_hours_job(spark: SparkSession, root: str) -> DataFrame:
-    return R.resolution_hours(_t(spark, root))
-
-
-def resolution_hours_by_category_job(spark: SparkSession, root: str) -> DataFrame:
-    return R.resolution_hours_by_category(_t(spark, root))
-
-
-def count_by_category_job(spark: SparkSession, root: str) -> DataFrame:
-    return R.count_by_category(_t(spark, root))
-
-
-def count_by_urgency_job(spark: SparkSession, root: str) -> DataFrame:
-    return R.count_by_urgency(_t(spark, root))
-
-
-def count_by_status_job(spark: SparkSession, root: str) -> DataFrame:
-    return R.count_by_status(_t(spark, root))
-
-
-def count_by_category_in_range_job(spark: SparkSession, root: str, date_from=None,
-                                   date_to=None) -> DataFrame:
-    return R.count_by_category_in_range(_t(spark, root), date_from, date_to)
-
-
-def dashboard_job(spark: SparkSession, root: str) -> DataFrame:
-    return R.dashboard(_t(spark, root))
-
-
-def admin_report_job(spark: SparkSession, root: str, date_from=None, date_to=None) -> DataFrame:
-    return R.admin_report(_t(spark, root), date_from, date_to)
-
-
-def map_extent_job(spark: SparkSession, root: str) -> DataFrame:
-    return R.map_extent(_t(spark, root))
-
-
-def incident_density_job(spark: SparkSession, root: str, cell_degrees="0.001") -> DataFrame:
-    return R.incident_density(_t(spark, root), cell_degrees)
-
-
-def map_points_job(spark: SparkSession, root: str) -> DataFrame:
-    return R.map_points(_t(spark, root))
-
+def on_folder(operator: Callable[..., DataFrame], *columns: str) -> Callable[..., DataFrame]:
+    """The job that applies ``operator`` to the tables of a folder and returns its published ``columns`` (all if none are named).
 
-def geo_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return R.geo_report(_t(spark, root))
+    Further arguments go to the operator.
+    """
+    def job(spark: SparkSession, root: str, *args, **options) -> DataFrame:
+        result = operator(Tables(spark, root), *args, **options)
+        return result.select(*columns) if columns else result
 
+    job.__name__, job.__doc__ = f"{operator.__name__}_job", operator.__doc__
+    return job
 
-def rated_resolutions_job(spark: SparkSession, root: str) -> DataFrame:
-    return R.rated_resolutions(_t(spark, root))
-
-
-def ratings_by_area_job(spark: SparkSession, root: str) -> DataFrame:
-    return R.ratings_by_area(_t(spark, root))
-
-
-def reopen_rate_job(spark: SparkSession, root: str) -> DataFrame:
-    return R.reopen_rate(_t(spark, root))
-
-
-def response_time_job(spark: SparkSession, root: str) -> DataFrame:
-    return R.response_time(_t(spark, root))
 
+# Reports ----------------------------------------------------------------------
 
-def staff_workload_job(spark: SparkSession, root: str) -> DataFrame:
-    return R.staff_workload(_t(spark, root))
+summary_job = on_folder(R.summary)
+first_resolution_job = on_folder(R.first_resolution)
+resolution_hours_job = on_folder(R.resolution_hours)
+resolution_hours_by_category_job = on_folder(R.resolution_hours_by_category)
+count_by_category_job = on_folder(R.count_by_category)
+count_by_urgency_job = on_folder(R.count_by_urgency)
+count_by_status_job = on_folder(R.count_by_status)
+count_by_category_in_range_job = on_folder(R.count_by_category_in_range)
+dashboard_job = on_folder(R.dashboard)
+admin_report_job = on_folder(R.admin_report)
+map_extent_job = on_folder(R.map_extent)
+incident_density_job = on_folder(R.incident_density)
+map_points_job = on_folder(R.map_points)
+geo_report_job = on_folder(R.geo_report)
+rated_resolutions_job = on_folder(R.rated_resolutions)
+ratings_by_area_job = on_folder(R.ratings_by_area)
+reopen_rate_job = on_folder(R.reopen_rate)
+response_time_job = on_folder(R.response_time)
+staff_workload_job = on_folder(R.staff_workload)
+status_flow_job = on_folder(W.status_flow)
+daily_backlog_job = on_folder(W.daily_backlog)
+area_turnaround_job = on_folder(W.area_turnaround)
+
+# Follow-up -----------------------------------------------------------------------
+
+awaiting_reply_job = on_folder(U.awaiting_reply)
+overdue_incidents_job = on_folder(U.overdue_incidents)
+duplicate_reports_job = on_folder(duplicate_reports)
+nearest_support_job = on_folder(nearest_support)
 
 
 # Catalogs, places and people ----------------------------------------------------
 
-def active_catalog_job(spark: SparkSession, root: str) -> DataFrame:
-    return D.active_catalog(_t(spark, root))
-
-
-def active_locations_job(spark: SparkSession, root: str) -> DataFrame:
-    return D.active_locations(_t(spark, root))
-
-
-def qr_locations_job(spark: SparkSession, root: str) -> DataFrame:
-    return D.qr_locations(_t(spark, root))
-
-
-def user_profiles_job(spark: SparkSession, root: str) -> DataFrame:
-    return D.user_profiles(_t(spark, root))
-
-
-def incident_ratings_job(spark: SparkSession, root: str) -> DataFrame:
-    return D.incident_ratings(_t(spark, root))
-
-
-def incident_evidence_job(spark: SparkSession, root: str) -> DataFrame:
-    return D.incident_evidence(_t(spark, root))
-
-
-def active_staff_job(spark: SparkSession, root: str) -> DataFrame:
-    return D.active_staff(_t(spark, root))
-
-
-def user_directory_job(spark: SparkSession, root: str) -> DataFrame:
-    return D.user_directory(_t(spark, root))
-
-
-def account_access_job(spark: SparkSession, root: str) -> DataFrame:
-    return D.account_access(_t(spark, root))
-
-
-def incident_recipients_job(spark: SparkSession, root: str) -> DataFrame:
-    return D.incident_recipients(_t(spark, root))
-
-
-def notification_inbox_job(spark: SparkSession, root: str) -> DataFrame:
-    return D.notification_inbox(_t(spark, root))
+active_catalog_job = on_folder(D.active_catalog)
+active_locations_job = on_folder(D.active_locations)
+qr_locations_job = on_folder(D.qr_locations)
+user_profiles_job = on_folder(D.user_profiles)
+incident_ratings_job = on_folder(D.incident_ratings)
+incident_evidence_job = on_folder(D.incident_evidence)
+active_staff_job = on_folder(D.active_staff)
+user_directory_job = on_folder(D.user_directory)
+account_access_job = on_folder(D.account_access)
+incident_recipients_job = on_folder(D.incident_recipients)
+notification_inbox_job = on_folder(D.notification_inbox)
 
 
 # Listings and histories ---------------------------------------------------------
 
-def list_incidents_job(spark: SparkSession, root: str) -> DataFrame:
-    return I.list_incidents(_t(spark, root))
-
-
-def filter_incidents_job(spark: SparkSession, root: str, status_id=None, category_id=None,
-                         urgency_id=None) -> DataFrame:
-    return I.filter_incidents(_t(spark, root), status_id, category_id, urgency_id)
-
-
-def incidents_in_range_job(spark: SparkSession, root: str, date_from=None, date_to=None) -> DataFrame:
-    return I.incidents_in_range(_t(spark, root), date_from, date_to)
-
-
-def search_by_reporter_job(spark: SparkSession, root: str, text: str = "") -> DataFrame:
-    return I.search_by_reporter(_t(spark, root), text)
-
-
-def reporter_history_job(spark: SparkSession, root: str) -> DataFrame:
-    return I.reporter_history(_t(spark, root))
-
-
-def incident_detail_job(spark: SparkSession, root: str) -> DataFrame:
-    return I.incident_detail(_t(spark, root))
-
-
-def incidents_by_area_job(spark: SparkSession, root: str, area_id: int = 1) -> DataFrame:
-    return I.incidents_by_area(_t(spark, root), area_id)
-
-
-def incident_list_display_job(spark: SparkSession, root: str) -> DataFrame:
-    return I.incident_list_display(_t(spark, root))
+list_incidents_job = on_folder(I.list_incidents)
+filter_incidents_job = on_folder(I.filter_incidents)
+incidents_in_range_job = on_folder(I.incidents_in_range)
+search_by_reporter_job = on_folder(I.search_by_reporter)
+reporter_history_job = on_folder(I.reporter_history)
+incident_detail_job = on_folder(I.incident_detail)
+incidents_by_area_job = on_folder(I.incidents_by_area)
+incident_list_display_job = on_folder(I.incident_list_display)
+incident_detail_display_job = on_folder(V.incident_detail_display)
+rated_resolutions_display_job = on_folder(V.rated_resolutions_display)
+user_directory_display_job = on_folder(V.user_directory_display)
 
 
 def export_incident_list_json_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the listing as JSON lines under the shared checkpoint folder and read the documents back."""
     dest = scratch_dir(spark, "incident_list_json")
-    I.write_listing_json(_t(spark, root), dest)
+    I.write_listing_json(Tables(spark, root), dest)
     docs = spark.read.text(dest)
     return docs.select(F.get_json_object("value", "$.id").cast("long").alias("id"), F.col("value").alias("json"))
 
 
-def incident_dossier_job(spark: SparkSession, root: str) -> DataFrame:
-    return I.incident_dossier(_t(spark, root))
-
-
-def status_timeline_job(spark: SparkSession, root: str) -> DataFrame:
-    return H.status_timeline(_t(spark, root))
-
-
-def status_tracking_job(spark: SparkSession, root: str) -> DataFrame:
-    return H.status_tracking(_t(spark, root))
-
-
-def referral_history_job(spark: SparkSession, root: str) -> DataFrame:
-    return H.referral_history(_t(spark, root))
-
-
-def chat_thread_job(spark: SparkSession, root: str) -> DataFrame:
-    return H.chat_thread(_t(spark, root))
-
-
-def current_status_job(spark: SparkSession, root: str) -> DataFrame:
-    return H.current_status(_t(spark, root))
-
-
-def status_drift_job(spark: SparkSession, root: str) -> DataFrame:
-    return H.status_drift(_t(spark, root))
+incident_dossier_job = on_folder(I.incident_dossier)
+status_timeline_job = on_folder(H.status_timeline)
+status_tracking_job = on_folder(H.status_tracking)
+referral_history_job = on_folder(H.referral_history)
+chat_thread_job = on_folder(H.chat_thread)
+current_status_job = on_folder(H.current_status)
+status_drift_job = on_folder(H.status_drift)
 
 
 # Command batches ------------------------------------------------------------------
 
 def parse_commands_job(spark: SparkSession, root: str) -> DataFrame:
-    return parse_commands(_t(spark, root).commands)
-
-
-def register_incidents_job(spark: SparkSession, root: str) -> DataFrame:
-    return L.register_incidents(_t(spark, root)).select(
-        "seq", "accepted", "reporter_id", "category_id", "urgency_id", "location_id", "created_at")
-
-
-def register_panic_alerts_job(spark: SparkSession, root: str) -> DataFrame:
-    return L.register_panic_alerts(_t(spark, root)).select("seq", "accepted", "reporter_id", "lat", "lon")
-
-
-def change_status_job(spark: SparkSession, root: str) -> DataFrame:
-    return L.change_status(_t(spark, root)).select(
-        "seq", "accepted", "incident_id", "status_id", "actor_id", "comment")
-
-
-def refer_incidents_job(spark: SparkSession, root: str) -> DataFrame:
-    return L.refer_incidents(_t(spark, root)).select(
-        "seq", "accepted", "incident_id", "area_id", "actor_id", "comment")
-
-
-def reopen_incidents_job(spark: SparkSession, root: str) -> DataFrame:
-    return L.reopen_incidents(_t(spark, root)).select("seq", "accepted", "incident_id", "actor_id", "comment")
-
-
-def register_ratings_job(spark: SparkSession, root: str) -> DataFrame:
-    return L.register_ratings(_t(spark, root)).select("seq", "accepted", "incident_id", "score", "comment")
-
-
-def post_messages_job(spark: SparkSession, root: str) -> DataFrame:
-    return L.post_messages(_t(spark, root)).select("seq", "accepted", "incident_id", "author_id", "body")
-
-
-def register_evidence_job(spark: SparkSession, root: str) -> DataFrame:
-    return L.register_evidence(_t(spark, root)).select("seq", "accepted", "incident_id", "extension")
-
-
-def register_users_job(spark: SparkSession, root: str) -> DataFrame:
-    return A.register_users(_t(spark, root)).select("seq", "accepted", "reason")
-
-
-def set_user_active_job(spark: SparkSession, root: str) -> DataFrame:
-    return A.set_user_active(_t(spark, root))
-
-
-def update_profiles_job(spark: SparkSession, root: str) -> DataFrame:
-    return A.update_profiles(_t(spark, root))
-
-
-def set_profile_photos_job(spark: SparkSession, root: str) -> DataFrame:
-    return A.set_profile_photos(_t(spark, root)).select("user_id", "extension")
-
-
-def set_push_tokens_job(spark: SparkSession, root: str) -> DataFrame:
-    return A.set_push_tokens(_t(spark, root)).select("user_id", "push_token")
-
-
-def mark_notifications_read_job(spark: SparkSession, root: str) -> DataFrame:
-    return A.mark_notifications_read(_t(spark, root))
-
-
-def match_recovery_codes_job(spark: SparkSession, root: str) -> DataFrame:
-    return A.match_recovery_codes(_t(spark, root))
-
-
-def notify_reporters_job(spark: SparkSession, root: str) -> DataFrame:
-    return N.notify_reporters(_t(spark, root)).select("seq", "user_id", "event", "is_read")
-
-
-def notify_staff_job(spark: SparkSession, root: str) -> DataFrame:
-    return N.notify_staff(_t(spark, root)).select("seq", "user_id", "is_read")
-
-
-def push_outbox_job(spark: SparkSession, root: str) -> DataFrame:
-    return N.push_outbox(_t(spark, root)).select("seq", "user_id", "audience", "token")
+    return parse_commands(Tables(spark, root).commands)
+
+
+register_incidents_job = on_folder(
+    L.register_incidents, "seq", "accepted", "reporter_id", "category_id", "urgency_id", "location_id", "created_at")
+register_panic_alerts_job = on_folder(L.register_panic_alerts, "seq", "accepted", "reporter_id", "lat", "lon")
+change_status_job = on_folder(L.change_status, "seq", "accepted", "incident_id", "status_id", "actor_id", "comment")
+refer_incidents_job = on_folder(L.refer_incidents, "seq", "accepted", "incident_id", "area_id", "actor_id", "comment")
+reopen_incidents_job = on_folder(L.reopen_incidents, "seq", "accepted", "incident_id", "actor_id", "comment")
+register_ratings_job = on_folder(L.register_ratings, "seq", "accepted", "incident_id", "score", "comment")
+post_messages_job = on_folder(L.post_messages, "seq", "accepted", "incident_id", "author_id", "body")
+register_evidence_job = on_folder(L.register_evidence, "seq", "accepted", "incident_id", "extension")
+register_users_job = on_folder(A.register_users, "seq", "accepted", "reason")
+set_user_active_job = on_folder(A.set_user_active)
+update_profiles_job = on_folder(A.update_profiles)
+set_profile_photos_job = on_folder(A.set_profile_photos, "user_id", "extension")
+set_push_tokens_job = on_folder(A.set_push_tokens, "user_id", "push_token")
+mark_notifications_read_job = on_folder(A.mark_notifications_read)
+match_recovery_codes_job = on_folder(A.match_recovery_codes)
+notify_reporters_job = on_folder(N.notify_reporters, "seq", "user_id", "event", "is_read")
+notify_staff_job = on_folder(N.notify_staff, "seq", "user_id", "is_read")
+push_outbox_job = on_folder(N.push_outbox, "seq", "user_id", "audience", "token")
 
 
 # Loading, quality and exports ------------------------------------------------------
@@ -317,16 +163,15 @@ def load_tables_job(spark: SparkSession, root: str) -> DataFrame:
 
 def seed_catalogs_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the five catalogs as tables under the shared checkpoint folder."""
-    return IO.seed_catalogs(_t(spark, root), scratch_dir(spark, "catalogs"))
+    return IO.seed_catalogs(Tables(spark, root), scratch_dir(spark, "catalogs"))
 
 
 def apply_commands_job(spark: SparkSession, root: str) -> DataFrame:
     """Decide the whole command feed and write every changed table under the shared checkpoint folder."""
-    return B.apply_commands(_t(spark, root), scratch_dir(spark, "applied"))
+    return B.apply_commands(Tables(spark, root), scratch_dir(spark, "applied"))
 
 
-def check_constraints_job(spark: SparkSession, root: str) -> DataFrame:
-    return Q.check_constraints(_t(spark, root))
+check_constraints_job = on_folder(Q.check_constraints)
 
 
 # Streams ------------------------------------------------------------------------

@@ -69,8 +69,12 @@ SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# The tables that the service exports.
 TABLE_NAMES = tuple(SCHEMAS)
 
+# Target hours per urgency, a settings table kept by the staff beside the exports.
+SCHEMAS["urgency_targets"] = _schema(("urgency_id", LONG), ("target_hours", INT))
+
 # Catalog kinds held together in the catalogs table.
 CATALOG_KINDS = ("role", "area", "category", "urgency", "status")
 

@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from campuslens.schema import TABLE_NAMES
+from campuslens.schema import SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -42,7 +42,7 @@ def duck(root: str):
     import duckdb
 
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 

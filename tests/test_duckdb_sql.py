@@ -6,6 +6,9 @@ import pytest
 
 from campuslens.operators import accounts as A
 from campuslens.operators import directory as D
+from campuslens.operators import displays as V
+from campuslens.operators import flow as W
+from campuslens.operators import followup as U
 from campuslens.operators import history as H
 from campuslens.operators import incidents as I
 from campuslens.operators import lifecycle as L
@@ -60,6 +63,14 @@ CASES = [
     (H.chat_thread, H.CHAT_THREAD_SQL),
     (H.current_status, H.CURRENT_STATUS_SQL),
     (H.status_drift, H.STATUS_DRIFT_SQL),
+    (W.status_flow, W.STATUS_FLOW_SQL),
+    (W.daily_backlog, W.DAILY_BACKLOG_SQL),
+    (W.area_turnaround, W.AREA_TURNAROUND_SQL),
+    (U.awaiting_reply, U.AWAITING_REPLY_SQL),
+    (U.overdue_incidents, U.OVERDUE_INCIDENTS_SQL),
+    (V.incident_detail_display, V.INCIDENT_DETAIL_DISPLAY_SQL),
+    (V.rated_resolutions_display, V.RATED_RESOLUTIONS_DISPLAY_SQL),
+    (V.user_directory_display, V.USER_DIRECTORY_DISPLAY_SQL),
     (lambda t: parse_commands(t.commands), PARSE_COMMANDS_SQL),
 ]
 

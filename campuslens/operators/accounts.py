@@ -17,7 +17,7 @@ from campuslens.functions.text import image_extension, loose, stored_file_name
 from campuslens.operators.lifecycle import _decide, _flag_known, _with_new_ids, commands_of
 from campuslens.plans.shaping import cut_lineage
 from campuslens.sources.commands import duck_commands_sql
-from campuslens.sources.tables import Tables
+from campuslens.sources.tables import Tables, per_bundle
 
 
 def _latest_per_user(df: DataFrame, fields: list[str]) -> DataFrame:
@@ -33,6 +33,7 @@ def _known_users(t: Tables, df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- sign-ups
 
+@per_bundle
 def register_users(t: Tables) -> DataFrame:
     """Decide sign-ups in feed order: ``seq, accepted, reason``.
 
@@ -117,6 +118,7 @@ def register_users_changes(t: Tables) -> dict[str, DataFrame]:
 
 # ---------------------------------------------------------------- activation and profiles
 
+@per_bundle
 def set_user_active_commands(t: Tables) -> DataFrame:
     """Activation commands with ``accepted`` and ``reason``; nobody may change their own account."""
     c = commands_of(t, "set_active")
@@ -150,6 +152,7 @@ def set_user_active_changes(t: Tables) -> dict[str, DataFrame]:
 PROFILE_FIELDS = ["first_name", "last_name", "phone", "emergency_name", "emergency_phone"]
 
 
+@per_bundle
 def update_profiles_commands(t: Tables) -> DataFrame:
     """Profile commands with ``accepted``; both names are required."""
     return _decide(commands_of(t, "profile"), [])
@@ -167,10 +170,16 @@ def update_profiles_changes(t: Tables) -> dict[str, DataFrame]:
     return {"users": _rewrite_users(t, latest, PROFILE_FIELDS)}
 
 
+@per_bundle
+def set_profile_photos_commands(t: Tables) -> DataFrame:
+    """Photo uploads with ``accepted`` and ``reason``; only images are accepted."""
+    c = commands_of(t, "photo").withColumn("extension", image_extension(F.col("file_name")))
+    return _decide(c, [(F.col("extension").isNotNull(), "not_an_image")])
+
+
 def set_profile_photos(t: Tables) -> DataFrame:
     """New photo extension per known user: ``user_id, extension`` (last accepted upload wins)."""
-    c = commands_of(t, "photo").withColumn("extension", image_extension(F.col("file_name")))
-    ok = _decide(c, [(F.col("extension").isNotNull(), "not_an_image")]).where("accepted")
+    ok = set_profile_photos_commands(t).where("accepted")
     return _latest_per_user(_known_users(t, ok), ["extension", "seq", "at"]) \
         .select("user_id", "extension", F.col("seq").alias("_seq"), "at")
 
@@ -182,9 +191,15 @@ def set_profile_photos_changes(t: Tables) -> dict[str, DataFrame]:
     return {"users": _rewrite_users(t, latest, ["photo"])}
 
 
+@per_bundle
+def set_push_tokens_commands(t: Tables) -> DataFrame:
+    """Token commands with ``accepted`` and ``reason``."""
+    return _decide(commands_of(t, "push_token"), [])
+
+
 def set_push_tokens(t: Tables) -> DataFrame:
     """Latest push token per known user: ``user_id, push_token`` (not trimmed)."""
-    ok = _decide(commands_of(t, "push_token"), []).where("accepted")
+    ok = set_push_tokens_commands(t).where("accepted")
     return _latest_per_user(_known_users(t, ok), ["push_token", "at"])
 
 
@@ -192,13 +207,19 @@ def set_push_tokens_changes(t: Tables) -> dict[str, DataFrame]:
     return {"users": _rewrite_users(t, set_push_tokens(t), ["push_token"])}
 
 
+@per_bundle
+def mark_notifications_read_commands(t: Tables) -> DataFrame:
+    """Read receipts with ``accepted`` and ``reason``."""
+    return _decide(commands_of(t, "mark_read"), [])
+
+
 def mark_notifications_read(t: Tables) -> DataFrame:
     """The notifications with read flags applied: ``id, is_read``; idempotent.
 
     Named ids are reduced to distinct ids first, then left joined, so marking
     twice or marking unknown ids changes nothing.
     """
-    named = (commands_of(t, "mark_read").where("valid")
+    named = (mark_notifications_read_commands(t).where("accepted")
              .select(F.col("notification_id").alias("id")).distinct().withColumn("_hit", F.lit(True)))
     return (t.notifications.join(named, "id", "left")
             .select("id", F.when(F.col("_hit"), F.lit(1)).otherwise(F.col("is_read")).alias("is_read")))

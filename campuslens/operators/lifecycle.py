@@ -15,6 +15,8 @@ adaptive execution splits such a hot partition of a sort-merge join.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -232,47 +234,48 @@ def reopen_incidents(t: Tables) -> DataFrame:
                     "reason", "at")
 
 
-@per_bundle
-def status_events(t: Tables) -> DataFrame:
-    """Accepted status writes from status changes, referrals and reopenings.
+STATUS_KINDS = ("set_status", "refer", "reopen")
+
+
+def status_events(t: Tables, kinds: tuple[str, ...] = STATUS_KINDS) -> DataFrame:
+    """Accepted status writes from status changes, referrals and reopenings, or some of these.
 
     Columns ``seq, at, incident_id, status_id, area_id, actor_id, comment``.
     """
-    sc = change_status(t).where("accepted").select(
-        "seq", "at", "incident_id", "status_id", F.lit(None).cast("long").alias("area_id"),
-        "actor_id", "comment")
-    rf = refer_incidents(t).where("accepted").select(
-        "seq", "at", "incident_id", F.lit(REFERRED).cast("long").alias("status_id"), "area_id",
-        "actor_id", "comment")
-    ro = reopen_incidents(t).where("accepted").select(
-        "seq", "at", "incident_id", F.lit(REOPENED).cast("long").alias("status_id"),
-        F.lit(None).cast("long").alias("area_id"), "actor_id", "comment")
-    return sc.unionByName(rf).unionByName(ro)
-
-
-def status_changes(t: Tables) -> dict[str, DataFrame]:
+    no_area = F.lit(None).cast("long").alias("area_id")
+    fields = {"set_status": (change_status, F.col("status_id"), no_area),
+              "refer": (refer_incidents, F.lit(REFERRED).cast("long").alias("status_id"), F.col("area_id")),
+              "reopen": (reopen_incidents, F.lit(REOPENED).cast("long").alias("status_id"), no_area)}
+    return reduce(DataFrame.unionByName, [
+        decide(t).where("accepted").select("seq", "at", "incident_id", status, area, "actor_id", "comment")
+        for decide, status, area in (fields[kind] for kind in kinds)])
+
+
+def status_changes(t: Tables, kinds: tuple[str, ...] = STATUS_KINDS) -> dict[str, DataFrame]:
     """History rows, new referrals and the rewritten ``incidents`` table for a batch of status writes.
 
     Each incident takes the status of its accepted write with the highest
     ``seq`` (``max_by``, combined map-side, so a busy incident stays cheap);
     ``updated_at`` is that write's time.
     """
-    ev = status_events(t)
-    history = _with_new_ids(ev.select("seq", "incident_id", "status_id", "area_id", "actor_id", "comment",
-                                      F.col("at").alias("changed_at")), t.id_source("status_history")).drop("seq")
-    refs = _with_new_ids(
-        refer_incidents(t).where("accepted").select(
-            "seq", "incident_id", "area_id", F.lit(1).alias("active"), F.col("at").alias("referred_at")),
-        t.id_source("referrals")).drop("seq")
+    ev = status_events(t, kinds)
+    changes = {"status_history": _with_new_ids(
+        ev.select("seq", "incident_id", "status_id", "area_id", "actor_id", "comment", F.col("at").alias("changed_at")),
+        t.id_source("status_history")).drop("seq")}
+    if "refer" in kinds:
+        changes["referrals"] = _with_new_ids(
+            refer_incidents(t).where("accepted").select(
+                "seq", "incident_id", "area_id", F.lit(1).alias("active"), F.col("at").alias("referred_at")),
+            t.id_source("referrals")).drop("seq")
     last = (ev.groupBy("incident_id")
             .agg(F.max_by(F.struct("status_id", "at"), "seq").alias("_last"))
             .select(F.col("incident_id").alias("id"), F.col("_last.status_id").alias("_new_status"),
                     F.col("_last.at").alias("_new_at")))
-    incidents = (t.incidents.join(last, "id", "left")
-                 .withColumn("status_id", F.coalesce("_new_status", "status_id"))
-                 .withColumn("updated_at", F.coalesce("_new_at", "updated_at"))
-                 .drop("_new_status", "_new_at"))
-    return {"status_history": history, "referrals": refs, "incidents": incidents}
+    changes["incidents"] = (t.incidents.join(last, "id", "left")
+                            .withColumn("status_id", F.coalesce("_new_status", "status_id"))
+                            .withColumn("updated_at", F.coalesce("_new_at", "updated_at"))
+                            .drop("_new_status", "_new_at"))
+    return changes
 
 
 # ---------------------------------------------------------------- ratings

@@ -3,6 +3,8 @@ fan-out for panic alerts, and the push outbox.  Nothing is delivered."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,44 +31,47 @@ def _reporter_of(t: Tables) -> DataFrame:
     return t.incidents.select(F.col("id").alias("incident_id"), F.col("reporter_id").alias("user_id"))
 
 
+# Command kinds that notify the reporter.
+NOTIFYING = ("report", "panic", "set_status", "refer", "message")
+
+
+def _statuses(t: Tables) -> DataFrame:
+    return t.dim("status").select(F.col("id").alias("status_id"),
+                                  F.when(F.col("active") == 1, F.col("name")).otherwise(F.lit("")).alias("_status_name"))
+
+
+def _events(t: Tables, kind: str) -> DataFrame:
+    """Accepted commands of one kind that notify a reporter: ``seq, at, user_id, event, body``."""
+    if kind in ("report", "panic"):
+        decide, text = (L.register_incidents, REPORT_RECEIVED) if kind == "report" else (L.register_panic_alerts, ALERT_RECEIVED)
+        return decide(t).where("accepted").select(
+            "seq", "at", F.col("reporter_id").alias("user_id"), F.lit(kind).alias("event"), F.lit(text).alias("body"))
+    incident, author = F.col("incident_id"), F.lit(None).cast("long")
+    if kind == "set_status":
+        rows = L.change_status(t).where("accepted").join(_statuses(t), "status_id", "left")
+        body = F.format_string(STATUS_CHANGED, incident, F.coalesce("_status_name", F.lit("")))
+    elif kind == "refer":
+        rows, body = L.refer_incidents(t).where("accepted"), F.format_string(REFERRED, incident)
+    else:
+        rows, body = L.post_messages(t).where(F.col("accepted") & (F.col("channel") == "web")), F.format_string(NEW_MESSAGE, incident)
+        author = F.col("author_id")
+    return (rows.select("seq", "at", "incident_id", author.alias("author_id"), F.lit(kind).alias("event"), body.alias("body"))
+            .join(_reporter_of(t), "incident_id")
+            .where(F.col("author_id").isNull() | (F.col("author_id") != F.col("user_id")))
+            .select("seq", "at", "user_id", "event", "body"))
+
+
 @per_bundle
-def notify_reporters(t: Tables) -> DataFrame:
-    """One unread notification for the reporter per qualifying accepted command.
+def notify_reporters(t: Tables, kinds: tuple[str, ...] = NOTIFYING) -> DataFrame:
+    """One unread notification for the reporter per qualifying accepted command of ``kinds``.
 
     Columns ``seq, user_id, event, is_read, body, created_at``.  Reports and
     panic alerts notify their author; status changes and referrals notify the
     incident's reporter; web messages notify the reporter unless the reporter
     wrote them.  Inactive reporters are notified too.
     """
-    reports = L.register_incidents(t).where("accepted").select(
-        "seq", "at", F.col("reporter_id").alias("user_id"), F.lit("report").alias("event"),
-        F.lit(REPORT_RECEIVED).alias("body"))
-    panics = L.register_panic_alerts(t).where("accepted").select(
-        "seq", "at", F.col("reporter_id").alias("user_id"), F.lit("panic").alias("event"),
-        F.lit(ALERT_RECEIVED).alias("body"))
-    statuses = t.dim("status").select(
-        F.col("id").alias("status_id"),
-        F.when(F.col("active") == 1, F.col("name")).otherwise(F.lit("")).alias("_status_name"))
-    changed = (L.change_status(t).where("accepted")
-               .join(statuses, "status_id", "left")
-               .select("seq", "at", "incident_id", F.lit("set_status").alias("event"),
-                       F.format_string(STATUS_CHANGED, F.col("incident_id"),
-                                       F.coalesce("_status_name", F.lit(""))).alias("body")))
-    referred = L.refer_incidents(t).where("accepted").select(
-        "seq", "at", "incident_id", F.lit("refer").alias("event"),
-        F.format_string(REFERRED, F.col("incident_id")).alias("body"))
-    web = L.post_messages(t).where(F.col("accepted") & (F.col("channel") == "web")).select(
-        "seq", "at", "incident_id", "author_id", F.lit("message").alias("event"),
-        F.format_string(NEW_MESSAGE, F.col("incident_id")).alias("body"))
-    about_incident = (changed.withColumn("author_id", F.lit(None).cast("long"))
-                      .unionByName(referred.withColumn("author_id", F.lit(None).cast("long")))
-                      .unionByName(web)
-                      .join(_reporter_of(t), "incident_id")
-                      .where(F.col("author_id").isNull() | (F.col("author_id") != F.col("user_id")))
-                      .select("seq", "at", "user_id", "event", "body"))
-    return (reports.unionByName(panics).unionByName(about_incident)
-            .select("seq", "user_id", "event", F.lit(0).alias("is_read"), "body",
-                    F.col("at").alias("created_at")))
+    return reduce(DataFrame.unionByName, [_events(t, kind) for kind in kinds]).select(
+        "seq", "user_id", "event", F.lit(0).alias("is_read"), "body", F.col("at").alias("created_at"))
 
 
 def notify_staff(t: Tables, roles=STAFF_ROLES) -> DataFrame:
@@ -82,28 +87,45 @@ def notify_staff(t: Tables, roles=STAFF_ROLES) -> DataFrame:
                     F.format_string(STAFF_ALERT, F.col("seq")).alias("body"), F.col("at").alias("created_at")))
 
 
-def notifications_changes(t: Tables) -> dict[str, DataFrame]:
-    """New ``notifications`` rows for reporters and staff, with dense ids after the current maximum."""
-    rows = (notify_reporters(t).select("seq", F.lit(0).alias("_aud"), "user_id", "body", "created_at", "is_read")
-            .unionByName(notify_staff(t).select("seq", F.lit(1).alias("_aud"), "user_id", "body",
-                                                "created_at", "is_read")))
-    with_base = rows.withColumn("_base", L.next_id_base(t.id_source("notifications")))
-    return {"notifications": dense_ids(with_base, ["seq", "_aud", "user_id"], "_base")
+@per_bundle
+def notices(t: Tables, kinds: tuple[str, ...] = NOTIFYING, audience: str | None = None) -> DataFrame:
+    """New notifications for reporters and staff, or one ``audience`` of these.
+
+    Columns ``seq, user_id, audience, event, is_read, title, body, created_at``.
+    """
+    parts = []
+    if audience != "staff":
+        parts.append(notify_reporters(t, kinds).withColumns({"audience": F.lit("reporter"), "title": F.lit(PUSH_TITLE)}))
+    if audience != "reporter" and "panic" in kinds:
+        parts.append(notify_staff(t).withColumns({"audience": F.lit("staff"), "title": F.lit(STAFF_PUSH_TITLE), "event": F.lit("panic")}))
+    return reduce(DataFrame.unionByName, parts).select("seq", "user_id", "audience", "event", "is_read", "title", "body", "created_at")
+
+
+def notification_rows(t: Tables, told: DataFrame) -> dict[str, DataFrame]:
+    """New ``notifications`` rows for ``notices``, with dense ids after the current maximum."""
+    with_base = told.withColumn("_base", L.next_id_base(t.id_source("notifications")))
+    return {"notifications": dense_ids(with_base, ["seq", "audience", "user_id"], "_base")
             .select("id", "user_id", "body", "created_at", "is_read")}
 
 
-def push_outbox(t: Tables) -> DataFrame:
-    """Pushes to send for new notifications: ``seq, user_id, audience, token, title, body``.
+def notifications_changes(t: Tables) -> dict[str, DataFrame]:
+    """New ``notifications`` rows for everything that a batch of commands tells reporters and staff."""
+    return notification_rows(t, notices(t))
+
+
+def outbox(t: Tables, told: DataFrame) -> DataFrame:
+    """Pushes to send for ``notices``: ``seq, user_id, audience, token, title, body``.
 
     Only recipients with a push token that is neither NULL nor empty get a row.
     """
-    rows = (notify_reporters(t).select("seq", "user_id", F.lit("reporter").alias("audience"),
-                                       F.lit(PUSH_TITLE).alias("title"), "body")
-            .unionByName(notify_staff(t).select("seq", "user_id", F.lit("staff").alias("audience"),
-                                                F.lit(STAFF_PUSH_TITLE).alias("title"), "body")))
     tokens = t.users.where(F.length("push_token") > 0).select(F.col("id").alias("user_id"),
                                                               F.col("push_token").alias("token"))
-    return rows.join(tokens, "user_id").select("seq", "user_id", "audience", "token", "title", "body")
+    return told.join(tokens, "user_id").select("seq", "user_id", "audience", "token", "title", "body")
+
+
+def push_outbox(t: Tables) -> DataFrame:
+    """Pushes to send for everything that a batch of commands tells reporters and staff."""
+    return outbox(t, notices(t))
 
 
 # Equivalent DuckDB SQL, written from the rules above without the Spark code; the tests compare both.

@@ -20,6 +20,11 @@ _DECISIONS = (
     ("message", L.post_messages), ("evidence", L.register_evidence), ("sign_up", A.register_users),
     ("set_active", A.set_user_active_commands), ("profile", A.update_profiles_commands),
 )
+# Decisions that count only for what they change.
+_QUIET_DECISIONS = (
+    ("photo", A.set_profile_photos_commands), ("push_token", A.set_push_tokens_commands),
+    ("mark_read", A.mark_notifications_read_commands),
+)
 
 
 def command_outcomes(t: Tables) -> DataFrame:
@@ -72,14 +77,20 @@ def apply_commands(t: Tables, dest: str) -> DataFrame:
 
     Each changed table is written whole, so ``Tables(spark, dest)`` reads it as
     it is after the batch.  ``dest`` must not hold these tables yet: nothing is
-    replaced, so a batch can't destroy the tables that it reads.  Returns the
-    outcomes, as written to ``dest/outcomes``.
+    replaced, so a batch can't destroy the tables that it reads.  Every kind of
+    command is decided once, and all tables derive from the stored decisions.
+    Returns the outcomes, as written to ``dest/outcomes``; ``dest/outbox`` holds
+    the pushes to send.
     """
-    # The parsed feed feeds every write below; keep it for the duration of the run
-    # (lost blocks are recomputed from the feed) instead of parsing it per write.
+    # The parsed feed feeds every decision; keep it for the duration of the run
+    # (lost blocks are recomputed from the feed) instead of parsing it per kind.
     typed = t.typed_commands().persist()
     try:
+        for kind, decide in _DECISIONS + _QUIET_DECISIONS:
+            t.settle(decide, f"{dest}/decisions/{kind}")
+        t.settle(N.notices, f"{dest}/notices")
         write_changes(changed_tables(t), dest, mode="error")
+        N.push_outbox(t).write.parquet(f"{dest}/outbox")
         command_outcomes(t).write.parquet(f"{dest}/outcomes")
     finally:
         typed.unpersist()

@@ -8,12 +8,14 @@ also run on DataFrames from other sources or from a stream.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslens.operators import accounts as A
+from campuslens.operators import archive as X
 from campuslens.operators import directory as D
 from campuslens.operators import displays as V
 from campuslens.operators import flow as W
@@ -24,15 +26,19 @@ from campuslens.operators import lifecycle as L
 from campuslens.operators import notifications as N
 from campuslens.operators import quality as Q
 from campuslens.operators import reports as R
+from campuslens.operators import suggestions as G
 from campuslens.operators.duplicates import duplicate_reports
 from campuslens.operators.support import nearest_support
 from campuslens.plans import batch as B
+from campuslens.plans.commands import command_job, notice_job
 from campuslens.plans.shaping import scratch_dir
 from campuslens.sources import io as IO
 from campuslens.sources.commands import parse_commands
 from campuslens.sources.tables import Tables
 from campuslens.streaming import jobs as S
 
+log = logging.getLogger(__name__)
+
 
 def on_folder(operator: Callable[..., DataFrame], *columns: str) -> Callable[..., DataFrame]:
     """The job that applies ``operator`` to the tables of a folder and returns its published ``columns`` (all if none are named).
@@ -77,9 +83,27 @@ area_turnaround_job = on_folder(W.area_turnaround)
 awaiting_reply_job = on_folder(U.awaiting_reply)
 overdue_incidents_job = on_folder(U.overdue_incidents)
 duplicate_reports_job = on_folder(duplicate_reports)
-nearest_support_job = on_folder(nearest_support)
 
 
+def suggest_category_job(spark: SparkSession, root: str) -> DataFrame:
+    """Suggest categories, after reporting how often suggestions are right on incidents set aside."""
+    t = Tables(spark, root)
+    measured = G.suggestion_accuracy(t).first()
+    log.info("suggested categories are right for %d of %d incidents set aside", measured.right, measured.held_out)
+    return G.suggest_category(t)
+
+
+def archive_incidents_job(spark: SparkSession, root: str, archive: str | None = None, live: str | None = None,
+                          before: str = X.BEFORE) -> DataFrame:
+    """Move long-finished incidents to ``archive`` and write the live tables without them to ``live``, a new folder.
+
+    Without these, both are new folders under the shared checkpoint folder.
+    """
+    return X.archive_incidents(Tables(spark, root), archive or scratch_dir(spark, "archive"), live or scratch_dir(spark, "live"), before)
+
+
+nearest_support_job = on_folder(nearest_support)
+
 # Catalogs, places and people ----------------------------------------------------
 
 active_catalog_job = on_folder(D.active_catalog)
@@ -133,25 +157,40 @@ def parse_commands_job(spark: SparkSession, root: str) -> DataFrame:
     return parse_commands(Tables(spark, root).commands)
 
 
-register_incidents_job = on_folder(
-    L.register_incidents, "seq", "accepted", "reporter_id", "category_id", "urgency_id", "location_id", "created_at")
-register_panic_alerts_job = on_folder(L.register_panic_alerts, "seq", "accepted", "reporter_id", "lat", "lon")
-change_status_job = on_folder(L.change_status, "seq", "accepted", "incident_id", "status_id", "actor_id", "comment")
-refer_incidents_job = on_folder(L.refer_incidents, "seq", "accepted", "incident_id", "area_id", "actor_id", "comment")
-reopen_incidents_job = on_folder(L.reopen_incidents, "seq", "accepted", "incident_id", "actor_id", "comment")
-register_ratings_job = on_folder(L.register_ratings, "seq", "accepted", "incident_id", "score", "comment")
-post_messages_job = on_folder(L.post_messages, "seq", "accepted", "incident_id", "author_id", "body")
-register_evidence_job = on_folder(L.register_evidence, "seq", "accepted", "incident_id", "extension")
-register_users_job = on_folder(A.register_users, "seq", "accepted", "reason")
-set_user_active_job = on_folder(A.set_user_active)
-update_profiles_job = on_folder(A.update_profiles)
-set_profile_photos_job = on_folder(A.set_profile_photos, "user_id", "extension")
-set_push_tokens_job = on_folder(A.set_push_tokens, "user_id", "push_token")
-mark_notifications_read_job = on_folder(A.mark_notifications_read)
+register_incidents_job = command_job(
+    "report", L.register_incidents, L.register_incidents_changes,
+    "seq", "accepted", "reporter_id", "category_id", "urgency_id", "location_id", "created_at")
+register_panic_alerts_job = command_job(
+    "panic", L.register_panic_alerts, L.register_panic_alerts_changes, "seq", "accepted", "reporter_id", "lat", "lon")
+change_status_job = command_job(
+    "set_status", L.change_status, lambda t: L.status_changes(t, ("set_status",)),
+    "seq", "accepted", "incident_id", "status_id", "actor_id", "comment")
+refer_incidents_job = command_job(
+    "refer", L.refer_incidents, lambda t: L.status_changes(t, ("refer",)),
+    "seq", "accepted", "incident_id", "area_id", "actor_id", "comment")
+reopen_incidents_job = command_job(
+    "reopen", L.reopen_incidents, lambda t: L.status_changes(t, ("reopen",)), "seq", "accepted", "incident_id", "actor_id", "comment")
+register_ratings_job = command_job(
+    "rate", L.register_ratings, L.register_ratings_changes, "seq", "accepted", "incident_id", "score", "comment")
+post_messages_job = command_job(
+    "message", L.post_messages, L.post_messages_changes, "seq", "accepted", "incident_id", "author_id", "body")
+register_evidence_job = command_job(
+    "evidence", L.register_evidence, L.register_evidence_changes, "seq", "accepted", "incident_id", "extension")
+register_users_job = command_job("sign_up", A.register_users, A.register_users_changes, "seq", "accepted", "reason")
+set_user_active_job = command_job(
+    "set_active", A.set_user_active_commands, A.set_user_active_changes, "user_id", "active", result=A.set_user_active)
+update_profiles_job = command_job(
+    "profile", A.update_profiles_commands, A.update_profiles_changes, "user_id", *A.PROFILE_FIELDS, result=A.update_profiles)
+set_profile_photos_job = command_job(
+    "photo", A.set_profile_photos_commands, A.set_profile_photos_changes, "user_id", "extension", result=A.set_profile_photos)
+set_push_tokens_job = command_job(
+    "push_token", A.set_push_tokens_commands, A.set_push_tokens_changes, "user_id", "push_token", result=A.set_push_tokens)
+mark_notifications_read_job = command_job(
+    "mark_read", A.mark_notifications_read_commands, A.mark_notifications_read_changes, "id", "is_read", result=A.mark_notifications_read)
+notify_reporters_job = notice_job(N.NOTIFYING, "reporter", "seq", "user_id", "event", "is_read")
+notify_staff_job = notice_job(("panic",), "staff", "seq", "user_id", "is_read")
+push_outbox_job = notice_job(N.NOTIFYING, None, "seq", "user_id", "audience", "token")
 match_recovery_codes_job = on_folder(A.match_recovery_codes)
-notify_reporters_job = on_folder(N.notify_reporters, "seq", "user_id", "event", "is_read")
-notify_staff_job = on_folder(N.notify_staff, "seq", "user_id", "is_read")
-push_outbox_job = on_folder(N.push_outbox, "seq", "user_id", "audience", "token")
 
 
 # Loading, quality and exports ------------------------------------------------------

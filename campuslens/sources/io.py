@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -85,6 +86,16 @@ def seed_catalogs(t: Tables, dest: str | None = None) -> DataFrame:
     return rows
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None before anything was written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_changes(changes: dict[str, DataFrame], dest: str, mode: str = "append") -> None:
     """Write each changed table of a batch under ``dest`` (``append`` new rows, ``overwrite``, or
     ``error`` if the table is there)."""

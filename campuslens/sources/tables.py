@@ -55,9 +55,10 @@ class Tables:
         """A bundle with some tables swapped for other DataFrames."""
         out = Tables(self.spark, self.root, {**self._frames, **frames})
         out._id_sources = dict(self._id_sources)
+        if "commands" not in frames:
+            out._typed = self._typed
         return out
 
-
     def with_id_sources(self, **frames: DataFrame) -> "Tables":
         """A bundle whose new row ids count from the largest id of these frames.
 
@@ -83,6 +84,12 @@ class Tables:
             self._memo[key] = build()
         return self._memo[key]
 
+    def settle(self, operator, path: str) -> DataFrame:
+        """Store the result of ``operator`` at ``path`` and read it from there, also wherever this bundle derives more from it."""
+        operator(self).write.parquet(path)
+        self._memo[_memo_key(operator)] = stored = self.spark.read.parquet(path)
+        return stored
+
     def typed_commands(self) -> DataFrame:
         """The command feed parsed and deduplicated, built once per bundle.
 
@@ -116,6 +123,10 @@ class Tables:
         return self.locations
 
 
+def _memo_key(fn) -> str:
+    return f"{fn.__module__}.{fn.__qualname__}"
+
+
 def per_bundle(fn):
     """Build ``fn(t)`` once per bundle when it is called without further arguments."""
 
@@ -123,6 +134,6 @@ def per_bundle(fn):
     def wrapper(t: "Tables", *args, **kwargs):
         if args or kwargs:
             return fn(t, *args, **kwargs)
-        return t.memo(f"{fn.__module__}.{fn.__qualname__}", lambda: fn(t))
+        return t.memo(_memo_key(fn), lambda: fn(t))
 
     return wrapper

@@ -1,10 +1,11 @@
 """Streaming jobs over file sources, with checkpointed restarts.
 
-Every job reads new files of one table from a folder (``pathGlobFilter``
-selects the table), so the same code runs on a landing folder that grows
-over time.  Outputs are written so that a replayed micro-batch is harmless:
-file sinks keep their own commit log, and ``foreachBatch`` writers overwrite
-one folder per batch id.  Client-supplied times are never used to drop rows.
+Every job reads new files of one table from a folder, so the same code runs on
+a landing folder that grows over time.  Commands that are delivered again are
+dropped by keyed state, however late they come.  Outputs are written so that a
+replayed micro-batch is harmless: file sinks keep their own commit log, and
+``foreachBatch`` writers overwrite one folder per batch id.  Client-supplied
+times are never used to drop rows.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from campuslens.operators import lifecycle as L
 from campuslens.operators import notifications as N
 from campuslens.operators.incidents import chat_rows
 from campuslens.schema import SCHEMAS
+from campuslens.sources.io import read_if_exists
 from campuslens.sources.tables import Tables
 from campuslens.functions.time import display_time
 
@@ -24,11 +26,32 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """New files of table ``name`` under ``folder`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """New rows of table ``name`` under ``folder`` as a stream, with the declared schema.
+
+    The table is a file, a folder as Spark writes it, or several of either
+    whose names start with that of the table.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+
+
+def read_commands(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The command feed as a stream in which every ``seq`` comes once.
+
+    The feed delivers commands at least once, so the ``seq`` of each is kept as
+    state on disk, and never expires.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    return read_stream(spark, folder, "commands", files_per_batch).dropDuplicates(["seq"])
+
+
+def _kept(batch: DataFrame, dest: str, batch_id: int) -> DataFrame:
+    """The commands of a batch as written under ``dest``, so that the outputs derived from them don't run the stream's state again."""
+    path = f"{dest}/commands/batch={batch_id}"
+    batch.write.mode("overwrite").parquet(path)
+    return batch.sparkSession.read.schema(batch.schema).parquet(path)
 
 
 def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
@@ -112,64 +135,41 @@ def start_chat_stream(spark: SparkSession, source: str, tables: str, dest: str,
 INTAKE_KINDS = ("report", "panic", "set_status", "refer", "reopen")
 
 
-def _read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The Parquet data at ``path``, or None before anything was written there."""
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
+def _applied(spark: SparkSession, dest: str, name: str, but: int = -1) -> DataFrame:
+    """Rows that batches other than ``but`` appended to table ``name`` (none before the first batch)."""
+    schema = SCHEMAS[name]
+    written = read_if_exists(spark, f"{dest}/{name}", f"{schema.toDDL()}, batch long")
+    if written is None:
+        return spark.createDataFrame([], schema)
+    return written.where(F.col("batch") != but).select(*schema.fieldNames())
 
-def _applied(spark: SparkSession, dest: str, name: str) -> DataFrame:
-    """Rows earlier batches appended to table ``name`` (none before the first batch)."""
-    df = _read_if_exists(spark, f"{dest}/{name}")
-    if df is None:
-        return spark.createDataFrame([], SCHEMAS[name])
-    return df.select(*SCHEMAS[name].fieldNames())
 
-
-def intake_tables(spark: SparkSession, tables: str, dest: str, commands: DataFrame) -> Tables:
+def intake_tables(spark: SparkSession, tables: str, dest: str, commands: DataFrame, batch_id: int = -1) -> Tables:
     """The tables as of the last applied batch, with ``commands`` as the new batch.
 
-    New incidents, history rows and referrals of earlier batches are unioned
-    with the base tables, so a command can name an incident reported in an
-    earlier batch.  New ids stay ``base maximum + seq``, computed on the base
-    tables only, so ids given in different batches never collide.
+    A command can name an incident reported in an earlier batch.  Its id is
+    above those of the base tables, so earlier results are read only if a
+    command names such an id, and only for the range of ids that are named.
+    New ids stay ``base maximum + seq``, computed on the base tables only, so
+    ids given in different batches never collide.
     """
     base = Tables(spark, tables)
-    incidents = base.incidents.unionByName(_applied(spark, dest, "incidents"))
-    history = base.status_history.unionByName(_applied(spark, dest, "status_history"))
-    referrals = base.referrals.unionByName(_applied(spark, dest, "referrals"))
-    return base.replace(incidents=incidents, status_history=history, referrals=referrals,
-                        commands=commands).with_id_sources(
-        incidents=base.incidents, status_history=base.status_history, referrals=base.referrals)
+    t = base.replace(commands=commands).with_id_sources(incidents=base.incidents)
+    new = t.typed_commands().where(F.col("incident_id") > L.next_id_base(base.incidents)).agg(F.min("incident_id"), F.max("incident_id")).first()
+    if new[0] is None:
+        return t
+    earlier = _applied(spark, dest, "incidents", but=batch_id).where(F.col("id").between(*new))
+    return t.replace(incidents=base.incidents.unionByName(earlier))
 
 
 def apply_intake_batch(spark: SparkSession, tables: str, dest: str, batch: DataFrame, batch_id: int) -> None:
     """Validate and apply one micro-batch of lifecycle commands.
 
-    Commands already applied by an earlier batch (the feed delivers at least
-    once) are removed by an anti join with the written results, so repeats
-    never count twice and no state or watermark is needed.  Every output of
-    the batch goes to ``<table>/batch=<id>``, overwritten on replay.
+    Every output of the batch goes to ``<table>/batch=<id>``, overwritten on
+    replay.
     """
-    cmds = batch.where(F.col("kind").isin(*INTAKE_KINDS))
-    done = _read_if_exists(spark, f"{dest}/results")
-    if done is not None:
-        cmds = cmds.join(done.where(F.col("batch") != batch_id).select("seq"), "seq", "left_anti")
-    # Several outputs are written from this batch; keep its rows for the duration.
-    cmds = cmds.persist()
-    try:
-        _apply_intake(spark, tables, dest, cmds, batch_id)
-    finally:
-        cmds.unpersist()
-
-
-def _apply_intake(spark: SparkSession, tables: str, dest: str, cmds: DataFrame, batch_id: int) -> None:
-    t = intake_tables(spark, tables, dest, cmds)
+    cmds = _kept(batch.where(F.col("kind").isin(*INTAKE_KINDS)), dest, batch_id)
+    t = intake_tables(spark, tables, dest, cmds, batch_id)
     reports = L.register_incidents(t).select("seq", "accepted", "reason", F.lit("report").alias("kind"))
     panics = L.register_panic_alerts(t).select("seq", "accepted", "reason", F.lit("panic").alias("kind"))
     sc = L.change_status(t).select("seq", "accepted", "reason", F.lit("set_status").alias("kind"))
@@ -194,7 +194,7 @@ def start_intake_stream(spark: SparkSession, source: str, tables: str, dest: str
                         available_now: bool = True, interval: str = "1 minute",
                         files_per_batch: int | None = None, wait: bool = True) -> StreamingQuery:
     """Validate and apply report, panic, status, referral and reopen commands as they arrive."""
-    cmds = read_stream(spark, source, "commands", files_per_batch)
+    cmds = read_commands(spark, source, files_per_batch)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         apply_intake_batch(spark, tables, dest, batch, batch_id)
@@ -204,15 +204,17 @@ def start_intake_stream(spark: SparkSession, source: str, tables: str, dest: str
 
 
 def current_incidents(spark: SparkSession, tables: str, dest: str) -> DataFrame:
-    """Incidents after every applied batch: base plus new rows, with the latest status per incident."""
-    base = Tables(spark, tables)
-    incidents = base.incidents.unionByName(_applied(spark, dest, "incidents"))
-    history = base.status_history.unionByName(_applied(spark, dest, "status_history"))
-    last = (history.groupBy("incident_id")
+    """Incidents after every applied batch: base plus new rows, with status and time of the last command on each.
+
+    Incidents that no command touched stay as they are.
+    """
+    incidents = Tables(spark, tables).incidents.unionByName(_applied(spark, dest, "incidents"))
+    last = (_applied(spark, dest, "status_history").groupBy(F.col("incident_id").alias("id"))
             .agg(F.max_by(F.struct("status_id", "changed_at"), "id").alias("_l")))
-    return (incidents.join(last.withColumnRenamed("incident_id", "id"), "id", "left")
-            .withColumn("status_id", F.coalesce(F.col("_l.status_id"), F.col("status_id")))
-            .drop("_l"))
+    return (incidents.join(last, "id", "left")
+            .withColumn("status_id", F.coalesce("_l.status_id", "status_id"))
+            .withColumn("updated_at", F.coalesce("_l.changed_at", "updated_at"))
+            .select(*incidents.columns))
 
 
 # ---------------------------------------------------------------------------- notifications
@@ -220,15 +222,7 @@ def current_incidents(spark: SparkSession, tables: str, dest: str) -> DataFrame:
 def apply_notification_batch(spark: SparkSession, tables: str, dest: str, batch: DataFrame,
                              batch_id: int) -> None:
     """Derive reporter and staff notifications and the push outbox for one batch of commands."""
-    batch = batch.persist()
-    try:
-        _apply_notifications(spark, tables, dest, batch, batch_id)
-    finally:
-        batch.unpersist()
-
-
-def _apply_notifications(spark: SparkSession, tables: str, dest: str, batch: DataFrame, batch_id: int) -> None:
-    t = Tables(spark, tables).replace(commands=batch)
+    t = Tables(spark, tables).replace(commands=_kept(batch, dest, batch_id))
     reporters = N.notify_reporters(t).select("seq", "user_id", F.lit("reporter").alias("audience"),
                                              "event", "is_read", "body", "created_at")
     staff = N.notify_staff(t).select("seq", "user_id", F.lit("staff").alias("audience"),
@@ -244,7 +238,7 @@ def start_notification_stream(spark: SparkSession, source: str, tables: str, des
 
     Staff lists and tokens are read afresh for every micro-batch.
     """
-    cmds = read_stream(spark, source, "commands", files_per_batch)
+    cmds = read_commands(spark, source, files_per_batch)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         apply_notification_batch(spark, tables, dest, batch, batch_id)

@@ -141,3 +141,51 @@ def test_intake_stream_matches_duckdb_sql(spark, data_dir):
     S.start_intake_stream(spark, root, root, f"{work}/out", f"{work}/ck")
     got = spark.read.parquet(f"{work}/out/results").select("seq", "kind", "accepted", "reason")
     assert_same(got, duck(root), S.STREAM_INTAKE_SQL)
+
+
+def _as_folder(spark, root: str, name: str, dest: str) -> None:
+    spark.read.parquet(f"{root}/{name}.parquet").repartition(2).write.parquet(f"{dest}/{name}.parquet")
+
+
+def test_tables_stored_as_folders_are_streamed_whole(spark, data_dir):
+    root, work = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="run-")
+    for name in ("messages", "status_history"):
+        _as_folder(spark, root, name, f"{work}/in")
+    S.start_chat_stream(spark, f"{work}/in", root, f"{work}/chat", f"{work}/ck_chat")
+    t = Tables(spark, root)
+    assert spark.read.parquet(f"{work}/chat").count() == S.chat_feed(t, t.messages).count() > 0
+    S.start_status_stream(spark, f"{work}/in", f"{work}/status", f"{work}/ck_status")
+    assert S.read_current_status(spark, f"{work}/status").exceptAll(H.current_status(t)).isEmpty()
+
+
+def test_a_command_that_comes_again_later_counts_once(spark, data_dir):
+    """The same commands arrive three times, as a file and in folders, and a new command names an incident reported before."""
+    root, work = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="run-")
+    t = Tables(spark, root)
+    reported = t.commands.where("kind = 'report'")
+    largest, last = t.incidents.agg(F.max("id")).first()[0], t.commands.agg(F.max("seq")).first()[0]
+    os.makedirs(f"{work}/in")
+
+    def run():
+        S.start_intake_stream(spark, f"{work}/in", root, f"{work}/intake", f"{work}/ck_intake")
+        S.start_notification_stream(spark, f"{work}/in", root, f"{work}/told", f"{work}/ck_told")
+        return (spark.read.parquet(f"{work}/intake/results"), spark.read.parquet(f"{work}/told/notifications"), spark.read.parquet(f"{work}/told/outbox"))
+
+    _split_copy(spark, root, "commands", f"{work}/in", 1, [0])
+    first = [df.count() for df in run()]
+    new = spark.read.parquet(f"{work}/intake/results").where("kind = 'report' and accepted").agg(F.max("seq")).first()[0]
+    follow_up = spark.createDataFrame([(last + 1, f'{{"incident_id": {largest + new}, "actor_id": 1, "status_id": 5}}')], "seq long, payload string")
+    follow_up = follow_up.select("seq", F.lit("2026-07-20 00:00:00").cast("timestamp_ntz").alias("at"), F.lit("set_status").alias("kind"),
+                                 F.lit("web").alias("channel"), "payload")
+    t.commands.unionByName(follow_up).write.parquet(f"{work}/in/commands_again.parquet")
+    reported.write.parquet(f"{work}/in/commands_once_more.parquet")
+    results, told, outbox = run()
+    assert results.count() == first[0] + 1 == results.select("seq").distinct().count()
+    assert results.where(F.col("seq") == last + 1).first().accepted
+    assert [told.count(), outbox.count()] == first[1:]
+
+    now = S.current_incidents(spark, root, f"{work}/intake")
+    assert now.where(F.col("id") == largest + new).first().status_id == 5
+    touched = spark.read.parquet(f"{work}/intake/status_history").select(F.col("incident_id").alias("id"))
+    assert now.count() == t.incidents.count() + results.where("accepted and kind in ('report', 'panic')").count()
+    assert now.join(touched, "id", "left_anti").exceptAll(t.incidents).isEmpty()

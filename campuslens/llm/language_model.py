@@ -22,6 +22,8 @@ from campuslens.llm.common import fold, free_name, table
 from campuslens.plans.shaping import cut_lineage
 
 CLASSES = 128
+# Tokens for which one task trains.
+PART_TOKENS = 10_000_000
 DIMENSIONS = 24
 # Most frequent words whose counts every task holds; the counts of all others are joined.
 HEAD_WORDS = 200_000
@@ -97,9 +99,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "key": np.r_[np.array(words.keys_)[found], triples], "n": np.r_[n, m]})
 
 
-def train_bilinear(triples: np.ndarray, counts: np.ndarray, steps: int = 600, batch: int = 4096, noise: int = 16,
-                   seed: int = 7) -> np.ndarray:
-    """log10 probabilities of each class after each pair of classes: (pairs, classes).
+def fit_bilinear(triples: np.ndarray, counts: np.ndarray, steps: int = 600, batch: int = 4096, noise: int = 16,
+                 seed: int = 7, start: tuple[dict, dict] | None = None) -> tuple[dict, dict]:
+    """Parameters of the model, and the sums of their squared slopes, from which a later call can go on.
 
     ``triples`` are numbers of class triples that occur ``counts`` times.
     Classes have vectors; the two before a token, each turned by a matrix of
@@ -109,9 +111,12 @@ def train_bilinear(triples: np.ndarray, counts: np.ndarray, steps: int = 600, ba
     rng = np.random.default_rng(seed)
     total = counts.sum()
     frequency = (np.bincount(triples % CLASSES, counts, CLASSES) + 1) / (total + CLASSES)
-    p = {"vectors": rng.normal(0, 0.1, (CLASSES, DIMENSIONS)), "targets": rng.normal(0, 0.1, (CLASSES, DIMENSIONS)),
-         "near": np.eye(DIMENSIONS), "far": np.eye(DIMENSIONS) * 0.5, "bias": np.log(frequency)}
-    squares = {k: np.full_like(v, 1e-3) for k, v in p.items()}
+    if start:
+        p, squares = ({k: v.copy() for k, v in part.items()} for part in start)
+    else:
+        p = {"vectors": rng.normal(0, 0.1, (CLASSES, DIMENSIONS)), "targets": rng.normal(0, 0.1, (CLASSES, DIMENSIONS)),
+             "near": np.eye(DIMENSIONS), "far": np.eye(DIMENSIONS) * 0.5, "bias": np.log(frequency)}
+        squares = {k: np.full_like(v, 1e-3) for k, v in p.items()}
     offset, upto = np.log(noise * frequency), np.cumsum(counts)
     steps = steps if total else 0
     for _ in range(steps):
@@ -131,6 +136,11 @@ def train_bilinear(triples: np.ndarray, counts: np.ndarray, steps: int = 600, ba
         for k, slope in slopes.items():
             squares[k] += (slope / batch) ** 2
             p[k] += 0.1 * slope / batch / np.sqrt(squares[k])
+    return p, squares
+
+
+def class_shares(p: dict[str, np.ndarray]) -> np.ndarray:
+    """log10 probabilities of each class after each pair of classes: (pairs, classes)."""
     pairs = np.arange(CLASSES ** 2)
     scores = (p["vectors"] @ p["near"])[pairs % CLASSES] + (p["vectors"] @ p["far"])[pairs // CLASSES]
     scores = scores @ p["targets"].T + p["bias"]
@@ -138,6 +148,31 @@ def train_bilinear(triples: np.ndarray, counts: np.ndarray, steps: int = 600, ba
     return ((scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.log(10)).astype(np.float32)
 
 
+def train_bilinear(spark: SparkSession, triples: np.ndarray, counts: np.ndarray, part_tokens: int = PART_TOKENS) -> np.ndarray:
+    """The :func:`class_shares` of a model whose training grows with the corpus.
+
+    After a common start, one task for each ``part_tokens`` tokens goes on with
+    examples of its own, and the parameters of all tasks are averaged.
+    """
+    start = fit_bilinear(triples, counts)
+    parts = int(counts.sum()) // part_tokens
+    if parts < 2:
+        return class_shares(start[0])
+    # There are no more triples than the classes allow.
+    sent = spark.sparkContext.broadcast((triples, counts, start))
+
+    def go_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in batch.column("id").to_pylist():
+                values = np.concatenate([v.ravel() for v in fit_bilinear(*sent.value[:2], seed=100 + part, start=sent.value[2])[0].values()])
+                yield pa.RecordBatch.from_pydict({"at": np.arange(len(values)), "value": values})
+
+    means = spark.range(0, parts, 1, parts).mapInArrow(go_on, "at long, value double").groupBy("at").agg(F.avg("value").alias("value"))
+    values = np.array([r.value for r in means.orderBy("at").collect()])
+    cuts = np.cumsum([v.size for v in start[0].values()])[:-1]
+    return class_shares({k: own.reshape(v.shape) for (k, v), own in zip(start[0].items(), np.split(values, cuts))})
+
+
 def _score(sent):
     """For each text: its tokens, the sums for words of the head, and the keys of all other words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,7 +222,7 @@ def score_texts(docs: DataFrame, training: str) -> DataFrame:
     for r in by_class:
         in_class[r["class"]] = np.log10(r["n"] + r["distinct"] + 1)
     triples = counts.where("class < 0").select("key", "n").toArrow()
-    bilinear = train_bilinear(triples["key"].to_numpy(), triples["n"].to_numpy().astype(np.float64))
+    bilinear = train_bilinear(spark, triples["key"].to_numpy(), triples["n"].to_numpy().astype(np.float64))
     # The lowest count that leaves no more than HEAD_WORDS words, from how many words have each count.
     with_count = sorted(words.groupBy("n").count().collect(), reverse=True)
     held = np.cumsum([r["count"] for r in with_count])

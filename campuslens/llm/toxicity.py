@@ -27,7 +27,6 @@ from campuslens.plans.shaping import cut_lineage
 
 # Labelled documents that training uses at most, chosen by a hash of their ids.
 MAX_TRAINING = 40_000
-MAX_STEMS = 100_000
 THRESHOLD = 0.3
 HELD_OUT_PART, PARTS = 2, 4
 
@@ -118,7 +117,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, name: str, max_training:
         return docs.withColumn(name, F.lit(float(max(sizes, default=0))))
     stems = (training.select("text", "label").mapInArrow(_count_stems, "stem binary, toxic long, clean long")
              .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-             .where("toxic >= 3 and toxic >= 0.3 * (toxic + clean)").orderBy(F.desc("toxic"), "stem").limit(MAX_STEMS))
+             .where("toxic >= 3 and toxic >= 0.3 * (toxic + clean)"))
+    # No more stems than the bounded training documents have.
     sent = spark.sparkContext.broadcast({bytes(r["stem"]): (r["toxic"], r["clean"]) for r in stems.collect()})
     toxic, clean = sizes[1], sizes[0]
     values = T.ArrayType(T.DoubleType())
@@ -133,10 +133,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, name: str, max_training:
     made = cut_lineage(with_features(training.withColumn("own", F.col("label")), "values", "own")
                        .select("doc_id", F.col("label").cast("double").alias("label"), array_to_vector("values").alias("features")))
     for_calibration = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    trees = GBTClassifier(maxIter=25, maxDepth=4, stepSize=0.2, seed=11, minInstancesPerNode=3).fit(made.where(~for_calibration))
+    # Few labels can leave a part without one of the kinds; then all are used for the trees, and scores stay uncalibrated.
+    calibrated = made.select("label", for_calibration).distinct().count() == 4
+    trees = GBTClassifier(maxIter=25, maxDepth=4, stepSize=0.2, seed=11, minInstancesPerNode=3).fit(
+        made.where(~for_calibration) if calibrated else made)
     toxic_share = vector_to_array(F.col("probability"))[1]
-    unseen = trees.transform(made.where(for_calibration)).select("label", toxic_share.alias("share"))
-    calibration = IsotonicRegression(featuresCol="share", labelCol="label", predictionCol=name).fit(unseen) if unseen.take(1) else None
+    unseen = (trees.transform(made.where(for_calibration)).groupBy(toxic_share.alias("share"))
+              .agg(F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("weight")))
+    calibration = (IsotonicRegression(featuresCol="share", labelCol="label", predictionCol=name, weightCol="weight").fit(unseen)
+                   if calibrated else None)
 
     features = free_name(docs, "features")
     own = [free_name(docs, c) for c in ("rawPrediction", "probability", "prediction", "share")]

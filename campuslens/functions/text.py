@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,12 +13,17 @@ from campuslens.schema import IMAGE_EXTENSIONS
 # database does: ignoring case, accents and trailing spaces.
 LOOSE = "UNICODE_CI_AI_RTRIM"
 
-# Accented lower-case letters and their plain forms, position by position, used to
-# fold text for wildcard search (LIKE cannot run on an accent-insensitive collation).
-ACCENTED = "áàäâãåéèëêíìïîóòöôõúùüûñçý"
-PLAIN = "aaaaaaeeeeiiiiooooouuuuncy"
+def _plain_letters() -> dict[str, str]:
+    """Every accented letter of the Latin alphabet, in lower case, with its plain form."""
+    parts = {c: unicodedata.normalize("NFD", c) for c in map(chr, range(0xC0, 0x1F00)) if c == c.lower()}
+    return {c: p[0] for c, p in parts.items() if len(p) > 1 and p[0].isascii()}
+
 
-_FOLD_TABLE = str.maketrans(ACCENTED, PLAIN)
+# Used to fold text for wildcard search (LIKE cannot run on an accent-insensitive
+# collation).  Accents that stand alone have no plain form and go.
+_ACCENTED = _plain_letters()
+_ACCENTS = "".join(map(chr, range(0x300, 0x370)))
+_FOLD_TABLE = str.maketrans("".join(_ACCENTED), "".join(_ACCENTED.values()), _ACCENTS)
 
 
 def loose(c: Column | str) -> Column:
@@ -42,7 +49,7 @@ def blank_to_null(c: Column) -> Column:
 
 def fold(c: Column) -> Column:
     """Lower case without accents, for wildcard search."""
-    return F.translate(F.lower(c), ACCENTED, PLAIN)
+    return F.translate(F.lower(c), "".join(_ACCENTED) + _ACCENTS, "".join(_ACCENTED.values()))
 
 
 def fold_text(text: str) -> str:

@@ -33,11 +33,11 @@ def day_range(c: Column, date_from=None, date_to=None) -> Column:
     """
     cond = F.lit(True)
     lo, hi = as_date(date_from), as_date(date_to)
+    # Days are given as text, because times made in Python would follow its time zone.
     if lo is not None:
-        cond = cond & (c >= F.lit(dt.datetime.combine(lo, dt.time())).cast("timestamp_ntz"))
+        cond = cond & (c >= F.lit(f"{lo.isoformat()} 00:00:00").cast("timestamp_ntz"))
     if hi is not None:
-        end = dt.datetime.combine(hi + dt.timedelta(days=1), dt.time())
-        cond = cond & (c < F.lit(end).cast("timestamp_ntz"))
+        cond = cond & (c < F.lit(f"{(hi + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz"))
     return cond
 
 
@@ -80,3 +80,15 @@ def display_time(c: Column) -> Column:
     """Day-first display time, ``dd/MM/yyyy HH:mm``."""
     shown = c.cast("timestamp_ntz").cast("string")
     return F.regexp_replace(shown, r"^(\d+)-(\d\d)-(\d\d) (\d\d:\d\d).*$", "$3/$2/$1 $4")
+
+
+def iso_time(c: Column) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss``."""
+    shown = c.cast("timestamp_ntz").cast("string")
+    return F.concat(F.substring(shown, 1, 10), F.lit("T"), F.substring(shown, 12, 8))
+
+
+def microseconds(c: Column) -> Column:
+    """Microseconds from the start of 1970 to a time without zone."""
+    passed = c.cast("timestamp_ntz") - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (passed.cast("interval second").cast("decimal(20,6)") * 1_000_000).cast("long")

@@ -7,15 +7,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from campuslens.functions.time import microseconds
 from campuslens.sources.tables import Tables
 
 WINDOW_HOURS, SHARE = 24, "0.75"
 
 
-def _microseconds(time: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), time)
-
-
 def similar_texts(texts: DataFrame, seen: DataFrame, share: Column, span: int) -> DataFrame:
     """Pairs of different texts with enough words in common that occur in the same or in neighbouring periods.
 
@@ -60,7 +57,7 @@ def duplicate_reports(t: Tables, window_hours: int = WINDOW_HOURS, share: str =
     exact_share = F.lit(Decimal(share))
     words = F.array_distinct(F.regexp_extract_all(F.lower("description"), F.lit(r"([\p{L}\p{Nd}]+)"), 1))
     reports = (t.incidents.where(F.coalesce("is_panic", F.lit(0)) != 1)
-               .select("id", "location_id", _microseconds(F.col("created_at")).alias("at"), words.alias("words")).where(F.size("words") > 0)
+               .select("id", "location_id", microseconds(F.col("created_at")).alias("at"), words.alias("words")).where(F.size("words") > 0)
                .withColumn("text", F.md5(F.array_join(F.array_sort("words"), " ").cast("binary"))))
     period = F.col("at") - F.pmod("at", F.lit(span))
     moments = reports.groupBy("text", "location_id", "at").agg(F.min("id").alias("id")).withColumn("period", period)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campuslens.functions.text import contains_pattern, dash_if_blank, fold, full_name, shorten
-from campuslens.functions.time import day_range, display_time
+from campuslens.functions.time import day_range, display_time, iso_time, microseconds
 from campuslens.sources.tables import Tables
 
 LISTING_COLUMNS = ("id", "description", "category", "urgency", "status", "status_id",
@@ -211,7 +211,7 @@ def incident_list_display(t: Tables) -> DataFrame:
 def listing_json(t: Tables) -> DataFrame:
     """Listing rows as JSON documents with null fields kept: ``id, json``."""
     rows = listing(t).select(*LISTING_COLUMNS)
-    doc = F.struct(*[F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss").alias("created_at")
+    doc = F.struct(*[iso_time(F.col("created_at")).alias("created_at")
                      if c == "created_at" else F.col(c) for c in LISTING_COLUMNS])
     return rows.select("id", F.to_json(doc, {"ignoreNullFields": "false"}).alias("json"))
 
@@ -251,7 +251,7 @@ def _month(ts: Column) -> Column:
 
 def _descending(ts: Column) -> Column:
     """Sort key that orders a timestamp without zone from newest to oldest."""
-    return -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    return -microseconds(ts)
 
 
 def incident_dossier(t: Tables, ids=None) -> DataFrame:

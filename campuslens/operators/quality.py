@@ -78,10 +78,11 @@ def check_constraints(t: Tables) -> DataFrame:
         parts.append(_row_rules(rows, tname, [
             ("not_null:name", F.col("name").isNull()),
             ("max_length:name", F.length("name") > CATALOG_NAME_LENGTHS[kind])]))
+        parts.append(rows.where(F.col("id").isNull()).select(F.lit(tname).alias("table"), F.lit("primary_key").alias("rule"), "id"))
         parts.append(_duplicates(rows, tname, F.col("id"), "primary_key"))
     parts.append(_duplicates(cat.where(F.col("catalog") == "status").dropDuplicates(["id"]),
                              "catalogs:status", loose(F.col("name")), "unique:name"))
-    parts.append(_duplicates(t.locations, "locations", F.col("qr_code"), "unique:qr_code"))
+    parts.append(_duplicates(t.locations, "locations", loose(F.col("qr_code")), "unique:qr_code"))
     parts.append(_duplicates(t.users, "users", loose(F.col("email")), "unique:email"))
     parts.append(_duplicates(t.users, "users", loose(F.col("national_id")), "unique:national_id"))
     parts.append(_duplicates(t.ratings, "ratings", F.col("incident_id"), "unique:incident_id"))
@@ -109,7 +110,8 @@ def cascade_changes(t: Tables, table: str, changes: DataFrame, kind: str | None
     (a status or area still in use) does not happen, so it cascades nowhere.
     Key changes cascade to every reference.  Deletes cascade level by level
     (user, then incidents, then their children); each level is a join of the
-    deleted keys with the child tables.
+    deleted keys with the child tables.  A row that is reached in several ways
+    is listed once for each column, and if it is deleted, only as that.
     """
     name = f"catalogs:{kind}" if kind else table
     effects: list[DataFrame] = []
@@ -154,7 +156,10 @@ def cascade_changes(t: Tables, table: str, changes: DataFrame, kind: str | None
                                   .select(F.col("id").alias("_old")))
                     nxt.append((c, None, child_gone))
         level = nxt
-    return reduce(DataFrame.unionByName, effects)
+    found = reduce(DataFrame.unionByName, effects).distinct()
+    deleted = found.where("action = 'delete'").select("table", "id")
+    changed = found.where("action in ('set_null', 'rekey')").join(deleted, ["table", "id"], "left_anti")
+    return found.where("action in ('delete', 'refused')").unionByName(changed)
 
 
 def _check_constraints_sql() -> str:
@@ -181,12 +186,13 @@ def _check_constraints_sql() -> str:
         parts.append(f"SELECT '{tname}', 'not_null:name', id FROM {rows} WHERE name IS NULL")
         parts.append(f"SELECT '{tname}', 'max_length:name', id FROM {rows} "
                      f"WHERE length(name) > {CATALOG_NAME_LENGTHS[kind]}")
+        parts.append(f"SELECT '{tname}', 'primary_key', id FROM {rows} WHERE id IS NULL")
         parts.append(f"SELECT '{tname}', 'primary_key', id FROM {rows} WHERE id IN "
                      f"(SELECT id FROM {rows} WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)")
     status_rows = "(SELECT DISTINCT ON (id) * FROM catalogs WHERE catalog = 'status')"
     for table, rows, col, key in (
             ("catalogs:status", status_rows, "name", loose_key.format("name")),
-            ("locations", "locations", "qr_code", "qr_code"),
+            ("locations", "locations", "qr_code", loose_key.format("qr_code")),
             ("users", "users", "email", loose_key.format("email")),
             ("users", "users", "national_id", loose_key.format("national_id")),
             ("ratings", "ratings", "incident_id", "incident_id")):

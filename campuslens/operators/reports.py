@@ -476,7 +476,7 @@ def reopen_rate(t: Tables) -> DataFrame:
     joined = (t.incidents.select(F.col("id").alias("incident_id"), "category_id")
               .where(F.col("category_id").isNotNull())
               .join(per_incident, "incident_id"))
-    counts = (joined.groupBy("category_id", F.date_format("first_at", "yyyy-MM").alias("month"))
+    counts = (joined.groupBy("category_id", F.substring(F.col("first_at").cast("string"), 1, 7).alias("month"))
               .agg(F.count(F.lit(1)).alias("finished"),
                    F.count_if(F.coalesce(F.col("last_reopen_id") > F.col("first_id"), F.lit(False)))
                    .alias("reopened")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,8 +53,20 @@ def test_user_delete_cascades(spark):
     changes = spark.createDataFrame([(1, None)], "id long, new_id long")
     got = {(r.table, r.id, r.action) for r in cascade_changes(t, "users", changes).collect()}
     assert got == {("users", 1, "delete"), ("incidents", 10, "delete"), ("recovery_codes", 7, "delete"),
-                   ("status_history", 1, "delete"), ("ratings", 5, "delete"),
-                   ("status_history", 1, "set_null"), ("status_history", 2, "set_null")}
+                   ("status_history", 1, "delete"), ("ratings", 5, "delete"), ("status_history", 2, "set_null")}
+
+
+def test_a_message_that_goes_in_two_ways_is_listed_once(spark):
+    t = tables(spark, users=[user(1)], incidents=[incident(10, reporter=1)], messages=[(3, 10, 1, "Hello", "text", None, T0)])
+    effects = cascade_changes(t, "users", spark.createDataFrame([(1, None)], "id long, new_id long"))
+    assert effects.where("table = 'messages'").count() == 1
+
+
+def test_qr_codes_that_differ_by_case_and_rows_without_id_are_breaches(spark):
+    places = [(k, f"Place {k}", "incident_site", qr, Decimal(0), Decimal(0), 1) for k, qr in enumerate(["QR-a", "qr-A", "qr-b"], 1)]
+    t = tables(spark, locations=places, catalogs=[("area", None, "Nowhere", 1)])
+    got = {(r.table, r.rule, r.id) for r in check_constraints(t).collect()}
+    assert {("locations", "unique:qr_code", 1), ("locations", "unique:qr_code", 2), ("catalogs:area", "primary_key", None)} == got
 
 
 def test_status_delete_is_refused_while_used(spark):

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
-from campuslens.functions.time import display_time, whole_hours
+from campuslens.functions.time import day_range, display_time, iso_time, microseconds, whole_hours
+from campuslens.functions.text import fold, fold_text
 from campuslens.plans.shaping import dense_ids
 
 
@@ -30,3 +34,29 @@ def test_times_on_a_clock_change_day(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert tuple(got) == (1, "08/03/2026 02:30")
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Tokyo"])
+def test_days_exports_and_order_follow_the_stored_times(spark, zone, monkeypatch):
+    """Day ranges, exported times and sort keys, with Python in a zone of its own."""
+    monkeypatch.setenv("TZ", "America/New_York" if zone == "UTC" else "Europe/Madrid")
+    time.tzset()
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        at = ["2026-03-07 23:59:59", "2026-03-08 00:00:00", "2026-03-08 02:30:00", "2026-03-08 03:10:00", "2026-03-08 23:59:59", "2026-03-09 00:00:00"]
+        rows = spark.createDataFrame([(t,) for t in at], "t string").select("t", F.col("t").cast("timestamp_ntz").alias("at"))
+        got = rows.select("t", day_range(F.col("at"), "2026-03-08", "2026-03-08"), iso_time(F.col("at")), microseconds(F.col("at"))).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+        monkeypatch.undo()
+        time.tzset()
+    assert [r[0] for r in got if r[1]] == at[1:5]
+    assert [r[2] for r in got] == [t.replace(" ", "T") for t in at]
+    assert [r[3] for r in got] == [int(dt.datetime.fromisoformat(f"{t}+00:00").timestamp()) * 1_000_000 for t in at]
+
+
+def test_accents_are_ignored_in_searches(spark):
+    names = {"Miloš Ünal": "milos unal", "ŁÓDŹ": "łodz", "e\u0301clair": "eclair", "Nguyễn": "nguyen", "İzmir": "izmir", "ñandú": "nandu"}
+    rows = spark.createDataFrame([(k,) for k in names], "name string").select("name", fold(F.col("name")).alias("folded")).collect()
+    assert {r.name: r.folded for r in rows} == names == {k: fold_text(k) for k in names}

@@ -29,7 +29,7 @@ SEPARATOR = re.compile(rb"[.,;:!?\x0A-\x0D]")
 TOKEN = re.compile(rb"[^\x20\x09.,;:!?\x0A-\x0D]+|[.,;:!?\x0A-\x0D]")
 
 # Text that is worked on at a time, and hashes that are gathered before they are counted.
-SEGMENT, GATHERED = 1 << 20, 6_000_000
+SEGMENT, GATHERED = 1 << 21, 6_000_000
 # The filter has this many bits for each frequent word or pair, up to a limit of 128 MB.
 BITS_EACH, LEAST_BITS, MOST_BITS = 32, 20, 30
 BITMAP = 32768
@@ -59,7 +59,8 @@ class Words(dict):
 
     @property
     def full(self) -> bool:
-        return len(self.names) + SEGMENT >= 1 << WORD_BITS
+        """Whether the next segment could bring more words than there are numbers."""
+        return len(self.names) + SEGMENT // 2 >= 1 << WORD_BITS
 
 
 def pair_hashes(hashes: np.ndarray) -> np.ndarray:

@@ -130,13 +130,21 @@ class Encoder:
     def ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
+    def learn(self, words: list[str]) -> None:
+        """Encode words that follow a space, all in one text, and part the ids by where each word ends."""
+        encoding = self.tokenizer.encode("".join(f" {word}" for word in words), add_special_tokens=False)
+        ids, ends = np.array(encoding.ids, self.kind), np.cumsum([len(word) + 1 for word in words])
+        word_of_each = np.searchsorted(ends, np.array([end for _, end in encoding.offsets], np.int64))
+        cuts = (np.searchsorted(word_of_each, np.arange(len(words) + 1)) * ids.itemsize).tolist()
+        data = ids.tobytes()
+        self.words.update((word, data[a:b]) for word, a, b in zip(words, cuts, cuts[1:]))
+
     def __call__(self, text: str) -> bytes:
         if not self.by_word or ODD_SPACE.search(text) or any(s in text for s in self.special):
             return self.ids(text)
         first, *rest = text.split(" ")
         known = self.words
-        for word in set(rest).difference(known):
-            known[word] = self.ids(f" {word}")
+        self.learn(list(set(rest).difference(known)))
         whole = self.ids(first) + b"".join([known[word] for word in rest])
         if len(known) > KNOWN_WORDS:
             known.clear()

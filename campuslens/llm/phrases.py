@@ -29,14 +29,14 @@ SEPARATOR = re.compile(rb"[.,;:!?\x0A-\x0D]")
 TOKEN = re.compile(rb"[^\x20\x09.,;:!?\x0A-\x0D]+|[.,;:!?\x0A-\x0D]")
 
 # Text that is worked on at a time, and hashes that are gathered before they are counted.
-SEGMENT, GATHERED = 1 << 21, 6_000_000
+SEGMENT, GATHERED = 1 << 20, 3_000_000
 # The filter has this many bits for each frequent word or pair, up to a limit of 128 MB.
 BITS_EACH, LEAST_BITS, MOST_BITS = 32, 20, 30
 BITMAP = 32768
 # A packed phrase has this many bits for each word after the first.
 WORD_BITS = 21
 PHRASE_BITS = WORD_BITS * (MOST_WORDS - 1)
-FULL_CONTAINER, FULL_TRIE, BRANCHINGS = 5_000, 1_500_000, 2
+FULL_CONTAINER, FULL_TRIE, BRANCHINGS = 5_000, 600_000, 2
 
 
 class Words(dict):
@@ -75,8 +75,8 @@ def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
         texts = defaultdict(list)
         for language, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
             texts[language].append(text)
-        for language, own in texts.items():
-            whole, start = b"\n".join(own).lower(), 0
+        for language in list(texts):
+            whole, start = b"\n".join(texts.pop(language)).lower(), 0
             while start < len(whole):
                 cut = SEPARATOR.search(whole, start + SEGMENT)
                 end = cut.end() if cut else len(whole)

@@ -22,10 +22,12 @@ from campuslens.operators import flow as W
 from campuslens.operators import followup as U
 from campuslens.operators import history as H
 from campuslens.operators import incidents as I
+from campuslens.operators import insights as K
 from campuslens.operators import lifecycle as L
 from campuslens.operators import notifications as N
 from campuslens.operators import quality as Q
 from campuslens.operators import reports as R
+from campuslens.operators import search as Y
 from campuslens.operators import suggestions as G
 from campuslens.operators.duplicates import duplicate_reports
 from campuslens.operators.support import nearest_support
@@ -77,11 +79,15 @@ staff_workload_job = on_folder(R.staff_workload)
 status_flow_job = on_folder(W.status_flow)
 daily_backlog_job = on_folder(W.daily_backlog)
 area_turnaround_job = on_folder(W.area_turnaround)
+recurring_faults_job = on_folder(K.recurring_faults)
+resolution_outlook_job = on_folder(K.resolution_outlook)
+publish_open_data_job = on_folder(K.publish_open_data)
 
 # Follow-up -----------------------------------------------------------------------
 
 awaiting_reply_job = on_folder(U.awaiting_reply)
 overdue_incidents_job = on_folder(U.overdue_incidents)
+missed_notifications_job = on_folder(K.missed_notifications)
 duplicate_reports_job = on_folder(duplicate_reports)
 
 
@@ -93,6 +99,13 @@ def suggest_category_job(spark: SparkSession, root: str) -> DataFrame:
     return G.suggest_category(t)
 
 
+def search_incidents_job(spark: SparkSession, root: str, search: str = Y.SEARCH, top: int = Y.TOP, index: str | None = None) -> DataFrame:
+    """Index everything written about incidents in ``index``, a new folder, and rank them for a search text."""
+    index = index or scratch_dir(spark, "search")
+    Y.build_index(Tables(spark, root), index)
+    return Y.search_index(spark, index, search, top)
+
+
 def archive_incidents_job(spark: SparkSession, root: str, archive: str | None = None, live: str | None = None,
                           before: str = X.BEFORE) -> DataFrame:
     """Move long-finished incidents to ``archive`` and write the live tables without them to ``live``, a new folder.

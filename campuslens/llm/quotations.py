@@ -1,13 +1,13 @@
 """Link quotations in messages to the messages they quote, and order conversations by reply.
 
 Quoted lines start with one ``>`` for each level.  The sentences of a quoted
-passage are normalised and hashed, and joined to the earliest message of the
-conversation that has them in its own words.
+passage are normalised and hashed, and joined to the latest earlier message of
+the conversation that has them in its own words.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campuslens.llm.common import stored
@@ -17,12 +17,33 @@ _MARKS = r"(?m)(?:^|\G)[ \t]*>"
 # Lines in a row with equally many marks.
 _PASSAGE = r"(?m)^(>+)(?!>)[^\n]*+(?:\n\1(?!>)[^\n]*+)*+"
 _QUOTED_LINES = r"(?m)^>[^\n]*+\n?"
+# Turns of a conversation that are searched together for a sentence.
+_TURNS = 4096
 
 
 def _sentences(text: Column) -> Column:
-    """Hashes of the sentences of a text, without regard to case, punctuation and line breaks."""
+    """``hash`` and ``size`` of the sentences of a text, without regard to case, punctuation and line breaks."""
     plain = F.transform(F.split(text, r"(?<=[.!?])\s+"), lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
-    return F.array_distinct(F.transform(F.filter(plain, lambda s: s != ""), lambda s: F.xxhash64(s, F.length(s))))
+    return F.array_distinct(F.transform(F.filter(plain, lambda s: s != ""), lambda s: F.struct(F.xxhash64(s, F.length(s)).alias("hash"), F.length(s).alias("size"))))
+
+
+def _latest_before(said: DataFrame, quoted: DataFrame) -> DataFrame:
+    """``conv_id``, ``hash``, ``turn`` of each quoted sentence, and ``original``: the latest earlier turn that said it.
+
+    A sentence may be said in very many turns of a conversation, so its turns
+    are searched in blocks, and only one row a block looks further back.
+    """
+    key = ["conv_id", "hash"]
+    turns = (said.select(*key, "turn", F.lit(True).alias("said"), F.lit(False).alias("quoted"))
+             .union(quoted.select(*key, "turn", F.lit(False), F.lit(True)))
+             .groupBy(*key, "turn").agg(F.max("said").alias("said"), F.max("quoted").alias("quoted"))
+             .withColumn("block", F.floor(F.col("turn") / _TURNS)).withColumn("own", F.when(F.col("said"), F.col("turn"))))
+    earlier = (Window.unboundedPreceding, -1)
+    blocks = turns.groupBy(*key, "block").agg(F.max("own").alias("last"), F.max("quoted").alias("any"))
+    blocks = blocks.withColumn("before", F.max("last").over(Window.partitionBy(*key).orderBy("block").rowsBetween(*earlier))).where("any")
+    near = F.max("own").over(Window.partitionBy(*key, "block").orderBy("turn").rowsBetween(*earlier))
+    return (turns.withColumn("near", near).where("quoted").join(blocks, [*key, "block"])
+            .select(*key, "turn", F.coalesce("near", "before").alias("original")))
 
 
 def _threads(replies: DataFrame) -> DataFrame:
@@ -59,16 +80,15 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace(F.coalesce("text", F.lit("")), _MARKS, ">")
     parsed = messages.select("conv_id", "turn", text.alias("text"))
-    own = (parsed.select("conv_id", "turn", F.explode(_sentences(F.regexp_replace("text", _QUOTED_LINES, "\n"))).alias("hash"))
-           .groupBy("conv_id", "hash").agg(F.min("turn").alias("original")))
-    passages = parsed.select("conv_id", "turn", F.posexplode(F.regexp_extract_all("text", F.lit(_PASSAGE), F.lit(0))).alias("passage", "quoted"))
+    said = parsed.select("conv_id", "turn", F.inline(_sentences(F.regexp_replace("text", _QUOTED_LINES, "\n"))))
+    found = F.regexp_extract_all("text", F.lit(_PASSAGE), F.lit(0))
+    passages = parsed.select("conv_id", "turn", F.posexplode(found).alias("passage", "quoted"))
     passages = passages.withColumn("level", F.length(F.regexp_extract("quoted", "^>+", 0)))
-    sentences = passages.select("conv_id", "turn", "passage", "level", F.explode_outer(
-        _sentences(F.regexp_replace("quoted", r"(?m)^>+", ""))).alias("hash"))
+    sentences = passages.select("conv_id", "turn", "passage", "level", F.inline_outer(_sentences(F.regexp_replace("quoted", r"(?m)^>+", ""))))
     key = ["conv_id", "turn", "passage", "level"]
-    votes = (sentences.join(own, ["conv_id", "hash"], "left")
-             .withColumn("original", F.when(F.col("original") < F.col("turn"), F.col("original")))
-             .groupBy(*key, "original").agg(F.count("original").alias("votes")))
+    # Long sentences tell more than a word of thanks.
+    votes = (sentences.join(_latest_before(said, sentences.where("hash is not null")), ["conv_id", "hash", "turn"], "left")
+             .groupBy(*key, "original").agg(F.sum(F.when(F.col("original").isNotNull(), F.col("size"))).alias("votes")))
     linked = votes.groupBy(*key).agg(F.max(F.struct("votes", "original"))["original"].alias("original"))
     replies = stored(linked.groupBy("conv_id", "turn").agg(
         F.count(F.lit(1)).alias("quotes"), F.count("original").alias("linked"), F.max("level").alias("levels"),
@@ -76,9 +96,13 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
     everyone = messages.select("conv_id", "turn").where("conv_id is not null and turn is not null").distinct()
     threads = _threads(everyone.join(replies, ["conv_id", "turn"], "left").select("conv_id", "turn", "reply_to"))
     none = F.lit(0).cast("long")
-    return (messages.select("conv_id", "turn", "role", F.trim(F.regexp_replace(text, _QUOTED_LINES, "")).alias("text"))
+    # Rows that the join can't find count their own passages.
+    marks = F.when(F.expr("conv_id is null or turn is null"), F.transform(
+        F.regexp_extract_all(text, F.lit(_PASSAGE), F.lit(0)), lambda p: F.length(F.regexp_extract(p, "^>+", 0))))
+    return (messages.select("conv_id", "turn", "role", F.trim(F.regexp_replace(text, _QUOTED_LINES, "")).alias("text"), marks.alias("marks"))
             .join(replies, ["conv_id", "turn"], "left").join(threads, ["conv_id", "turn"], "left")
-            .select("conv_id", "turn", "role", "text", F.coalesce("quotes", none).alias("quotes"), F.coalesce("linked", none).alias("linked"),
-                    F.coalesce("levels", none).alias("levels"), "reply_to", F.coalesce("thread", "turn").alias("thread"),
+            .select("conv_id", "turn", "role", "text", F.coalesce("quotes", F.array_size("marks").cast("long"), none).alias("quotes"),
+                    F.coalesce("linked", none).alias("linked"),
+                    F.coalesce("levels", F.array_max("marks").cast("long"), none).alias("levels"), "reply_to", F.coalesce("thread", "turn").alias("thread"),
                     F.coalesce("depth", none).alias("depth"))
             .orderBy("conv_id", "thread", "depth", "turn"))

@@ -25,6 +25,7 @@ from campuslens.operators import incidents as I
 from campuslens.operators import insights as K
 from campuslens.operators import lifecycle as L
 from campuslens.operators import notifications as N
+from campuslens.operators import personal as P
 from campuslens.operators import quality as Q
 from campuslens.operators import reports as R
 from campuslens.operators import search as Y
@@ -37,6 +38,7 @@ from campuslens.plans.shaping import scratch_dir
 from campuslens.sources import io as IO
 from campuslens.sources.commands import parse_commands
 from campuslens.sources.tables import Tables
+from campuslens.streaming import escalations as E
 from campuslens.streaming import jobs as S
 
 log = logging.getLogger(__name__)
@@ -115,6 +117,14 @@ def archive_incidents_job(spark: SparkSession, root: str, archive: str | None =
     return X.archive_incidents(Tables(spark, root), archive or scratch_dir(spark, "archive"), live or scratch_dir(spark, "live"), before)
 
 
+def personal_data_export_job(spark: SparkSession, root: str, dest: str | None = None, user_ids=None) -> DataFrame:
+    """Write everything stored about each person (or those in ``user_ids``) to ``dest``, a new folder, and list it.
+
+    Without ``dest``, a new folder under the shared checkpoint folder.
+    """
+    return P.personal_data_export(Tables(spark, root), dest or scratch_dir(spark, "personal-data"), user_ids)
+
+
 nearest_support_job = on_folder(nearest_support)
 
 # Catalogs, places and people ----------------------------------------------------
@@ -251,6 +261,12 @@ def stream_intake_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/out/results").select("seq", "kind", "accepted", "reason")
 
 
+def stream_escalations_job(spark: SparkSession, root: str, minutes: int = E.MINUTES) -> DataFrame:
+    work = scratch_dir(spark, "stream_escalations")
+    E.start_escalation_stream(spark, root, f"{work}/out", f"{work}/checkpoint", minutes)
+    return E.read_escalations(spark, f"{work}/out")
+
+
 def stream_notifications_job(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_dir(spark, "stream_notifications")
     S.start_notification_stream(spark, root, root, f"{work}/out", f"{work}/checkpoint")

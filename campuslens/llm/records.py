@@ -34,6 +34,8 @@ FILE_TEXT = 128 << 20
 KNOWN_WORDS = 2_000_000
 # A space that doesn't just part two words.
 ODD_SPACE = re.compile(r" (?:\s|\Z)")
+# How byte-level vocabularies write a space.
+SPACE = "\u0120"
 HEADER, FOOTER = 12, 4
 
 BLOCK = 512
@@ -126,17 +128,20 @@ class Encoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_word = self.tokenizer.normalizer is None and isinstance(self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
         self.words: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.opens_word[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
 
     def ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
     def learn(self, words: list[str]) -> None:
-        """Encode words that follow a space, all in one text, and part the ids by where each word ends."""
-        encoding = self.tokenizer.encode("".join(f" {word}" for word in words), add_special_tokens=False)
-        ids, ends = np.array(encoding.ids, self.kind), np.cumsum([len(word) + 1 for word in words])
-        word_of_each = np.searchsorted(ends, np.array([end for _, end in encoding.offsets], np.int64))
-        cuts = (np.searchsorted(word_of_each, np.arange(len(words) + 1)) * ids.itemsize).tolist()
-        data = ids.tobytes()
+        """Encode words that follow a space, all in one text, and part the ids where a token opens with a space."""
+        if not words:
+            return
+        joined = "".join(f" {word}" for word in words)
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, self.kind)
+        cuts, data = [*(np.flatnonzero(self.opens_word[ids]) * ids.itemsize).tolist(), ids.nbytes], ids.tobytes()
         self.words.update((word, data[a:b]) for word, a, b in zip(words, cuts, cuts[1:]))
 
     def __call__(self, text: str) -> bytes:

@@ -31,7 +31,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 # Text that goes into one file, in bytes.  The word cache of a task works better in long files.
 FILE_TEXT = 128 << 20
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 1_500_000
 # A space that doesn't just part two words.
 ODD_SPACE = re.compile(r" (?:\s|\Z)")
 # How byte-level vocabularies write a space.

@@ -4,41 +4,59 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campuslens.functions.time import microseconds
 from campuslens.sources.tables import Tables
 
 WINDOW_HOURS, SHARE = 24, "0.75"
+# Reports are compared in stretches of so many windows; each stretch also gets the last window of the one before.
+STRETCH_WINDOWS = 4
+# Entries of a table of words by reports that is held at a time.
+TABLE_CELLS = 1 << 26
 
 
-def similar_texts(texts: DataFrame, seen: DataFrame, share: Column, span: int) -> DataFrame:
-    """Pairs of different texts with enough words in common that occur in the same or in neighbouring periods.
+def first_repeated(ids: np.ndarray, at: np.ndarray, place: np.ndarray, starts: np.ndarray, words: np.ndarray, own: np.ndarray,
+                   window: int, share: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of ``own`` reports that repeat another, and of the earliest report that each repeats.
 
-    ``texts`` has ``text`` and its ``words``; ``seen`` has ``text`` and the
-    ``period`` (its start) that it occurs in.  Texts whose common words are at
-    least ``share`` of all their words share one of their rarest, so only
-    those are indexed, by word and period.  Returns ``earlier`` and ``later``
-    texts with ``earlier_period`` and ``later_period``.
+    Reports come in the order of ``at`` and ``ids``.  Report ``i`` has the word
+    numbers ``words[starts[i]:starts[i + 1]]``; ``place`` is -1 if unknown.  The
+    earlier reports are gone through block by block, and whoever has found one
+    is done, so many equal reports cost little.
     """
-    each = texts.select("text", F.explode("words").alias("word"))
-    rarest_first = (each.join(each.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word")
-                    .groupBy("text").agg(F.array_sort(F.collect_list(F.struct("n", "word")))["word"].alias("words")))
-    size = F.size("words")
-    rare = F.slice("words", 1, (size - F.ceil(share * size) + 1).cast("int"))
-    index = seen.join(rarest_first.select("text", size.alias("size"), F.explode(rare).alias("word")), "text")
-    earlier = index.select("word", F.col("text").alias("earlier"), F.col("size").alias("earlier_size"), F.col("period").alias("earlier_period"),
-                           F.explode(F.array("period", F.col("period") + span)).alias("later_period"))
-    later = index.select("word", F.col("text").alias("later"), "size", F.col("period").alias("later_period"))
-    pairs = (earlier.join(later, ["word", "later_period"])
-             .where((F.col("earlier") != F.col("later")) & (F.least("size", "earlier_size") >= share * F.greatest("size", "earlier_size")))
-             .select("earlier", "later", "earlier_period", "later_period").distinct())
-    common = F.size(F.array_intersect("words", "later_words"))
-    return (pairs.join(texts.withColumnRenamed("text", "earlier"), "earlier")
-            .join(texts.select(F.col("text").alias("later"), F.col("words").alias("later_words")), "later")
-            .where(common >= share * (F.size("words") + F.size("later_words") - common))
-            .select("earlier", "later", "earlier_period", "later_period"))
+    n, sizes, (part, whole) = len(ids), np.diff(starts), share
+    since = np.searchsorted(at, at - window)
+    new = np.ones(n, bool)
+    new[1:] = (at[1:] != at[:-1]) | (ids[1:] != ids[:-1])
+    until = np.maximum.accumulate(np.where(new, np.arange(n), 0))
+    found, pending = np.full(n, -1), np.flatnonzero(own & (since < until))
+    block = max(64, min(1 << 14, TABLE_CELLS // (int(words.max(initial=0)) + 1)))
+    for low in range(0, n, block):
+        high = min(low + block, n)
+        asking = pending[(since[pending] < high) & (until[pending] > low)]
+        if not len(asking):
+            continue
+        has = np.zeros((int(words.max(initial=0)) + 1, high - low), np.uint8)
+        has[words[starts[low]:starts[high]], np.repeat(np.arange(high - low), sizes[low:high])] = 1
+        # Sets of a and b words with c in common have c / (a + b - c) of their words in common.
+        enough = {int(a): -(-part * (a + sizes[low:high]) // (part + whole)) for a in np.unique(sizes[asking])}
+        enough = {a: e.astype(np.uint8 if max(a, e.max()) < 256 else np.uint32) for a, e in enough.items()}
+        for i in asking.tolist():
+            a, b = max(since[i] - low, 0), min(until[i], high) - low
+            least = enough[int(sizes[i])][a:b]
+            near = np.flatnonzero(has[words[starts[i]:starts[i + 1]], a:b].sum(axis=0, dtype=least.dtype) >= least) + (a + low)
+            if len(near) and place[i] >= 0:
+                near = near[(place[near] == place[i]) | (place[near] < 0)]
+            if len(near):
+                found[i] = near[0]
+        pending = pending[found[pending] < 0]
+    repeats = np.flatnonzero(found >= 0)
+    return repeats, found[repeats]
 
 
 def duplicate_reports(t: Tables, window_hours: int = WINDOW_HOURS, share: str = SHARE) -> DataFrame:
@@ -48,42 +66,34 @@ def duplicate_reports(t: Tables, window_hours: int = WINDOW_HOURS, share: str =
     descriptions have ``share`` of their words in common and they don't name
     two different places.  Panic alerts take no part.
 
-    Reports of one text, place and second are looked up together, so very many
-    equal reports cost no more than the seconds that they fall in.  For each
-    similar text, the first report of the window follows from one ordered pass
-    over a period.
+    In busy times each report resembles very many others, so pairs are never
+    stored: each stretch of time is searched where its reports are, and only
+    the earliest match of a report leaves it.
     """
-    span = max(int(window_hours * 3_600_000_000), 1)
-    exact_share = F.lit(Decimal(share))
+    window = int(window_hours * 3_600_000_000)
+    stretch = max(window * STRETCH_WINDOWS, 1)
+    exact_share = Decimal(share).as_integer_ratio()
     words = F.array_distinct(F.regexp_extract_all(F.lower("description"), F.lit(r"([\p{L}\p{Nd}]+)"), 1))
     reports = (t.incidents.where(F.coalesce("is_panic", F.lit(0)) != 1)
-               .select("id", "location_id", microseconds(F.col("created_at")).alias("at"), words.alias("words")).where(F.size("words") > 0)
-               .withColumn("text", F.md5(F.array_join(F.array_sort("words"), " ").cast("binary"))))
-    period = F.col("at") - F.pmod("at", F.lit(span))
-    moments = reports.groupBy("text", "location_id", "at").agg(F.min("id").alias("id")).withColumn("period", period)
-    seen = moments.select("text", "period").distinct()
-    same = seen.select(F.col("text").alias("earlier"), F.col("text").alias("later"), F.explode(F.array("period", F.col("period") - span)).alias("earlier_period"),
-                       F.col("period").alias("later_period"))
-    similar = same.unionByName(similar_texts(reports.select("text", "words").dropDuplicates(["text"]), seen, exact_share, span))
-
-    # A report without a place fits all others, one with a place those of the same place or of none.
-    place = F.col("location_id").cast("string")
-    fits = F.when(place.isNull(), F.array(F.lit("none"), F.lit("any"))).otherwise(F.array(place, F.lit("any")))
-    asks = F.when(place.isNull(), F.array(F.lit("any"))).otherwise(F.array(place, F.lit("none")))
-    there = moments.select(F.col("text").alias("earlier"), F.col("period").alias("earlier_period"), F.explode(fits).alias("place"),
-                           F.col("at").alias("order"), F.struct("at", "id").alias("found"))
-    asked = (moments.withColumnsRenamed({"text": "later", "period": "later_period"}).join(similar, ["later", "later_period"])
-             .select("earlier", "earlier_period", F.explode(asks).alias("place"), (F.col("at") - span).alias("order"),
-                     F.struct(F.col("later").alias("text"), "location_id", "at").alias("asked")))
-    first_since = Window.partitionBy("earlier", "earlier_period", "place").orderBy(
-        F.desc("order"), F.desc_nulls_last("found.id")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    originals = (there.unionByName(asked, allowMissingColumns=True).withColumn("found", F.last("found", ignorenulls=True).over(first_since))
-                 .where(F.col("asked").isNotNull() & (F.col("found.at") <= F.col("asked.at")))
-                 .groupBy("asked").agg(F.min("found").alias("found")).select("asked.*", "found"))
-    r, o = reports.select("id", "text", "location_id", "at").alias("r"), originals.alias("o")
-    return (r.join(o, (F.col("r.text") == F.col("o.text")) & F.col("r.location_id").eqNullSafe(F.col("o.location_id")) & (F.col("r.at") == F.col("o.at")))
-            .where(F.col("found") < F.struct(F.col("r.at"), F.col("r.id")))
-            .select("r.id", F.col("found.id").alias("original_id")))
+               .select("id", "location_id", microseconds(F.col("created_at")).alias("at"), F.array_join(words, " ").alias("words"))
+               .where((F.col("words") != "") & F.col("at").isNotNull()))
+    own, last = (at - F.pmod(at, F.lit(stretch)) for at in (F.col("at"), F.col("at") + window))
+    dealt = reports.withColumn("own", own).withColumn("stretch", F.explode(F.array_distinct(F.array("own", last))))
+
+    def search(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("at", "ascending"), ("id", "ascending")]).combine_chunks()
+        lists = pc.split_pattern(group["words"], " ").combine_chunks()
+        numbers = lists.flatten().dictionary_encode().indices.to_numpy(zero_copy_only=False)
+        places = group["location_id"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
+        ids = group["id"].to_numpy()
+        repeats, originals = first_repeated(
+            ids, group["at"].to_numpy(), places, np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())]), numbers,
+            pc.equal(group["own"], group["stretch"]).to_numpy(), window, exact_share)
+        return pa.table({"id": ids[repeats], "original_id": ids[originals]})
+
+    # A fixed number of parts: there is more to compare than the size of the data tells.
+    parts = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(parts, "stretch").groupBy("stretch").applyInArrow(search, "id long, original_id long")
 
 
 DUPLICATE_REPORTS_SQL = f"""

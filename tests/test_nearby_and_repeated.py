@@ -83,6 +83,14 @@ def test_repeated_reports(spark):
         assert got == sorted(plain_duplicates(rows, hours, share)) and len(got) > 50
 
 
+def test_similar_reports_store_no_pairs(spark):
+    """Reports of one hour that all resemble each other, made up for the test."""
+    rows = [incident(k, description=f"There is a broken lamp near the main gate {k}", created=T0 + dt.timedelta(seconds=k), location=None) for k in range(500)]
+    found = duplicates.duplicate_reports(tables(spark, incidents=rows))
+    assert "Join" not in found._jdf.queryExecution().toString()
+    assert sorted(map(tuple, found.collect())) == [(k, 0) for k in range(1, 500)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_repeated_reports_match_duckdb_sql(spark, data_dir, scale):
     root = f"{data_dir}/{scale}"

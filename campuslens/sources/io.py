@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from campuslens.plans.shaping import scratch_dir
 from campuslens.schema import SCHEMAS, TABLE_NAMES
 from campuslens.sources.tables import Tables, read_table, table_path
 
@@ -29,6 +34,10 @@ CLUSTER_BY: dict[str, tuple[str, ...]] = {
 }
 
 
+# File names that a task holds at a time.
+LISTED_AT_ONCE = 10_000
+
+
 class SchemaMismatch(ValueError):
     """A stored table's columns or types differ from its declared schema."""
 
@@ -103,16 +112,53 @@ def write_changes(changes: dict[str, DataFrame], dest: str, mode: str = "append"
         df.select(*SCHEMAS[name].fieldNames()).write.mode(mode).parquet(table_path(dest, name))
 
 
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``path`` and ``is_folder`` of everything that lies directly in some folders, but for hidden and unfinished files."""
+    for batch in batches:
+        for folder in batch.column("path").to_pylist():
+            with os.scandir(folder) as entries:
+                seen = ((e.path, e.is_dir()) for e in entries if not (
+                    e.name.startswith(".") or e.name.startswith("_") and "=" not in e.name or e.name.endswith("._COPYING_")))
+                while some := list(islice(seen, LISTED_AT_ONCE)):
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*some)], ["path", "is_folder"])
+
+
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        paths = batch.column("path").to_pylist()
+        stats = [os.stat(p) for p in paths]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([f"file:{p}" for p in paths], pa.string()), pa.array([s.st_size for s in stats], pa.int64()),
+             pa.array([s.st_mtime_ns // 1_000_000 for s in stats], pa.int64())], ["path", "length", "modified"])
+
+
+def _mounted_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files under a folder that all executors have mounted: each level of folders is listed by tasks, and so are the sizes."""
+    level, found, stored = spark.createDataFrame([(folder,)], "path string"), [], scratch_dir(spark, "listing")
+    while not level.isEmpty():
+        path = f"{stored}/{len(found)}"
+        # Short files, so that the names of a single large folder are shared out again.
+        level.mapInArrow(_entries, "path string, is_folder boolean").write.option("maxRecordsPerFile", 10 * LISTED_AT_ONCE).parquet(path)
+        entries = spark.read.schema("path string, is_folder boolean").parquet(path)
+        found.append(entries.where("not is_folder").select("path"))
+        level = entries.where("is_folder").select("path").repartition("path")
+    return (reduce(DataFrame.unionAll, found).mapInArrow(_described, "path string, length long, modified long")
+            .where("length > 0").withColumn("modificationTime", F.timestamp_millis("modified")))
+
+
 def scan_attachments(spark: SparkSession, folder: str) -> DataFrame:
     """Stored image files under ``folder``: ``path, folder, file_name, size, modified``.
 
     Only the listing and sizes are read, never the file contents.  Zero-byte
-    files are not listed by Spark's file source and so count as missing.
+    files are not listed and so count as missing.  Folders with ``file:`` in
+    front, which all executors see, are listed by tasks, so there may be any
+    number of files.  Spark lists those in other stores, and the driver then
+    needs memory for each file.
     """
-    files = (spark.read.format("binaryFile")
-             .option("recursiveFileLookup", "true")
-             .load(folder)
-             .select("path", "length", "modificationTime"))
+    if folder.startswith("file:"):
+        files = _mounted_files(spark, os.path.normpath(f"/{folder.removeprefix('file:').lstrip('/')}"))
+    else:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     return files.select(
         "path",
         F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("folder"),

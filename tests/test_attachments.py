@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from campuslens.sources import io
+from campuslens.sources.tables import Tables
 
 
 def test_files_are_listed_by_tasks(spark, tmp_path, monkeypatch):
@@ -17,3 +18,14 @@ def test_files_are_listed_by_tasks(spark, tmp_path, monkeypatch):
     by_spark = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(tmp_path)).select("path", "length", "modificationTime")
     assert sorted(map(tuple, files.select("path", "size", "modified").collect())) == sorted(map(tuple, by_spark.collect()))
     assert files.count() == len(stored) and "binaryFile" not in files._jdf.queryExecution().toString()
+
+
+def test_availability_needs_no_list_of_files_in_the_driver(spark, tmp_path):
+    (tmp_path / "evidence").mkdir()
+    (tmp_path / "evidence" / "here.png").write_bytes(b"made up for the test")
+    t = Tables(spark, frames={
+        "evidence": spark.createDataFrame([(1, 5, "here.png"), (2, 5, "gone.png")], "id long, incident_id long, file_name string"),
+        "users": spark.createDataFrame([(7, "here.png"), (8, None)], "id long, photo string")})
+    out = io.attachment_availability(t, io.scan_attachments(spark, f"file:{tmp_path}"))
+    assert "binaryFile" not in out._jdf.queryExecution().toString()
+    assert {(r.kind, r.row_id, r.available) for r in out.collect()} == {("evidence", 1, True), ("evidence", 2, False), ("photo", 7, True)}

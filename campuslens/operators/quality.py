@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campuslens.functions.text import loose
+from campuslens.plans.shaping import in_parts
 from campuslens.schema import (
     CATALOG_KINDS,
     CATALOG_NAME_LENGTHS,
@@ -30,6 +31,13 @@ def _row_rules(df: DataFrame, table: str, rules: list[tuple[str, Column]]) -> Da
             .select(F.lit(table).alias("table"), F.explode("_f").alias("rule"), "id"))
 
 
+def _repeated_ids(ids: DataFrame, table: str) -> DataFrame:
+    """Every row whose ``id`` stands in other rows too, from the ``ids`` of a table."""
+    return (ids.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+            .select(F.lit(table).alias("table"), F.lit("primary_key").alias("rule"), "id", F.explode(F.sequence(F.lit(1), "_n")))
+            .select(*_OUT))
+
+
 def _duplicates(df: DataFrame, table: str, key: Column, rule: str) -> DataFrame:
     """Rows whose non-NULL ``key`` appears more than once (NULLs never collide)."""
     dup = (df.where(key.isNotNull()).groupBy(key.alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
@@ -42,7 +50,8 @@ def _duplicates(df: DataFrame, table: str, key: Column, rule: str) -> DataFrame:
 def _parent_ids(t: Tables, parent: str, kind: str | None) -> DataFrame:
     if kind is not None:
         return t.catalog(kind).select(F.col("id").alias("_pid"))
-    return t.table(parent).select(F.col("id").alias("_pid")).distinct()
+    # Hashing the parents' ids takes far less memory than sorting all the rows that refer to them.
+    return t.table(parent).select(F.col("id").alias("_pid")).hint("shuffle_hash")
 
 
 def check_constraints(t: Tables) -> DataFrame:
@@ -69,7 +78,7 @@ def check_constraints(t: Tables) -> DataFrame:
         parts.append(_row_rules(df, name, rules))
         parts.append(df.where(F.col("id").isNull()).select(
             F.lit(name).alias("table"), F.lit("primary_key").alias("rule"), "id"))
-        parts.append(_duplicates(df, name, F.col("id"), "primary_key"))
+        parts.append(_repeated_ids(in_parts(df.select("id"), "id"), name))
     # Catalogs: each kind is its own table keyed by id; repeated copies break the key.
     cat = t.catalogs
     for kind in CATALOG_KINDS:
@@ -79,7 +88,7 @@ def check_constraints(t: Tables) -> DataFrame:
             ("not_null:name", F.col("name").isNull()),
             ("max_length:name", F.length("name") > CATALOG_NAME_LENGTHS[kind])]))
         parts.append(rows.where(F.col("id").isNull()).select(F.lit(tname).alias("table"), F.lit("primary_key").alias("rule"), "id"))
-        parts.append(_duplicates(rows, tname, F.col("id"), "primary_key"))
+        parts.append(_repeated_ids(rows.select("id"), tname))
     parts.append(_duplicates(cat.where(F.col("catalog") == "status").dropDuplicates(["id"]),
                              "catalogs:status", loose(F.col("name")), "unique:name"))
     parts.append(_duplicates(t.locations, "locations", loose(F.col("qr_code")), "unique:qr_code"))

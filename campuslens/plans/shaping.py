@@ -44,6 +44,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def in_parts(df: DataFrame, *keys: str, rows: int = 500_000) -> DataFrame:
+    """``df`` dealt out by ``keys`` into parts of about ``rows`` rows, however many it has.
+
+    Grouping by ``keys`` then takes the same memory in a task for a table of any
+    size.  Spark otherwise sizes tasks by compressed bytes, and a few bytes can
+    hold very many ids.  The rows are counted first.
+    """
+    return df.repartition(df.count() // rows + 1, *keys)
+
+
 def dense_ids(df: DataFrame, order: list[str], base_col: str, out: str = "id") -> DataFrame:
     """Add ``out`` = ``base_col`` + 1-based global rank of each row by ``order``.
 

@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from campuslens.operators import quality
 from campuslens.operators.quality import cascade_changes, check_constraints
+from campuslens.plans.shaping import in_parts
 from campuslens.sources.io import SchemaMismatch, load_tables
 from tests.builders import T0, history, incident, tables, user
 
@@ -44,6 +47,24 @@ def test_clean_tables_have_no_breaches(spark):
     assert check_constraints(t).count() == 0
 
 
+def test_large_tables_are_checked_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(quality, "in_parts", partial(in_parts, rows=2))
+    t = tables(spark, users=[user(1)], incidents=[incident(k % 5, reporter=1) for k in range(12)], status_history=[history(1, 9, 1, T0)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = check_constraints(t)
+        assert "SortMergeJoin [reporter_id" not in found._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r.table, r.rule, r.id) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == [*sorted(("incidents", "primary_key", k % 5) for k in range(12)), ("status_history", "foreign_key:incident_id", 1)]
+
+
+def test_parts_follow_the_number_of_rows(spark):
+    assert [in_parts(spark.range(n), "id", rows=100).rdd.getNumPartitions() for n in (0, 150, 1500)] == [1, 2, 16]
+
+
 def test_user_delete_cascades(spark):
     t = tables(spark, users=[user(1), user(2)],
                incidents=[incident(10, reporter=1), incident(11, reporter=2)],

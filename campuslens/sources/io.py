@@ -174,7 +174,8 @@ def attachment_availability(t: Tables, files: DataFrame) -> DataFrame:
     are matched by file name; photos likewise.  ``files`` is the output of
     :func:`scan_attachments`.
     """
-    stored = files.select("file_name").distinct().withColumn("_hit", F.lit(True))
+    # Lists of paths compress so well that Spark takes them for small and would gather millions of names in the driver.
+    stored = files.select("file_name").distinct().withColumn("_hit", F.lit(True)).hint("merge")
     evidence = t.evidence.select(F.lit("evidence").alias("kind"), F.col("incident_id").alias("owner_id"),
                                  F.col("id").alias("row_id"), "file_name")
     photos = t.users.where(F.length("photo") > 0).select(

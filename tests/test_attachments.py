@@ -29,3 +29,13 @@ def test_availability_needs_no_list_of_files_in_the_driver(spark, tmp_path):
     out = io.attachment_availability(t, io.scan_attachments(spark, f"file:{tmp_path}"))
     assert "binaryFile" not in out._jdf.queryExecution().toString()
     assert {(r.kind, r.row_id, r.available) for r in out.collect()} == {("evidence", 1, True), ("evidence", 2, False), ("photo", 7, True)}
+
+
+def test_stored_names_are_never_broadcast(spark, tmp_path):
+    (tmp_path / "here.png").write_bytes(b"made up for the test")
+    t = Tables(spark, frames={
+        "evidence": spark.createDataFrame([(1, 5, "here.png")], "id long, incident_id long, file_name string"),
+        "users": spark.createDataFrame([(7, None)], "id long, photo string")})
+    out = io.attachment_availability(t, io.scan_attachments(spark, f"file:{tmp_path}"))
+    assert [r.available for r in out.collect()] == [True]
+    assert "Broadcast" not in out._jdf.queryExecution().executedPlan().toString()

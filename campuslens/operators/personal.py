@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslens.operators.incidents import restrict
+from campuslens.plans.shaping import in_parts
 from campuslens.schema import SCHEMAS
 from campuslens.sources.tables import Tables, table_path
 
@@ -28,8 +29,10 @@ def personal_rows(t: Tables, name: str, user_ids=None) -> DataFrame:
     people = restrict(t.users, "id", user_ids).select(F.col("id").alias("person_id"))
     named = F.array(F.col(column) if column else F.lit(None).cast("long"))
     if by_incident:
-        reporters = t.incidents.groupBy(F.col("id").alias("_incident")).agg(F.collect_set("reporter_id").alias("_reporters"))
-        rows = rows.join(reporters, F.col("incident_id") == F.col("_incident"), "left")
+        reporters = (in_parts(t.incidents.select("id", "reporter_id"), "id").groupBy(F.col("id").alias("_incident"))
+                     .agg(F.collect_set("reporter_id").alias("_reporters")))
+        # Only the reporters are held in memory; the far wider rows pass by without being sorted.
+        rows = rows.join(reporters.hint("shuffle_hash"), F.col("incident_id") == F.col("_incident"), "left")
         named = F.concat(named, F.coalesce("_reporters", F.array().cast("array<bigint>")))
     return (rows.select(F.explode(F.array_distinct(named)).alias("person_id"), *SCHEMAS[name].fieldNames())
             .join(people, "person_id", "left_semi"))
@@ -45,9 +48,9 @@ def personal_data_export(t: Tables, dest: str, user_ids=None) -> DataFrame:
     for name in CONCERNS:
         order = ["person_id", *(["id"] if "id" in SCHEMAS[name].fieldNames() else [])]
         personal_rows(t, name, user_ids).repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(table_path(dest, name))
-    listed = [_written(spark, dest, name).select(F.col("person_id").alias("user_id"), F.lit(name).alias("table_name"), F.col("id").alias("row_id"))
-              for name in CONCERNS]
-    return reduce(DataFrame.unionAll, listed).distinct()
+    listed = [in_parts(_written(spark, dest, name).select(F.col("person_id").alias("user_id"), F.col("id").alias("row_id")), "user_id", "row_id")
+              .distinct().select("user_id", F.lit(name).alias("table_name"), "row_id") for name in CONCERNS]
+    return reduce(DataFrame.unionAll, listed)
 
 
 def _written(spark: SparkSession, dest: str, name: str) -> DataFrame:

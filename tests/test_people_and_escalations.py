@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from campuslens.operators import personal as P
 from campuslens.plans import jobs
+from campuslens.plans.shaping import in_parts
 from campuslens.sources.tables import Tables
 from campuslens.streaming import escalations as E
 from tests.builders import T0, history, incident, tables, user
@@ -30,6 +32,17 @@ def test_personal_data(spark, data_dir, scale):
     assert about["users"].columns == Tables(spark, root).users.columns and about["users"].first().id == person
 
 
+def test_stored_rows_are_listed_once_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(P, "in_parts", partial(in_parts, rows=2))
+    # The incident and its history row stand twice on purpose.
+    t = tables(spark, users=[user(1), user(2)], incidents=[incident(5, reporter=1)] * 2 + [incident(k, reporter=2) for k in range(10, 20)],
+               status_history=[history(7, 5, 1, T0, actor=2)] * 2)
+    listed = P.personal_data_export(t, tempfile.mkdtemp(prefix="run-") + "/export")
+    assert listed.rdd.getNumPartitions() > len(P.CONCERNS)
+    assert sorted(map(tuple, listed.collect())) == sorted(
+        [(1, "users", 1), (2, "users", 2), (1, "incidents", 5), *[(2, "incidents", k) for k in range(10, 20)], (1, "status_history", 7), (2, "status_history", 7)])
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_escalations_match_sql(spark, data_dir, scale):
     root = f"{data_dir}/{scale}"

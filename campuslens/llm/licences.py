@@ -1,15 +1,15 @@
 """Find licence notices in documents with a trained classifier and confirm them against templates.
 
 Passages are classified by sparse logistic regression over their words and
-word pairs, with a class for everything that is no notice.  A prediction counts
+word pairs, with a class for everything that is no notice.  Every passage of the
+corpus that shares some word pairs with the templates, but too few, is an example
+of that class: half of them are learnt from, half are held out.  A prediction counts
 if the passage shares enough word pairs with the family's template, and if it is
-surer than almost all held-out passages of the corpus that share some, but too few.
+surer than almost all held-out passages.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -84,7 +84,8 @@ FAMILIES = ["", *TEMPLATES]
 
 # Passages that may name a licence in words of their own are no examples of passages without a notice.
 MAY_NAME_ONE = r"(?i)licen[sc]|lizenz|creative commons|\bcc[ -]by\b|\bgpl|\bgnu\b|\bmozilla\b|\bapache\b|\bbsd\b|(?-i:\bMIT\b)"
-MAX_CORPUS_PASSAGES = 4000
+# What all passages of the corpus weigh together in training, at most.  If each weighed 1, those of a large corpus would outweigh the notices.
+CORPUS_WEIGHT = 2000.0
 MIN_SHARED = 0.5
 _FEATURES = 1 << 14
 _LINE_WORDS = 10
@@ -108,19 +109,17 @@ def passages_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.explode(F.split("text", r"\n+|(?<=[.!?])\s+(?=\p{Lu})")).alias("passage"))
 
 
-def _template_share(passage: Column, known: list[str], holds: Callable[[Column], Column]) -> Column:
-    """Whether ``holds`` is true of the part of a passage's word pairs that any template has.
+def _template_share(passage: Column, known: list[str]) -> Column:
+    """The part of a passage's word pairs that any template has.
 
     The arrays of one element make Spark compute words and pairs once.
     """
     pairs = F.transform(F.array(_words(passage)), lambda w: F.array_distinct(_pairs(w)))
-    share = F.transform(pairs, lambda p: F.size(F.filter(p, lambda x: x.isin(known))) / F.greatest(F.size(p), F.lit(1)))
-    return F.exists(share, holds)
+    return F.transform(pairs, lambda p: F.size(F.filter(p, lambda x: x.isin(known))) / F.greatest(F.size(p), F.lit(1)))[0]
 
 
-def _training(docs: DataFrame, known: list[str]) -> DataFrame:
-    """Templates, also without their first or last words and in pieces as long as a line, and passages that are no notices, in two parts."""
-    spark = docs.sparkSession
+def _notices(spark: SparkSession) -> DataFrame:
+    """Templates, also without their first or last words and in pieces as long as a line, and sentences that grant no licence."""
     notices = spark.createDataFrame([(FAMILIES.index(f), t) for f, texts in TEMPLATES.items() for t in texts]
                                     + [(0, t) for t in OTHER_USES], "label int, passage string")
     cut = notices.withColumn("w", F.split("passage", " ")).withColumn("k", F.explode(F.sequence(F.lit(-3), F.lit(3))))
@@ -128,13 +127,15 @@ def _training(docs: DataFrame, known: list[str]) -> DataFrame:
     pieces = (notices.withColumn("w", F.split("passage", " ")).where(F.size("w") > _LINE_WORDS)
               .withColumn("at", F.explode(F.sequence(F.lit(1), F.size("w") - _LINE_WORDS + 1, F.lit(3))))
               .select("label", F.array_join(F.slice("w", F.col("at"), F.lit(_LINE_WORDS)), " ").alias("passage")))
-    notices = (cut.where("size(w) >= 4 + abs(k)").select("label", F.array_join(kept, " ").alias("passage")).union(pieces)
-               .select("label", "passage", F.lit(False).alias("held_out"), F.lit(20.0).alias("weight")))
-    other = (passages_of(docs).where(~F.col("passage").rlike(MAY_NAME_ONE))
-             .where(_template_share(F.col("passage"), known, lambda share: (share > 0) & (share < MIN_SHARED))).select("passage", F.xxhash64("passage").alias("h")).distinct()
-             .orderBy("h", "passage").limit(MAX_CORPUS_PASSAGES)
-             .select(F.lit(0).alias("label"), "passage", (F.col("h") % 2 == 0).alias("held_out"), F.lit(1.0).alias("weight")))
-    return notices.union(other)
+    return (cut.where("size(w) >= 4 + abs(k)").select("label", F.array_join(kept, " ").alias("passage")).union(pieces)
+            .select("label", "passage", F.lit(False).alias("held_out"), F.lit(20.0).alias("weight")))
+
+
+def _training(passages: DataFrame) -> DataFrame:
+    """The notices, and every different one of the ``passages`` that is none, without a weight yet and half of them held out."""
+    other = (passages.where(~F.col("passage").rlike(MAY_NAME_ONE)).select("passage").distinct()
+             .select(F.lit(0).alias("label"), "passage", (F.xxhash64("passage") % 2 == 0).alias("held_out"), F.lit(None).cast("double").alias("weight")))
+    return _notices(passages.sparkSession).union(other)
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -148,9 +149,14 @@ def find_licences(docs: DataFrame) -> DataFrame:
     templates = _with_grams(spark.createDataFrame([(f, t) for f, texts in TEMPLATES.items() for t in texts], "of string, passage string"))
     templates = templates.groupBy("of").agg(F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("template"))
     known = sorted({p for r in templates.collect() for p in r.template})
-    training = stored(_training(docs, known), "licence-training")
-    examples = tf.transform(_with_grams(training)).withColumn("label", F.col("label").cast("double"))
-    model = LogisticRegression(family="multinomial", regParam=0.001, maxIter=60, weightCol="weight").fit(examples.where("not held_out"))
+    # What shares no pair with any template is neither a notice nor like one.
+    passages = stored(passages_of(docs).withColumn("any_shared", _template_share(F.col("passage"), known)).where("any_shared > 0"), "licence-like")
+    training = _training(passages.where(F.col("any_shared") < MIN_SHARED))
+    examples = stored(tf.transform(_with_grams(training)).select(F.col("label").cast("double").alias("label"), "features", "held_out", "weight"),
+                      "licence-training")
+    learnt = examples.where("not held_out")
+    weight = min(1.0, CORPUS_WEIGHT / max(1, learnt.where("weight is null").count()))
+    model = LogisticRegression(family="multinomial", regParam=0.001, maxIter=60, weightCol="weight").fit(learnt.fillna(weight, ["weight"]))
 
     def classified(df: DataFrame) -> DataFrame:
         shares = vector_to_array(F.col("probability"))
@@ -161,8 +167,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
     unsure = classified(examples.where("held_out")).agg(F.percentile_approx("best", 0.999, 10_000)).first()[0]
     threshold = max(0.5, unsure or 0.0)
     # What shares too little with all templates together shares too little with each, so no notice is lost here.
-    near = passages_of(docs).where(_template_share(F.col("passage"), known, lambda share: share >= MIN_SHARED))
-    candidates = tf.transform(_with_grams(near))
+    candidates = tf.transform(_with_grams(passages.where(F.col("any_shared") >= MIN_SHARED)))
     pairs = F.array_distinct("pairs")
     return (classified(candidates).where(F.col("best") > threshold).join(F.broadcast(templates), F.col("family") == F.col("of"))
             .withColumn("shared", F.size(F.array_intersect(pairs, F.col("template"))) / F.greatest(F.size(pairs), F.lit(1)))
